@@ -25,16 +25,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.operators.graph import (G, active_nodes, node_stats,
-                                       round_counters, round_weights,
-                                       symmetrize)
+from linkgraph.operators.graph import (G, node_stats, round_counters,
+                                       round_weights, symmetrize)
 from linkgraph.operators.rounds import RoundStore
 from linkgraph.operators.skew import (DEFAULT_MAX_HOT, DEFAULT_MIN_HOT_ROWS,
-                                      join_hot_split)
+                                      attach_group_aggregates)
 
 DEFAULT_MAX_ROUNDS = 100
 
@@ -49,44 +47,41 @@ def _pairs(edges: DataFrame) -> DataFrame:
             .distinct().withColumn("changed", F.lit(True)))
 
 
+def _step(emitted: Column, att: DataFrame) -> DataFrame:
+    """Emit (hi, lo, changed) structs and keep each pair once (changed if any copy was)."""
+    return (att.select(G, F.inline(F.array_compact(emitted)))
+            .groupBy(G, "hi", "lo").agg(F.max("changed").alias("changed")))
+
+
+def _link(hi, lo, changed) -> Column:
+    return F.struct(hi.alias("hi"), lo.alias("lo"), changed.alias("changed"))
+
+
 def _large_star(pairs: DataFrame, hot: dict) -> DataFrame:
     """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
     both = pairs.select(G, "hi", "lo")
     directed = (both.select(G, F.col("lo").alias("node"), F.col("hi").alias("neighbor"))
                 .unionByName(both.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"))))
-    stats = (directed.groupBy(G, "node")
-             .agg(F.min("neighbor").alias("m"), F.max("neighbor").alias("top"),
-                  F.count(F.lit(1)).alias("degree"))
-             .withColumn("m", F.least("m", "node"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    attached = join_hot_split(directed.where(F.col("neighbor") > F.col("node")), stats,
-                              [G, "node"], "degree", **hot)
-    linked = attached.select(G, F.col("neighbor").alias("hi"), F.col("m").alias("lo"),
-                             (F.col("m") < F.col("node")).alias("changed"))
+    att = attach_group_aggregates(directed, [G, "node"], "neighbor",
+                                  {"low": F.min("neighbor"), "top": F.max("neighbor")}, **hot)
+    m = F.least(F.col("low"), F.col("node"))
+    linked = F.when(F.col("_row") & (F.col("neighbor") > F.col("node")),
+                    _link(F.col("neighbor"), m, m < F.col("node")))
     # A node whose only edges are self-loops has no larger neighbour; keep it.
-    alone = (stats.where((F.col("m") == F.col("node")) & (F.col("top") == F.col("node")))
-             .select(G, F.col("node").alias("hi"), F.col("node").alias("lo"),
-                     F.lit(False).alias("changed")))
-    out = (linked.unionByName(alone).groupBy(G, "hi", "lo")
-           .agg(F.max("changed").alias("changed")))
-    return out, stats
+    alone = F.when(F.col("_first") & (F.col("low") == F.col("node")) & (F.col("top") == F.col("node")),
+                   _link(F.col("node"), F.col("node"), F.lit(False)))
+    return _step(F.array(linked, alone), att)
 
 
 def _small_star(pairs: DataFrame, hot: dict) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    stats = (pairs.groupBy(G, F.col("hi").alias("node"))
-             .agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("degree"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
     rows = pairs.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"))
-    attached = join_hot_split(rows, stats, [G, "node"], "degree", **hot)
-    linked = attached.select(
-        G, F.col("neighbor").alias("hi"), F.col("m").alias("lo"),
-        ((F.col("neighbor") != F.col("m")) & (F.col("neighbor") != F.col("node"))).alias("changed"))
-    own = stats.select(G, F.col("node").alias("hi"), F.col("m").alias("lo"),
-                       F.lit(False).alias("changed"))
-    out = (linked.unionByName(own).groupBy(G, "hi", "lo")
-           .agg(F.max("changed").alias("changed")))
-    return out, stats
+    att = attach_group_aggregates(rows, [G, "node"], "neighbor", {"m": F.min("neighbor")}, **hot)
+    linked = F.when(F.col("_row"), _link(
+        F.col("neighbor"), F.col("m"),
+        (F.col("neighbor") != F.col("m")) & (F.col("neighbor") != F.col("node"))))
+    own = F.when(F.col("_first"), _link(F.col("node"), F.col("m"), F.lit(False)))
+    return _step(F.array(linked, own), att)
 
 
 def _step_metrics() -> dict:
@@ -95,7 +90,7 @@ def _step_metrics() -> dict:
 
 def _save_step(store: RoundStore, key: str, step, pairs: DataFrame, hot: dict,
                rows_bound: int | None) -> tuple[DataFrame, dict]:
-    """Run one star step unless already finished, releasing its cached stats.
+    """Run one star step unless already finished.
 
     Returns the written pairs with their row count and the number of pairs
     the step changed, both observed during the write.
@@ -103,11 +98,7 @@ def _save_step(store: RoundStore, key: str, step, pairs: DataFrame, hot: dict,
     done = store.load_observed(key, _step_metrics())
     if done is not None:
         return done
-    out, stats = step(pairs, {**hot, "rows_bound": rows_bound})
-    try:
-        return store.save_observed(out, key, _step_metrics())
-    finally:
-        stats.unpersist()
+    return store.save_observed(step(pairs, {**hot, "rows_bound": rows_bound}), key, _step_metrics())
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots: bool = False,
@@ -168,12 +159,8 @@ def _run_round(store: RoundStore, key: str, current: DataFrame, hot: dict,
     done = store.load_observed(key, _round_metrics())
     if done is not None:
         return done
-    active = active_nodes(current).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = round_weights(current, active=active, rows_bound=rows_bound, **hot)
-        return store.save_observed(out, key, _round_metrics())
-    finally:
-        active.unpersist()
+    out = round_weights(current, rows_bound=rows_bound, **hot)
+    return store.save_observed(out, key, _round_metrics())
 
 
 def _stamp(store: RoundStore, key: str, df: DataFrame) -> tuple[DataFrame, _dt.datetime]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.operators.skew import (DEFAULT_MAX_HOT, DEFAULT_MIN_HOT_ROWS,
-                                      join_hot_split)
+                                      attach_group_aggregates)
 
 G = "graph_id"
 
@@ -80,8 +80,7 @@ def active_nodes(edges: DataFrame) -> DataFrame:
     return node_stats(symmetrize(edges)).where(F.col("m") < F.col("node"))
 
 
-def round_weights(edges: DataFrame, *, active: DataFrame | None = None,
-                  max_hot: int = DEFAULT_MAX_HOT,
+def round_weights(edges: DataFrame, *, max_hot: int = DEFAULT_MAX_HOT,
                   min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
                   rows_bound: int | None = None) -> DataFrame:
     """One round's emitted pairs, aggregated: ``graph_id, src, dst, copies, heads``.
@@ -92,26 +91,30 @@ def round_weights(edges: DataFrame, *, active: DataFrame | None = None,
     (sum over active nodes of degree - 1) and the row count is the number of
     distinct pairs: both come from this one table.
 
-    The bag is never built.  Each active node contributes its edges (weight
-    1), one (k, m) row (weight 1, head 1) and one (m, m) row of weight -1,
-    which removes one copy of m from its neighbour bag; a single aggregate
-    then yields exact multiplicities.
-
-    ``active`` may be passed in (as :func:`active_nodes` of ``edges``) when
-    the caller has persisted it: it is read three times.
+    The bag is never built.  Every symmetrised row of an active node emits
+    (v, m) with weight 1; once per active node, (k, m) is emitted with
+    weight 1 and head 1 and (m, m) with weight -1, removing one copy of m
+    from its neighbour bag.  One aggregate then yields exact multiplicities.
+    Per-node minimum and degree come from a window (hot nodes: a bounded
+    broadcast), so a round is two shuffles.  ``rows_bound`` bounds the rows
+    of any one node (twice the input rows will do); it lets small rounds skip
+    the hot-node search.
     """
     sym = symmetrize(edges)
-    if active is None:
-        active = active_nodes(edges)
-    attached = join_hot_split(sym, active, [G, "node"], "degree", max_hot=max_hot,
-                              min_hot_rows=min_hot_rows, rows_bound=rows_bound)
-    from_edges = attached.select(G, F.col("neighbor").alias("src"), F.col("m").alias("dst"),
-                                 F.lit(1).alias("w"), F.lit(0).alias("h"))
-    per_node = F.array(
-        F.struct(F.col("node").alias("src"), F.col("m").alias("dst"), F.lit(1).alias("w"), F.lit(1).alias("h")),
-        F.struct(F.col("m").alias("src"), F.col("m").alias("dst"), F.lit(-1).alias("w"), F.lit(0).alias("h")))
-    heads = active.select(G, F.inline(per_node))
-    return (from_edges.unionByName(heads)
+    att = attach_group_aggregates(sym, [G, "node"], "neighbor",
+                                  {"m": F.min("neighbor"), "degree": F.count(F.lit(1))},
+                                  rows_bound=rows_bound, max_hot=max_hot, min_hot_rows=min_hot_rows)
+
+    def pair(src, dst, w: int, h: int):
+        return F.struct(src.alias("src"), dst.alias("dst"), F.lit(w).alias("w"), F.lit(h).alias("h"))
+
+    edge = pair(F.col("neighbor"), F.col("m"), 1, 0)
+    head = pair(F.col("node"), F.col("m"), 1, 1)
+    removed = pair(F.col("m"), F.col("m"), -1, 0)
+    emitted = F.array_compact(F.array(F.when(F.col("_row"), edge),
+                                      F.when(F.col("_first"), head),
+                                      F.when(F.col("_first"), removed)))
+    return (att.where(F.col("m") < F.col("node")).select(G, F.inline(emitted))
             .groupBy(G, "src", "dst")
             .agg(F.sum("w").cast("long").alias("copies"), F.sum("h").cast("long").alias("heads"))
             .where(F.col("copies") > 0))

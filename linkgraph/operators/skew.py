@@ -18,7 +18,7 @@ Adaptive execution's skew-join splitting still applies to the shuffle part.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT = 10_000
@@ -58,3 +58,51 @@ def join_hot_split(rows: DataFrame, per_key: DataFrame, keys: list[str],
     cold_rows = rows.join(hot.select(*keys), keys, "left_anti")
     cold_part = cold_rows.join(per_key, keys, "inner")
     return hot_part.unionByName(cold_part)
+
+
+def attach_group_aggregates(rows: DataFrame, keys: list[str], order_col: str,
+                            aggs: dict[str, Column], *, rows_bound: int | None = None,
+                            max_hot: int = DEFAULT_MAX_HOT,
+                            min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
+    """Attach per-group aggregates to every row, plus one marker per group.
+
+    Adds the columns of ``aggs`` (aggregate expressions such as
+    ``F.min("neighbor")``) computed over each group of ``keys``, and two
+    flags: ``_row`` (a row of the input) and ``_first`` (exactly one row per
+    group is true).
+
+    Ordinary groups are aggregated with a window over ``keys`` ordered by
+    ``order_col``: one shuffle, no join.  A window holds a whole group in one
+    task, so groups that may be hot are found first (skipped when
+    ``rows_bound``, an upper bound on any group's size, is below
+    ``min_hot_rows``): the at most ``max_hot`` largest groups are aggregated
+    with a map-side combined ``groupBy`` and attached by a broadcast join.
+    Their marker is an extra row (``_row`` false, input columns null).
+    """
+    whole = (Window.partitionBy(*keys).orderBy(order_col)
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ordered = Window.partitionBy(*keys).orderBy(order_col)
+
+    def windowed(df: DataFrame) -> DataFrame:
+        out = df
+        for name, agg in aggs.items():
+            out = out.withColumn(name, agg.over(whole))
+        return (out.withColumn("_first", F.row_number().over(ordered) == 1)
+                .withColumn("_row", F.lit(True)))
+
+    if rows_bound is not None and rows_bound < min_hot_rows:
+        return windowed(rows)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot_list = hot_keys(sizes, keys, "_rows", max_hot, min_hot_rows).select(*keys).collect()
+    if not hot_list:
+        return windowed(rows)
+    spark = rows.sparkSession
+    hot = F.broadcast(spark.createDataFrame(hot_list, rows.select(*keys).schema))
+    cold_part = windowed(rows.join(hot, keys, "left_anti"))
+    hot_rows = rows.join(hot, keys, "left_semi")
+    # At most max_hot groups, so this aggregate is bounded and broadcast.
+    hot_stats = F.broadcast(hot_rows.groupBy(*keys).agg(*[a.alias(n) for n, a in aggs.items()]))
+    hot_part = (hot_rows.join(hot_stats, keys, "inner")
+                .withColumn("_first", F.lit(False)).withColumn("_row", F.lit(True)))
+    markers = hot_stats.withColumn("_first", F.lit(True)).withColumn("_row", F.lit(False))
+    return cold_part.unionByName(hot_part).unionByName(markers, allowMissingColumns=True)
