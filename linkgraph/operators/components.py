@@ -104,7 +104,8 @@ def _save_step(store: RoundStore, key: str, step, pairs: DataFrame, hot: dict,
 def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots: bool = False,
                          max_rounds: int = DEFAULT_MAX_ROUNDS, state_dir: str | None = None,
                          max_hot: int = DEFAULT_MAX_HOT,
-                         min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
+                         min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+                         timings: list | None = None) -> DataFrame:
     """Label nodes with the smallest id of their component: ``graph_id, node, component``.
 
     ``edges`` holds ``graph_id, src, dst`` with no nulls.  Without roots, a
@@ -116,7 +117,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots
     The loop stops after the first round in which neither step changed a
     pair; the pairs are then stars, each leaf pointing at its component's
     smallest node.  Each step is one write; its change count and size are
-    observed metrics of that write.
+    observed metrics of that write.  When ``timings`` is a list, one
+    ``(round, step, rows, changed, started, finished)`` tuple is appended per
+    step, with driver clock readings around the step's write.
     """
     hot = {"max_hot": max_hot, "min_hot_rows": min_hot_rows}
     store = RoundStore(spark, state_dir, "components")
@@ -126,10 +129,15 @@ def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots
     converged = None
     for rnd in range(1, max_rounds + 1):
         # A node's degree is at most twice the pair count of the step input.
+        t0 = _now()
         large, m_large = _save_step(store, f"round-{rnd:05d}-large", _large_star, current, hot,
                                     2 * int(metrics["rows"] or 0))
+        t1 = _now()
         small, metrics = _save_step(store, f"round-{rnd:05d}-small", _small_star, large, hot,
                                     int(m_large["rows"] or 0))
+        if timings is not None:
+            timings.append((rnd, "large_star", m_large["rows"], m_large["changed"], t0, t1))
+            timings.append((rnd, "small_star", metrics["rows"], metrics["changed"], t1, _now()))
         current = small
         if not m_large["changed"] and not metrics["changed"]:
             converged = small

@@ -179,10 +179,23 @@ def write_event_database(spark: SparkSession, root: str, out_dir: str,
     return {name: spark.read.parquet(join_path(out_dir, name)) for name in tables}
 
 
-def input_tables(spark: SparkSession, root: str, filename: str = "graph_10M_5.txt") -> DataFrame:
-    """For one input file: its tasks, with job and accumulable count (cascaded from its jobs)."""
+def busiest_input(job_inputs_df: DataFrame, default: str = DEFAULT_FILENAME) -> str | None:
+    """The input file with the most attributed jobs (ties: smallest name)."""
+    top = (job_inputs_df.where(F.col("filename") != F.lit(default)).groupBy("filename")
+           .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "filename").limit(1).collect())
+    return top[0]["filename"] if top else None
+
+
+def input_tables(spark: SparkSession, root: str, filename: str | None = None) -> DataFrame:
+    """For one input file: its tasks, with job and accumulable count (cascaded from its jobs).
+
+    Without ``filename`` the input with the most jobs is taken.
+    """
     evs = events(spark, root)
-    jobs = job_inputs_of(evs).where(F.col("filename") == F.lit(filename)).select(LP, "job_id")
+    attributed = job_inputs_of(evs)
+    if filename is None:
+        filename = busiest_input(attributed)
+    jobs = attributed.where(F.col("filename") == F.lit(filename)).select(LP, "job_id")
     stages = stages_of(evs).join(jobs, [LP, "job_id"], "left_semi")
     stage_job = stages.groupBy(LP, "stage_id").agg(F.min("job_id").alias("job_id"))
     tasks = ev.task_ends(evs)

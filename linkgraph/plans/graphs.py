@@ -235,3 +235,152 @@ def heavy_hitter_nodes(spark: SparkSession, root: str, share: float = 0.01) -> D
               .groupBy("node").agg(F.count(F.lit(1)).alias("n")))
     return (counts.where(F.col("n") >= F.lit(share * rows))
             .select("node", (F.col("n") / F.lit(float(max(rows, 1)))).alias("share")))
+
+
+def catalog_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Edges of every catalog graph from its own storage: stored pairs or text lines."""
+    from linkgraph.plans.text_graphs import edge_text_ingest
+
+    catalog = read_table(spark, root, "graph_catalog").select(F.col(G).cast("long"), "storage_format")
+    pairs = stored_edges(spark, root).join(catalog.where(F.col("storage_format") == "tsv"), G, "left_semi")
+    text = (edge_text_ingest(spark, root).select(G, "src", "dst")
+            .join(catalog.where(F.col("storage_format") == "text"), G, "left_semi"))
+    return pairs.unionByName(text)
+
+
+def graph_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The round trace of every catalog graph that has edges, as one run log."""
+    catalog = read_table(spark, root, "graph_catalog").select(F.col(G).cast("long"), "name")
+    trace = ccf_trace(spark, catalog_edges(spark, root))
+    return trace.join(catalog, G, "inner").select(G, "name", "round", "new_pairs", "pairs")
+
+
+def write_run_log(log: DataFrame, out_dir: str, study: str = "graph_runs") -> None:
+    """Append a run log as CSV with a header, one folder per study."""
+    from linkgraph.session import join_path
+
+    log.write.mode("append").option("header", True).csv(join_path(out_dir, study))
+
+
+def component_run_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Wall time of each round and step of the labelling run over all stored graphs.
+
+    Columns ``round, step, rows, changed, started, finished, seconds``: one
+    row per large-star or small-star step, timed by the driver around the
+    step's write, with the step's pair count and changed pairs.
+    """
+    timings: list = []
+    connected_components(spark, stored_edges(spark, root), timings=timings)
+    df = spark.createDataFrame(
+        timings, "round int, step string, rows long, changed long, started timestamp, finished timestamp")
+    return df.withColumn("seconds", (F.unix_micros("finished") - F.unix_micros("started")) / 1e6)
+
+
+def dedup_method_comparison(spark: SparkSession, root: str, repeats: int = 2) -> DataFrame:
+    """Run time of deduplicating one round's emitted pairs by ``distinct`` against by grouping.
+
+    Both methods run over the same emitted bag of every stored graph (written
+    once first), each executed to a no-op sink ``repeats`` times; one row per
+    method and repeat with the pair counts and seconds.
+    """
+    import time
+
+    from linkgraph.session import scratch_dir
+
+    path = scratch_dir(spark, "dedup-compare")
+    g.one_round_pairs(stored_edges(spark, root)).write.parquet(path)
+    bag = spark.read.parquet(path)
+    methods = {
+        "distinct": lambda df: df.distinct(),
+        "group_by": lambda df: df.groupBy(G, "src", "dst").agg(F.count(F.lit(1)).alias("n")).select(G, "src", "dst"),
+    }
+    rows = []
+    input_pairs = bag.count()
+    for rep in range(1, repeats + 1):
+        for name, method in methods.items():
+            out = method(bag)
+            start = time.perf_counter()
+            out.write.format("noop").mode("overwrite").save()
+            seconds = time.perf_counter() - start
+            rows.append((name, rep, input_pairs, out.count(), seconds))
+    return spark.createDataFrame(rows, "method string, repeat int, input_pairs long, output_pairs long, seconds double")
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) that
+# states what each query returns, used to test the Spark plans.
+
+SYMMETRIZED_EDGES_SQL = """
+SELECT graph_id, src AS node, dst AS neighbor FROM edge_pairs WHERE src IS NOT NULL AND dst IS NOT NULL
+UNION ALL
+SELECT graph_id, dst AS node, src AS neighbor FROM edge_pairs WHERE src IS NOT NULL AND dst IS NOT NULL
+"""
+
+ADJACENCY_LISTS_SQL = f"""
+WITH s AS ({SYMMETRIZED_EDGES_SQL})
+SELECT graph_id, node, list_sort(list(neighbor)) AS neighbors, count(*) AS degree FROM s GROUP BY graph_id, node
+"""
+
+MIN_NEIGHBORS_SQL = f"""
+WITH s AS ({SYMMETRIZED_EDGES_SQL})
+SELECT graph_id, node, min(neighbor) AS min_neighbor, count(*) AS degree
+FROM s GROUP BY graph_id, node HAVING min(neighbor) < node
+"""
+
+ONE_ROUND_PAIRS_SQL = f"""
+WITH s AS ({SYMMETRIZED_EDGES_SQL}),
+w AS (SELECT *, min(neighbor) OVER (PARTITION BY graph_id, node) AS m,
+             row_number() OVER (PARTITION BY graph_id, node ORDER BY neighbor) AS rn FROM s)
+SELECT graph_id, CASE WHEN rn = 1 THEN node ELSE neighbor END AS src, m AS dst FROM w WHERE m < node
+"""
+
+NEW_PAIR_COUNT_SQL = f"""
+WITH s AS ({SYMMETRIZED_EDGES_SQL}),
+a AS (SELECT graph_id, node, min(neighbor) AS m, count(*) AS d FROM s GROUP BY graph_id, node)
+SELECT graph_id, coalesce(sum(d - 1) FILTER (WHERE m < node), 0) AS new_pairs FROM a GROUP BY graph_id
+"""
+
+DEDUP_PAIRS_SQL = f"""
+SELECT DISTINCT graph_id, src, dst FROM ({ONE_ROUND_PAIRS_SQL})
+"""
+
+CANONICAL_EDGES_SQL = """
+SELECT graph_id, least(src, dst) AS a, greatest(src, dst) AS b, count(*) AS copies
+FROM edge_pairs WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY ALL
+"""
+
+TOP_DEGREE_NODES_SQL = f"""
+WITH s AS ({SYMMETRIZED_EDGES_SQL}),
+d AS (SELECT graph_id, node, count(*) AS degree,
+             count(DISTINCT neighbor) FILTER (WHERE neighbor <> node) AS distinct_neighbors
+      FROM s GROUP BY graph_id, node),
+r AS (SELECT *, row_number() OVER (PARTITION BY graph_id ORDER BY degree DESC, node) AS rank FROM d)
+SELECT graph_id, rank, node, degree, distinct_neighbors FROM r WHERE rank <= 20
+"""
+
+GRAPH_PROFILE_SQL = f"""
+WITH e AS (SELECT * FROM edge_pairs WHERE src IS NOT NULL AND dst IS NOT NULL),
+s AS ({SYMMETRIZED_EDGES_SQL}),
+deg AS (SELECT graph_id, node, count(*) AS d FROM s GROUP BY graph_id, node),
+r AS (SELECT graph_id, count(*) AS n_rows,
+             count(*) FILTER (WHERE src IS NULL OR dst IS NULL) AS null_rows FROM edge_pairs GROUP BY graph_id),
+x AS (SELECT graph_id, count(*) AS edges,
+             count(DISTINCT [least(src, dst), greatest(src, dst)]) AS distinct_edges,
+             count(*) FILTER (WHERE src = dst) AS self_loops,
+             count(*) - count(DISTINCT [src, dst]) AS repeated FROM e GROUP BY graph_id),
+n AS (SELECT graph_id, count(*) AS nodes, max(d) AS max_degree FROM deg GROUP BY graph_id)
+SELECT c.graph_id, coalesce(n_rows, 0) AS "rows", coalesce(null_rows, 0) AS null_rows,
+       coalesce(edges, 0) AS edges, coalesce(distinct_edges, 0) AS distinct_edges,
+       coalesce(self_loops, 0) AS self_loops, coalesce(repeated, 0) AS repeated,
+       coalesce(nodes, 0) AS nodes, max_degree,
+       CASE WHEN coalesce(nodes, 0) > 0 THEN edges / nodes END AS density,
+       c.edges_per_node AS requested
+FROM graph_catalog c LEFT JOIN r USING (graph_id) LEFT JOIN x USING (graph_id) LEFT JOIN n USING (graph_id)
+"""
+
+HEAVY_HITTER_NODES_SQL = """
+WITH e AS (SELECT src, dst FROM edge_pairs WHERE src IS NOT NULL AND dst IS NOT NULL),
+t AS (SELECT count(*) AS n FROM e),
+c AS (SELECT node, count(*) AS k FROM (SELECT src AS node FROM e UNION ALL SELECT dst FROM e WHERE dst <> src)
+      GROUP BY node)
+SELECT node, k / n AS share FROM c, t WHERE k >= 0.01 * n
+"""
