@@ -388,3 +388,242 @@ def round_job_counts(spark: SparkSession, root: str) -> DataFrame:
             .select(LP, "filename", "jobs",
                     F.coalesce("stage_attempts", F.lit(0)).cast("long").alias("stage_attempts"),
                     F.coalesce("skipped_stages", F.lit(0)).cast("long").alias("skipped_stages")))
+
+
+# Reference SQL (DuckDB dialect) for the event-log queries.
+
+_EVENTS_CTE = """
+ev AS (SELECT log_path, line_no, value, value->>'$.Event' AS event FROM listener_events
+       WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+"""
+
+_JOBS_CTE = _EVENTS_CTE + """,
+js AS (SELECT log_path, line_no, CAST(value->>'$."Job ID"' AS BIGINT) AS job_id,
+              CAST(value->>'$."Submission Time"' AS BIGINT) AS sub,
+              CAST(json_extract(value, '$."Stage IDs"') AS BIGINT[]) AS stage_ids, value
+       FROM ev WHERE event = 'SparkListenerJobStart'),
+je AS (SELECT log_path, CAST(value->>'$."Job ID"' AS BIGINT) AS job_id,
+              CAST(value->>'$."Completion Time"' AS BIGINT) AS comp, value->>'$."Job Result".Result' AS result
+       FROM ev WHERE event = 'SparkListenerJobEnd'),
+apps AS (SELECT log_path, arg_min(value->>'$."App ID"', line_no) AS app_id FROM ev
+         WHERE event = 'SparkListenerApplicationStart' GROUP BY log_path),
+jobs AS (SELECT js.log_path, apps.app_id, js.job_id, make_timestamp(js.sub * 1000) AS submission_time,
+                make_timestamp(je.comp * 1000) AS completion_time, (je.comp - js.sub) / 1000.0 AS duration_s,
+                je.result, js.stage_ids, js.value
+         FROM js JOIN je USING (log_path, job_id) LEFT JOIN apps USING (log_path)),
+planned AS (SELECT jobs.log_path, jobs.job_id, CAST(s->>'$."Stage ID"' AS BIGINT) AS stage_id,
+                   CAST(s->>'$."Stage Attempt ID"' AS BIGINT) AS stage_attempt, s->>'$."Stage Name"' AS stage_name,
+                   CAST(s->>'$."Number of Tasks"' AS BIGINT) AS num_tasks
+            FROM jobs, unnest(CAST(json_extract(jobs.value, '$."Stage Infos"') AS JSON[])) AS u(s)),
+done AS (SELECT log_path, CAST(value->>'$."Stage Info"."Stage ID"' AS BIGINT) AS stage_id,
+                CAST(value->>'$."Stage Info"."Stage Attempt ID"' AS BIGINT) AS stage_attempt,
+                value->>'$."Stage Info"."Stage Name"' AS stage_name,
+                CAST(value->>'$."Stage Info"."Number of Tasks"' AS BIGINT) AS num_tasks,
+                CAST(value->>'$."Stage Info"."Submission Time"' AS BIGINT) AS sub,
+                CAST(value->>'$."Stage Info"."Completion Time"' AS BIGINT) AS comp,
+                value->>'$."Stage Info"."Failure Reason"' AS failure_reason,
+                CAST(json_extract(value, '$."Stage Info"."Parent IDs"') AS BIGINT[]) AS parent_ids, value
+         FROM ev WHERE event = 'SparkListenerStageCompleted'),
+tasks AS (SELECT log_path, CAST(value->>'$."Task Info"."Task ID"' AS BIGINT) AS task_id,
+                 CAST(value->>'$."Stage ID"' AS BIGINT) AS stage_id,
+                 CAST(value->>'$."Stage Attempt ID"' AS BIGINT) AS stage_attempt,
+                 CAST(value->>'$."Task Info".Index' AS BIGINT) AS "index",
+                 CAST(value->>'$."Task Info".Attempt' AS BIGINT) AS attempt,
+                 value->>'$."Task Info"."Executor ID"' AS executor_id, value->>'$."Task Info".Host' AS host,
+                 value->>'$."Task Info".Locality' AS locality,
+                 CAST(value->>'$."Task Info".Speculative' AS BOOLEAN) AS speculative,
+                 CAST(value->>'$."Task Info".Failed' AS BOOLEAN) AS failed,
+                 CAST(value->>'$."Task Info".Killed' AS BOOLEAN) AS killed,
+                 make_timestamp(CAST(value->>'$."Task Info"."Launch Time"' AS BIGINT) * 1000) AS launch_time,
+                 make_timestamp(CAST(value->>'$."Task Info"."Finish Time"' AS BIGINT) * 1000) AS finish_time,
+                 (CAST(value->>'$."Task Info"."Finish Time"' AS BIGINT)
+                  - CAST(value->>'$."Task Info"."Launch Time"' AS BIGINT)) / 1000.0 AS duration_s,
+                 value->>'$."Task End Reason".Reason' AS end_reason,
+                 value->>'$."Task End Reason"."Class Name"' AS class_name,
+                 coalesce(value->>'$."Task End Reason".Description',
+                          value->>'$."Task End Reason"."Kill Reason"') AS detail, value
+          FROM ev WHERE event = 'SparkListenerTaskEnd')
+"""
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT log_path,
+       CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value->>'$.Event' END AS event,
+       count(*) AS events
+FROM listener_events GROUP BY ALL
+"""
+
+EVENT_LOG_QUARANTINE_SQL = """
+WITH l AS (SELECT log_path, line_no, value,
+                  CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS obj
+           FROM listener_events),
+r AS (SELECT log_path, line_no, value,
+             CASE WHEN obj IS NULL THEN 'not_json'
+                  WHEN obj->>'$.Event' IS NULL THEN 'no_event'
+                  WHEN obj->>'$.Event' NOT IN ('SparkListenerLogStart', 'SparkListenerApplicationStart',
+                       'SparkListenerApplicationEnd', 'SparkListenerExecutorAdded', 'SparkListenerJobStart',
+                       'SparkListenerJobEnd', 'SparkListenerStageCompleted', 'SparkListenerTaskEnd')
+                  THEN 'unknown_type' END AS reason
+      FROM l)
+SELECT log_path, line_no, reason, value FROM r WHERE reason IS NOT NULL
+"""
+
+EVENT_JOBS_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, app_id, job_id, submission_time, completion_time, duration_s, result, stage_ids FROM jobs
+"""
+
+JOB_STAGES_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, job_id, stage_id, stage_attempt, stage_name, num_tasks FROM planned
+"""
+
+EVENT_STAGES_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT done.log_path, planned.job_id, done.stage_id, done.stage_attempt, done.stage_name, done.num_tasks,
+       make_timestamp(done.sub * 1000) AS submission_time, make_timestamp(done.comp * 1000) AS completion_time,
+       (done.comp - done.sub) / 1000.0 AS duration_s, done.failure_reason, done.parent_ids
+FROM done JOIN planned ON done.log_path = planned.log_path AND done.stage_id = planned.stage_id
+"""
+
+_RDDS_CTE = """
+rdd AS (SELECT log_path, stage_id, stage_attempt, CAST(r->>'$."RDD ID"' AS BIGINT) AS rdd_id, r->>'$.Name' AS name,
+               r->>'$.Callsite' AS callsite, CAST(r->>'$."Number of Partitions"' AS BIGINT) AS num_partitions,
+               CAST(json_extract(r, '$."Parent IDs"') AS BIGINT[]) AS parent_ids
+        FROM done, unnest(CAST(json_extract(done.value, '$."Stage Info"."RDD Info"') AS JSON[])) AS u(r))
+"""
+
+_RANGES_CTE = """
+firsts AS (SELECT log_path, name AS input_name, arg_min(stage_id, [rdd_id, stage_id]) AS first_stage
+           FROM rdd WHERE contains(name, 'dbfs') GROUP BY log_path, name),
+mx AS (SELECT log_path, max(stage_id) AS max_stage FROM done GROUP BY log_path),
+ranges AS (SELECT f.log_path, f.input_name, f.first_stage,
+                  coalesce(lead(f.first_stage) OVER (PARTITION BY f.log_path ORDER BY f.first_stage, f.input_name) - 1,
+                           mx.max_stage) AS last_stage
+           FROM firsts f LEFT JOIN mx USING (log_path))
+"""
+
+EVENT_RDDS_SQL = f"""
+WITH {_JOBS_CTE}, {_RDDS_CTE}
+SELECT * FROM rdd
+"""
+
+EVENT_TASKS_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, task_id, stage_id, stage_attempt, "index", attempt, executor_id, host, locality, speculative,
+       failed, killed, launch_time, finish_time, duration_s, end_reason FROM tasks
+"""
+
+EVENT_ACCUMULABLES_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, task_id, CAST(a->>'$.ID' AS BIGINT) AS acc_id, a->>'$.Name' AS name,
+       CASE WHEN json_type(a, '$.Update') = 'VARCHAR' THEN a->>'$.Update'
+            ELSE CAST(json_extract(a, '$.Update') AS VARCHAR) END AS update,
+       CASE WHEN json_type(a, '$.Value') = 'VARCHAR' THEN a->>'$.Value'
+            ELSE CAST(json_extract(a, '$.Value') AS VARCHAR) END AS value,
+       CAST(a->>'$.Internal' AS BOOLEAN) AS internal
+FROM tasks, unnest(CAST(json_extract(tasks.value, '$."Task Info".Accumulables') AS JSON[])) AS u(a)
+"""
+
+FAILED_TASKS_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, task_id, stage_id, stage_attempt, host, failed, killed, end_reason AS reason, class_name, detail
+FROM tasks WHERE failed OR killed
+"""
+
+TASK_LOCALITY_SUMMARY_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, locality, count(*) AS tasks, count(*) FILTER (WHERE speculative) AS speculative,
+       sum(duration_s) AS task_s
+FROM tasks GROUP BY log_path, locality
+"""
+
+HOST_BUSY_TIME_SQL = f"""
+WITH {_JOBS_CTE},
+h AS (SELECT log_path, host, count(*) AS tasks, sum(duration_s) AS task_s,
+             count(*) FILTER (WHERE failed) AS failed FROM tasks GROUP BY log_path, host)
+SELECT *, CASE WHEN sum(task_s) OVER (PARTITION BY log_path) <> 0
+               THEN task_s / sum(task_s) OVER (PARTITION BY log_path) END AS share FROM h
+"""
+
+STAGE_TASK_SKEW_SQL = f"""
+WITH {_JOBS_CTE},
+s AS (SELECT log_path, stage_id, stage_attempt, count(*) AS tasks, min(duration_s) AS min_s,
+             max(duration_s) AS max_s, avg(duration_s) AS mean_s,
+             quantile_disc(duration_s, 0.5) AS median_s
+      FROM tasks WHERE NOT failed AND NOT killed GROUP BY log_path, stage_id, stage_attempt)
+SELECT *, CASE WHEN median_s <> 0 THEN max_s / median_s END AS skew FROM s
+"""
+
+STAGE_RETRIES_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, stage_id, count(DISTINCT stage_attempt) AS attempts,
+       count(*) FILTER (WHERE failure_reason IS NOT NULL) AS failed_attempts,
+       arg_min(failure_reason, stage_attempt) FILTER (WHERE failure_reason IS NOT NULL) AS first_reason,
+       sum((comp - sub) / 1000.0) AS total_s
+FROM done GROUP BY log_path, stage_id HAVING count(DISTINCT stage_attempt) > 1
+"""
+
+UNFINISHED_JOBS_SQL = f"""
+WITH {_JOBS_CTE},
+open_jobs AS (SELECT * FROM js WHERE NOT EXISTS (
+    SELECT 1 FROM je WHERE je.log_path = js.log_path AND je.job_id = js.job_id))
+SELECT o.log_path, o.job_id, make_timestamp(o.sub * 1000) AS submission_time,
+       coalesce(len(o.stage_ids), 0) AS planned_stages,
+       (SELECT count(DISTINCT x.sid) FROM (SELECT unnest(o.stage_ids) AS sid) x
+        WHERE x.sid IN (SELECT d.stage_id FROM done d WHERE d.log_path = o.log_path)) AS completed_stages
+FROM open_jobs o
+"""
+
+APP_SUMMARY_SQL = f"""
+WITH {_JOBS_CTE},
+logs AS (SELECT DISTINCT log_path FROM listener_events),
+a AS (SELECT log_path, arg_min(value->>'$."App ID"', line_no) AS app_id,
+             arg_min(CAST(value->>'$.Timestamp' AS BIGINT), line_no) AS start_ms
+      FROM ev WHERE event = 'SparkListenerApplicationStart' GROUP BY log_path),
+e AS (SELECT log_path, arg_min(CAST(value->>'$.Timestamp' AS BIGINT), line_no) AS end_ms
+      FROM ev WHERE event = 'SparkListenerApplicationEnd' GROUP BY log_path),
+st AS (SELECT log_path, count(DISTINCT job_id) AS jobs_started FROM js GROUP BY log_path),
+fi AS (SELECT log_path, count(*) AS jobs_finished, count(*) FILTER (WHERE result <> 'JobSucceeded') AS jobs_failed
+       FROM jobs GROUP BY log_path),
+t AS (SELECT log_path, count(*) AS tasks, count(*) FILTER (WHERE failed) AS failed_tasks,
+             count(*) FILTER (WHERE killed) AS killed_tasks, sum(duration_s) AS task_s FROM tasks GROUP BY log_path)
+SELECT logs.log_path, a.app_id, coalesce(jobs_started, 0) AS jobs_started, coalesce(jobs_finished, 0) AS jobs_finished,
+       coalesce(jobs_failed, 0) AS jobs_failed, coalesce(tasks, 0) AS tasks, coalesce(failed_tasks, 0) AS failed_tasks,
+       coalesce(killed_tasks, 0) AS killed_tasks, coalesce(task_s, 0.0) AS task_s,
+       make_timestamp(a.start_ms * 1000) AS start_time, make_timestamp(e.end_ms * 1000) AS end_time,
+       e.end_ms IS NOT NULL AS complete
+FROM logs LEFT JOIN a USING (log_path) LEFT JOIN e USING (log_path) LEFT JOIN st USING (log_path)
+     LEFT JOIN fi USING (log_path) LEFT JOIN t USING (log_path)
+"""
+
+JOB_PROPERTIES_SQL = f"""
+WITH {_JOBS_CTE}
+SELECT log_path, job_id, k AS key, json_extract_string(value, '$."Properties"') ->> ('$."' || k || '"') AS value
+FROM (SELECT log_path, job_id, value, unnest(json_keys(value, '$."Properties"')) AS k FROM jobs
+      WHERE json_type(value, '$."Properties"') = 'OBJECT')
+WHERE NOT regexp_matches(lower(k), 'token|secret|password')
+"""
+
+INPUT_STAGE_RANGES_SQL = f"""
+WITH {_JOBS_CTE}, {_RDDS_CTE}, {_RANGES_CTE}
+SELECT * FROM ranges
+"""
+
+JOB_INPUTS_SQL = f"""
+WITH {_JOBS_CTE}, {_RDDS_CTE}, {_RANGES_CTE},
+st AS (SELECT done.log_path, planned.job_id, done.stage_id
+       FROM done JOIN planned ON done.log_path = planned.log_path AND done.stage_id = planned.stage_id),
+low AS (SELECT log_path, job_id, min(stage_id) AS s FROM st GROUP BY log_path, job_id),
+hit AS (SELECT low.log_path, low.job_id, arg_min(r.input_name, [r.first_stage]) AS input_name
+        FROM low JOIN ranges r ON r.log_path = low.log_path AND low.s BETWEEN r.first_stage AND r.last_stage
+        GROUP BY low.log_path, low.job_id)
+SELECT jobs.log_path, jobs.job_id, submission_time, completion_time, duration_s, result,
+       coalesce(regexp_extract(hit.input_name, '[^/]*$'), 'unknown') AS filename
+FROM jobs LEFT JOIN hit USING (log_path, job_id)
+"""
+
+JOB_TIME_BY_INPUT_SQL = f"""
+SELECT filename, count(*) AS jobs, count(*) FILTER (WHERE result <> 'JobSucceeded') AS failed,
+       sum(duration_s) AS job_s, count(DISTINCT log_path) AS apps
+FROM ({JOB_INPUTS_SQL}) GROUP BY filename
+"""
