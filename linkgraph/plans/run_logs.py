@@ -367,3 +367,135 @@ def runs_for_jobs(spark: SparkSession, root: str) -> DataFrame:
     hits = interval_join(jobs, spans, [], F.unix_micros("submission_time"),
                          F.unix_micros("start_time"), F.unix_micros("latest_time"), hour)
     return hits.select("log_path", "job_id", "log_file", "run_no", "filename", "algo_type")
+
+
+# Reference SQL (DuckDB dialect) for the run-log queries.
+
+def _field(name: str) -> str:
+    return (f"CASE WHEN names IS NOT NULL AND len(f) = len(names) AND list_contains(names, '{name}') "
+            f"THEN f[list_position(names, '{name}')] END")
+
+
+def _int_field(name: str, sql_type: str) -> str:
+    x = _field(name)
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN try_cast({x} AS {sql_type}) END"
+
+
+_EOC = _field("end_of_command")
+
+RUN_LOG_INGEST_SQL = f"""
+WITH h AS (SELECT log_file, list_transform(string_split(trim(value), ','), lambda x: trim(x)) AS names
+           FROM run_log_lines WHERE line_no = 1),
+b AS (SELECT l.log_file, l.line_no, string_split(regexp_replace(l.value, '\\r$', ''), ',') AS f, h.names
+      FROM run_log_lines l LEFT JOIN h USING (log_file) WHERE l.line_no > 1 AND trim(l.value) <> ''),
+p AS (SELECT log_file, line_no, {_field("filename")} AS path, {_field("algo_type")} AS algo_type,
+             {_int_field("edge_per_node", "INTEGER")} AS edge_per_node,
+             {_int_field("nb_cores", "INTEGER")} AS nb_cores,
+             {_int_field("loop_counter", "INTEGER")} AS loop_counter,
+             replace({_field("command")}, '-', '_') AS command,
+             CASE WHEN regexp_full_match({_EOC}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{6}}')
+                  THEN try_strptime({_EOC}, '%Y-%m-%d %H:%M:%S.%f')
+                  WHEN regexp_full_match({_EOC}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}\\+0000')
+                  THEN try_strptime(left({_EOC}, 23), '%Y-%m-%dT%H:%M:%S.%g') END AS end_of_command,
+             {_int_field("accum", "BIGINT")} AS accum,
+             coalesce({_int_field("length", "BIGINT")}, {_int_field("len_list", "BIGINT")}) AS length,
+             names IS NOT NULL AND len(f) = len(names) AS shaped
+      FROM b),
+v AS (SELECT *, sum(CASE WHEN command = 'start' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY log_file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS run_no
+      FROM p WHERE shaped AND loop_counter IS NOT NULL AND accum IS NOT NULL AND end_of_command IS NOT NULL)
+SELECT log_file, CAST(run_no AS INTEGER) AS run_no,
+       CAST(row_number() OVER (PARTITION BY log_file, run_no ORDER BY line_no) - 1 AS INTEGER) AS seq,
+       path, regexp_extract(path, '[^/]*$') AS filename, algo_type, edge_per_node, nb_cores, loop_counter,
+       command, end_of_command, accum, length
+FROM v
+"""
+
+STEP_DURATIONS_SQL = f"""
+WITH r AS ({RUN_LOG_INGEST_SQL})
+SELECT a.log_file, a.run_no, a.seq, a.filename, a.algo_type, a.edge_per_node, a.nb_cores, a.loop_counter,
+       a.command, (epoch_us(a.end_of_command) - epoch_us(b.end_of_command)) / 1000000.0 AS seconds
+FROM r a JOIN r b ON a.log_file = b.log_file AND a.run_no = b.run_no AND a.seq = b.seq + 1
+"""
+
+GRAPH_ATTRIBUTES_SQL = f"""
+WITH n AS (SELECT DISTINCT filename FROM ({RUN_LOG_INGEST_SQL})),
+m AS (SELECT filename, regexp_full_match(filename, 'graph_([0-9]+)M(_([0-9]+))?\\.txt') AS ok FROM n)
+SELECT filename,
+       CASE WHEN ok THEN try_cast(regexp_extract(filename, '^graph_([0-9]+)M', 1) AS INTEGER) END AS size_mb,
+       CASE WHEN ok THEN try_cast(nullif(regexp_extract(filename, '^graph_[0-9]+M_([0-9]+)', 1), '') AS INTEGER) END
+         AS edges_per_node,
+       2 * CASE WHEN ok THEN try_cast(nullif(regexp_extract(filename, '^graph_[0-9]+M_([0-9]+)', 1), '') AS INTEGER) END
+         AS mean_degree
+FROM m
+"""
+
+AVERAGE_REPEATS_SQL = f"""
+SELECT filename, algo_type, edge_per_node, nb_cores, loop_counter, command, count(*) AS runs, avg(seconds) AS mean_s
+FROM ({STEP_DURATIONS_SQL}) GROUP BY ALL
+"""
+
+TOTAL_DURATIONS_SQL = f"""
+SELECT filename, algo_type, edge_per_node, nb_cores, count(DISTINCT [log_file, CAST(run_no AS VARCHAR)]) AS runs,
+       sum(seconds) AS total_s, sum(seconds) / count(DISTINCT [log_file, CAST(run_no AS VARCHAR)]) AS mean_run_s
+FROM ({STEP_DURATIONS_SQL}) GROUP BY ALL
+"""
+
+ITERATION_DURATIONS_SQL = f"""
+SELECT filename, algo_type, edge_per_node, nb_cores, loop_counter,
+       count(DISTINCT [log_file, CAST(run_no AS VARCHAR)]) AS runs, sum(seconds) AS total_s
+FROM ({STEP_DURATIONS_SQL}) GROUP BY ALL
+"""
+
+STEP_TOTALS_SQL = f"""
+SELECT filename, algo_type, edge_per_node, nb_cores, command, count(*) AS steps, sum(seconds) AS total_s
+FROM ({STEP_DURATIONS_SQL}) GROUP BY ALL
+"""
+
+STEP_MEANS_SQL = f"""
+SELECT filename, algo_type, edge_per_node, nb_cores, command, count(*) AS steps, avg(seconds) AS mean_s
+FROM ({STEP_DURATIONS_SQL}) GROUP BY ALL
+"""
+
+ORDERED_STEPS_SQL = f"""
+SELECT filename, algo_type, edge_per_node, nb_cores, command,
+       CAST(coalesce(list_position(['it_map', 'it_groupby', 'it_reduce', 'ded_map', 'ded_groupby', 'ded_reduce'],
+                                   command), 0) AS INTEGER) AS step_rank, total_s
+FROM ({STEP_TOTALS_SQL})
+"""
+
+LOGGED_COUNTERS_SQL = f"""
+WITH r AS ({RUN_LOG_INGEST_SQL}),
+g AS (SELECT log_file, run_no, loop_counter, arg_min(filename, seq) AS filename, arg_min(algo_type, seq) AS algo_type,
+             max(accum) FILTER (WHERE command = 'it_reduce') AS it, count(*) FILTER (WHERE command = 'it_reduce') AS has_it,
+             max(accum) FILTER (WHERE command = 'ded_reduce') AS ded,
+             max(length) FILTER (WHERE command = 'ded_reduce') AS pairs
+      FROM r WHERE loop_counter >= 1 GROUP BY log_file, run_no, loop_counter),
+l AS (SELECT log_file, run_no, max(loop_counter) AS last_round FROM r WHERE loop_counter >= 1 GROUP BY ALL)
+SELECT g.log_file, g.run_no, g.loop_counter, filename, algo_type,
+       CASE WHEN has_it > 0 THEN it ELSE ded END AS new_pairs, pairs, g.loop_counter = l.last_round AS last,
+       (CASE WHEN has_it > 0 THEN it ELSE ded END) = 0 AS converged
+FROM g JOIN l USING (log_file, run_no)
+"""
+
+SLOW_STEPS_SQL = f"""
+WITH d AS ({STEP_DURATIONS_SQL}),
+m AS (SELECT filename, algo_type, edge_per_node, nb_cores, command, avg(seconds) AS mean_s FROM d GROUP BY ALL)
+SELECT d.log_file, d.run_no, d.seq, d.command, d.seconds, m.mean_s,
+       CASE WHEN d.seconds < 0 THEN 'negative' ELSE 'slow' END AS kind
+FROM d JOIN m ON d.filename IS NOT DISTINCT FROM m.filename AND d.algo_type IS NOT DISTINCT FROM m.algo_type
+             AND d.edge_per_node IS NOT DISTINCT FROM m.edge_per_node AND d.nb_cores IS NOT DISTINCT FROM m.nb_cores
+             AND d.command IS NOT DISTINCT FROM m.command
+WHERE d.seconds < 0 OR d.seconds > 3 * m.mean_s
+"""
+
+SHUFFLE_SIZES_SQL = f"""
+WITH d AS ({STEP_DURATIONS_SQL}), r AS ({RUN_LOG_INGEST_SQL}),
+x AS (SELECT d.*, r.length FROM d JOIN r USING (log_file, run_no, seq))
+SELECT log_file, run_no, loop_counter, arg_min(filename, seq) AS filename,
+       max(length) FILTER (WHERE command = 'it_map') AS map_length,
+       max(length) FILTER (WHERE command = 'it_groupby') AS groupby_length,
+       max(seconds) FILTER (WHERE command = 'it_groupby') AS groupby_s
+FROM x WHERE command IN ('it_map', 'it_groupby') GROUP BY log_file, run_no, loop_counter
+HAVING count(*) FILTER (WHERE command = 'it_map') > 0 AND count(*) FILTER (WHERE command = 'it_groupby') > 0
+"""

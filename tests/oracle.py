@@ -29,11 +29,9 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,8 +43,11 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _split(row):
+    """(non-float part, float part) of a normalized row."""
+    exact = tuple("<f>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
 
 
 def normalized(rows, columns_in_order) -> list[tuple]:
@@ -54,6 +55,30 @@ def normalized(rows, columns_in_order) -> list[tuple]:
     return sorted(out, key=lambda r: repr(r))
 
 
+def _close(a: tuple, b: tuple, rel: float = 1e-9, abs_tol: float = 1e-6) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) for x, y in zip(a, b))
+
+
+def _same(got: list[tuple], want: list[tuple]) -> tuple[bool, list, list]:
+    """Multiset equality with floats compared within a tolerance."""
+    from collections import defaultdict
+
+    g, w = defaultdict(list), defaultdict(list)
+    for r in got:
+        k, f = _split(r)
+        g[k].append(f)
+    for r in want:
+        k, f = _split(r)
+        w[k].append(f)
+    only_g, only_w = [], []
+    for k in set(g) | set(w):
+        a, b = sorted(g.get(k, [])), sorted(w.get(k, []))
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            only_g.extend((k, x) for x in a)
+            only_w.extend((k, x) for x in b)
+    return not only_g and not only_w, only_g, only_w
+
+
 def compare(df, sql: str, data_dir: str, max_diffs: int = 5) -> list[str]:
     """Differences between the Spark DataFrame and the SQL result, as messages (empty: equal)."""
     names, rows = duckdb_rows(sql, data_dir)
@@ -64,11 +89,11 @@ def compare(df, sql: str, data_dir: str, max_diffs: int = 5) -> list[str]:
         return problems
     got = normalized([r.asDict(recursive=True) for r in df.collect()], spark_cols)
     want = normalized([dict(zip(spark_cols, r)) for r in rows], spark_cols)
-    if got != want:
+    same, only_g, only_w = _same(got, want)
+    if not same:
         problems.append(f"rows differ: spark {len(got)} sql {len(want)}")
-        gs, ws = set(got), set(want)
-        for r in sorted(gs - ws, key=repr)[:max_diffs]:
+        for r in sorted(only_g, key=repr)[:max_diffs]:
             problems.append(f"  only spark: {r}")
-        for r in sorted(ws - gs, key=repr)[:max_diffs]:
+        for r in sorted(only_w, key=repr)[:max_diffs]:
             problems.append(f"  only sql:   {r}")
     return problems
