@@ -74,16 +74,27 @@ def _large_star(pairs: DataFrame, hot: dict) -> DataFrame:
 
 
 def _small_star(pairs: DataFrame, hot: dict) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    rows = pairs.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"))
-    att = attach_group_aggregates(rows, [G, "node"], "neighbor", {"m": F.min("neighbor")}, **hot)
+    """Link u and its smaller neighbours to the smallest of them.
+
+    A pair counts as changed if it differs from the step's input pair or if
+    that input pair was itself marked changed (so a fused round reports
+    change against the round's input).
+    """
+    rows = pairs.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"), F.col("changed").alias("was"))
+    att = attach_group_aggregates(rows, [G, "node"], "neighbor",
+                                  {"m": F.min("neighbor"), "any_was": F.max("was")}, **hot)
     linked = F.when(F.col("_row"), _link(
         F.col("neighbor"), F.col("m"),
-        (F.col("neighbor") != F.col("m")) & (F.col("neighbor") != F.col("node"))))
-    own = F.when(F.col("_first"), _link(F.col("node"), F.col("m"), F.lit(False)))
+        F.col("was") | ((F.col("neighbor") != F.col("m")) & (F.col("neighbor") != F.col("node")))))
+    own = F.when(F.col("_first"), _link(F.col("node"), F.col("m"), F.col("any_was")))
     return _step(F.array(linked, own), att)
 
 
+def _fused_round(pairs: DataFrame, hot: dict) -> DataFrame:
+    """Large-star then small-star in one job, for inputs too small to hold a hot node."""
+    return _small_star(_large_star(pairs, hot), hot)
+
+
 def _step_metrics() -> dict:
     return {"rows": F.count(F.lit(1)), "changed": F.count(F.when(F.col("changed"), 1))}
 
@@ -128,10 +139,21 @@ def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots
         _pairs(edges), "round-00000", _step_metrics())
     converged = None
     for rnd in range(1, max_rounds + 1):
-        # A node's degree is at most twice the pair count of the step input.
+        # A node's degree is at most twice the pair count of the step input,
+        # and a large-star step at most doubles the pair count.
+        bound = 2 * int(metrics["rows"] or 0)
         t0 = _now()
-        large, m_large = _save_step(store, f"round-{rnd:05d}-large", _large_star, current, hot,
-                                    2 * int(metrics["rows"] or 0))
+        if bound < min_hot_rows:
+            # No node can be hot: both steps run as one job, and the change
+            # flags carried through both report change against the round input.
+            current, metrics = _save_step(store, f"round-{rnd:05d}", _fused_round, current, hot, bound)
+            if timings is not None:
+                timings.append((rnd, "round", metrics["rows"], metrics["changed"], t0, _now()))
+            if not metrics["changed"]:
+                converged = current
+                break
+            continue
+        large, m_large = _save_step(store, f"round-{rnd:05d}-large", _large_star, current, hot, bound)
         t1 = _now()
         small, metrics = _save_step(store, f"round-{rnd:05d}-small", _small_star, large, hot,
                                     int(m_large["rows"] or 0))

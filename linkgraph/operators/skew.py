@@ -21,8 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# At most this many hot keys are broadcast (a top-k, so a fixed bound).
 DEFAULT_MAX_HOT = 10_000
-DEFAULT_MIN_HOT_ROWS = 100_000
+# A key with fewer rows than this is handled by one task (a window or a
+# shuffle-join partition sorts and spills that much comfortably); a key with
+# more is split out.
+DEFAULT_MIN_HOT_ROWS = 5_000_000
 
 
 def hot_keys(per_key: DataFrame, keys: list[str], weight: str,
