@@ -24,22 +24,6 @@ def trim_edge_line(col: Column) -> Column:
     return F.regexp_replace(col, EDGE_TRIM_PATTERN, "")
 
 
-def whitespace_tokens(trimmed: Column) -> Column:
-    """Tokens of an already trimmed line, split on runs of white space."""
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, r"\s+"))
-
-
-def parse_long(token: Column) -> Column:
-    """A base-10 integer token as a long; null if not an integer or out of range."""
-    return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("long"))
-
-
-def parse_int(token: Column) -> Column:
-    """A base-10 integer token as an int; null if not an integer or out of range."""
-    return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("int"))
-
-
 def epoch_millis_to_timestamp(col: Column) -> Column:
     """Epoch milliseconds (UTC) as a timestamp."""
     return F.timestamp_millis(col.cast("long"))

@@ -75,11 +75,6 @@ def adjacency(edges: DataFrame) -> DataFrame:
                           F.col("degree").cast("long").alias("degree"))
 
 
-def active_nodes(edges: DataFrame) -> DataFrame:
-    """Per active node: ``graph_id, node, m, degree`` (m < node)."""
-    return node_stats(symmetrize(edges)).where(F.col("m") < F.col("node"))
-
-
 def round_weights(edges: DataFrame, *, max_hot: int = DEFAULT_MAX_HOT,
                   min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
                   rows_bound: int | None = None) -> DataFrame:

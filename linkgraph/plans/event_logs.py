@@ -38,17 +38,13 @@ def event_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ev.quarantine(events(spark, root))
 
 
-def jobs_of(evs: DataFrame) -> DataFrame:
-    return ev.jobs(evs)
-
-
 JOB_COLUMNS = [LP, "app_id", "job_id", "submission_time", "completion_time", "duration_s", "result",
                "stage_ids"]
 
 
 def event_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Finished jobs: start joined to end, with duration and result."""
-    return jobs_of(events(spark, root)).select(*JOB_COLUMNS)
+    return ev.jobs(events(spark, root)).select(*JOB_COLUMNS)
 
 
 def job_properties(spark: SparkSession, root: str) -> DataFrame:
