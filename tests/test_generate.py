@@ -1,0 +1,33 @@
+"""The random edge generator."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from linkgraph.operators.generate import random_graph
+
+
+def test_shape_range_and_no_self_loops(spark):
+    df = random_graph(spark, 50, 4, seed=9)
+    rows = df.collect()
+    assert len(rows) == 200
+    assert all(1 <= r.src <= 50 and 1 <= r.dst <= 50 and r.src != r.dst for r in rows)
+
+
+def test_independent_of_partitioning(spark):
+    a = sorted(map(tuple, random_graph(spark, 1000, 3, seed=5, partitions=1).collect()))
+    b = sorted(map(tuple, random_graph(spark, 1000, 3, seed=5, partitions=7).collect()))
+    assert a == b
+    c = sorted(map(tuple, random_graph(spark, 1000, 3, seed=6).collect()))
+    assert a != c
+
+
+def test_roughly_uniform(spark):
+    df = random_graph(spark, 10, 1000, seed=2)
+    counts = [r["count"] for r in df.groupBy("src").count().collect()]
+    assert len(counts) == 10 and min(counts) > 800 and max(counts) < 1200
+    assert df.where(F.col("src") == F.col("dst")).count() == 0
+
+
+def test_rejects_single_node(spark):
+    with pytest.raises(ValueError):
+        random_graph(spark, 1, 5)
