@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators.graph import (G, node_stats, round_counters,
                                        round_weights, symmetrize)
 from linkgraph.operators.rounds import RoundStore
+from linkgraph.session import adaptive_execution
 from linkgraph.operators.skew import (DEFAULT_MAX_HOT, DEFAULT_MIN_HOT_ROWS,
                                       attach_group_aggregates)
 
@@ -47,17 +48,24 @@ def _pairs(edges: DataFrame) -> DataFrame:
             .distinct().withColumn("changed", F.lit(True)))
 
 
-def _step(emitted: Column, att: DataFrame) -> DataFrame:
-    """Emit (hi, lo, changed) structs and keep each pair once (changed if any copy was)."""
-    return (att.select(G, F.inline(F.array_compact(emitted)))
-            .groupBy(G, "hi", "lo").agg(F.max("changed").alias("changed")))
+def _step(emitted: Column, att: DataFrame, cluster_by_hi: bool = False) -> DataFrame:
+    """Emit (hi, lo, changed) structs and keep each pair once (changed if any copy was).
+
+    With ``cluster_by_hi`` the pairs are shuffled by (graph, hi) before the
+    dedup, so a following small-star step, which groups by hi, needs no
+    shuffle of its own.
+    """
+    pairs = att.select(G, F.inline(F.array_compact(emitted)))
+    if cluster_by_hi:
+        pairs = pairs.repartition(G, "hi")
+    return pairs.groupBy(G, "hi", "lo").agg(F.max("changed").alias("changed"))
 
 
 def _link(hi, lo, changed) -> Column:
     return F.struct(hi.alias("hi"), lo.alias("lo"), changed.alias("changed"))
 
 
-def _large_star(pairs: DataFrame, hot: dict) -> DataFrame:
+def _large_star(pairs: DataFrame, hot: dict, cluster_by_hi: bool = False) -> DataFrame:
     """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
     both = pairs.select(G, "hi", "lo")
     directed = (both.select(G, F.col("lo").alias("node"), F.col("hi").alias("neighbor"))
@@ -70,7 +78,7 @@ def _large_star(pairs: DataFrame, hot: dict) -> DataFrame:
     # A node whose only edges are self-loops has no larger neighbour; keep it.
     alone = F.when(F.col("_first") & (F.col("low") == F.col("node")) & (F.col("top") == F.col("node")),
                    _link(F.col("node"), F.col("node"), F.lit(False)))
-    return _step(F.array(linked, alone), att)
+    return _step(F.array(linked, alone), att, cluster_by_hi)
 
 
 def _small_star(pairs: DataFrame, hot: dict) -> DataFrame:
@@ -92,7 +100,7 @@ def _small_star(pairs: DataFrame, hot: dict) -> DataFrame:
 
 def _fused_round(pairs: DataFrame, hot: dict) -> DataFrame:
     """Large-star then small-star in one job, for inputs too small to hold a hot node."""
-    return _small_star(_large_star(pairs, hot), hot)
+    return _small_star(_large_star(pairs, hot, cluster_by_hi=True), hot)
 
 
 def _step_metrics() -> dict:
@@ -112,7 +120,7 @@ def _save_step(store: RoundStore, key: str, step, pairs: DataFrame, hot: dict,
     return store.save_observed(step(pairs, {**hot, "rows_bound": rows_bound}), key, _step_metrics())
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots: bool = False,
+def _connected_components(spark: SparkSession, edges: DataFrame, *, include_roots: bool = False,
                          max_rounds: int = DEFAULT_MAX_ROUNDS, state_dir: str | None = None,
                          max_hot: int = DEFAULT_MAX_HOT,
                          min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
@@ -201,7 +209,7 @@ def _stamp(store: RoundStore, key: str, df: DataFrame) -> tuple[DataFrame, _dt.d
     return saved, _now()
 
 
-def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAULT_MAX_ROUNDS,
+def _ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAULT_MAX_ROUNDS,
               state_dir: str | None = None, profile: bool = False,
               max_hot: int = DEFAULT_MAX_HOT, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
     """Per graph and round: ``graph_id, round, new_pairs, pairs``.
@@ -267,3 +275,24 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
     for t in traces[1:]:
         out = out.unionByName(t)
     return out
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, *, adaptive: bool = False,
+                         **options) -> DataFrame:
+    """Label nodes with the smallest id of their component (see :func:`_connected_components`).
+
+    The rounds run with adaptive execution set to ``adaptive`` (off by
+    default: the loop plans its own partitioning); the session setting is
+    restored afterwards.
+    """
+    with adaptive_execution(spark, adaptive):
+        return _connected_components(spark, edges, **options)
+
+
+def ccf_trace(spark: SparkSession, edges: DataFrame, *, adaptive: bool = False, **options) -> DataFrame:
+    """Per graph and round: counter and pair count (see :func:`_ccf_trace`).
+
+    Rounds run with adaptive execution set to ``adaptive``, restored afterwards.
+    """
+    with adaptive_execution(spark, adaptive):
+        return _ccf_trace(spark, edges, **options)

@@ -82,3 +82,29 @@ def read_parquet_if_exists(spark: SparkSession, path: str):
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+class adaptive_execution:
+    """Context manager that sets ``spark.sql.adaptive.enabled`` and restores it.
+
+    Iterative jobs plan their own partitioning (explicit hot-key split,
+    clustered dedup) and run many short rounds; adaptive re-planning after
+    every stage adds a fixed cost per round there while changing nothing.
+    """
+
+    def __init__(self, spark: SparkSession, enabled: bool):
+        self.spark = spark
+        self.enabled = enabled
+        self.previous = None
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get("spark.sql.adaptive.enabled", None)
+        self.spark.conf.set("spark.sql.adaptive.enabled", str(self.enabled).lower())
+        return self
+
+    def __exit__(self, *exc):
+        if self.previous is None:
+            self.spark.conf.unset("spark.sql.adaptive.enabled")
+        else:
+            self.spark.conf.set("spark.sql.adaptive.enabled", self.previous)
+        return False
