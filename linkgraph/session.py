@@ -55,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to shared storage: iterative and streaming "
+                           "jobs write their rounds and state there")
     local = tempfile.mkdtemp(prefix="linkgraph-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
