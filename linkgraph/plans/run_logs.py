@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.parsing import seconds_between
 from linkgraph.operators.intervals import interval_join
+from linkgraph.operators.skew import join_hot_split
 from linkgraph.sources import run_log as rl
 from linkgraph.sources.edge_text import file_graphs
 from linkgraph.sources.tables import read_table
@@ -344,13 +345,18 @@ def duplicate_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slow_steps(spark: SparkSession, root: str, factor: float = 3.0) -> DataFrame:
-    """Steps slower than ``factor`` times their configuration's mean, or negative."""
+    """Steps slower than ``factor`` times their configuration's mean, or negative.
+
+    Each step is joined to its group's mean on one string key made from the
+    group columns (nulls included), through the hot-key split, since one
+    configuration may hold a large share of all steps.
+    """
     log = run_log_of(spark, root)
-    d = durations_of(log)
     keys = [*CONFIG, "command"]
-    means = step_means_of(log).select(*[F.col(k).alias("_m_" + k) for k in keys], "mean_s")
-    on = [F.col(k).eqNullSafe(F.col("_m_" + k)) for k in keys]
-    joined = d.join(means, on, "inner")
+    group_key = F.to_json(F.struct(*[F.col(k) for k in keys])).alias("_k")
+    d = durations_of(log).withColumn("_k", group_key)
+    means = step_means_of(log).select(group_key, "mean_s", "steps")
+    joined = join_hot_split(d, means, ["_k"], "steps")
     kind = (F.when(F.col("seconds") < 0, F.lit("negative"))
             .when(F.col("seconds") > F.lit(factor) * F.col("mean_s"), F.lit("slow")))
     return (joined.select("log_file", "run_no", "seq", "command", "seconds", "mean_s", kind.alias("kind"))

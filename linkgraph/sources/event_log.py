@@ -18,6 +18,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
                                MapType, StringType, StructField, StructType)
 
 from linkgraph.functions.parsing import epoch_millis_to_timestamp, millis_diff_seconds
+from linkgraph.operators.skew import join_hot_split
 
 # Listener event types the tables are built from, as written in the logs.
 KNOWN_EVENTS = [
@@ -162,8 +163,12 @@ def jobs(events: DataFrame, with_app_id: bool = True) -> DataFrame:
         "result", F.col("stage_ids"), "stage_infos", "properties")
     if not with_app_id:
         return out
-    apps = applications(events).select(LP, "app_id")
-    return out.join(apps, LP, "left")
+    # One row per log, weighted by its line count; a log holding a large
+    # share of all lines goes through the hot-key split instead of one task.
+    apps = applications(events).select(LP, "app_id", "lines")
+    with_app = join_hot_split(out, apps, [LP], "lines").drop("lines")
+    missing = out.join(apps.select(LP), LP, "left_anti").withColumn("app_id", F.lit(None).cast("string"))
+    return with_app.unionByName(missing)
 
 
 def job_stages(finished_jobs: DataFrame) -> DataFrame:
