@@ -40,6 +40,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Set the session time zone to UTC.
+
+    Stored times carry no zone and are UTC; parsing zone-less text, casting
+    zone-less timestamps and cutting days or hours all follow the session
+    zone, so every read of the library's tables pins it.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

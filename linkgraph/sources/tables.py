@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.session import join_path
+from linkgraph.session import join_path, pin_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -13,5 +13,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` (one Parquet file or folder) from ``root``."""
+    """Read table ``name`` (one Parquet file or folder) from ``root``.
+
+    The session zone is pinned to UTC, the zone of all stored times.
+    """
+    pin_utc(spark)
     return spark.read.parquet(table_path(root, name))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from linkgraph.operators.components import connected_components
-from linkgraph.session import join_path, read_parquet_if_exists, scratch_dir
+from linkgraph.session import join_path, pin_utc, read_parquet_if_exists, scratch_dir
 
 FEED_SCHEMA = StructType([
     StructField("feed_id", LongType(), True), StructField("graph_id", LongType(), True),
@@ -32,6 +32,7 @@ HUB = 2
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """The feed folder (or glob) as a stream, in arrival (file) order."""
+    pin_utc(spark)
     return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(path))
 
