@@ -137,24 +137,53 @@ def current_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("window_start", "w.edges", "w.bad", "w.hub_edges", "w.nodes")
 
 
-def run_components(spark: SparkSession, source: str, out_dir: str) -> None:
+SNAPSHOT_EVERY = 16
+
+
+def _labels_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """Labels as of the end of batch ``batch_id - 1``.
+
+    The latest snapshot written before ``batch_id`` plus the changes of the
+    batches after it, so the work per batch does not grow with the number of
+    batches.  Labels only decrease, so the smallest one seen is current.
+    """
+    snaps = read_parquet_if_exists(spark, join_path(out_dir, "snapshots"))
+    base_batch = -1
+    parts = []
+    if snaps is not None:
+        done = [r["batch"] for r in snaps.select("batch").distinct().where(F.col("batch") < batch_id).collect()]
+        if done:
+            base_batch = max(done)
+            parts.append(snaps.where(F.col("batch") == base_batch).select("node", "component"))
+    changes = read_parquet_if_exists(spark, join_path(out_dir, "changes"))
+    if changes is not None:
+        parts.append(changes.where((F.col("batch") > base_batch) & (F.col("batch") < batch_id))
+                     .select("node", "component"))
+    if not parts:
+        return spark.createDataFrame([], "node long, component long")
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged.groupBy("node").agg(F.min("component").alias("component"))
+
+
+def run_components(spark: SparkSession, source: str, out_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Keep component labels of the feed graph current, batch by batch.
 
     A batch's new edges only change the components they touch: those
     components' label rows (as star edges) and the new edges are relabelled
     together, and the changed labels are written as the batch's changes.
     Labels only ever decrease (merging takes the smaller id), so a node's
-    current label is the smallest it was ever given.
+    current label is the smallest it was ever given.  Every
+    ``snapshot_every`` batches the current labels are also written as a
+    snapshot, which later batches start from.
     """
     changes = join_path(out_dir, "changes")
     deduped = feed_stream(spark, source).dropDuplicates(["feed_id"]).where(F.col("dst").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(F.lit(0).cast("long").alias("graph_id"), "src", "dst")
-        earlier = _read_table(spark, changes, ["node", "component", "batch"],
-                              "node long, component long, batch long")
-        prev = (earlier.where(F.col("batch") < batch_id).groupBy("node")
-                .agg(F.min("component").alias("component")))
+        prev = _labels_before(spark, out_dir, batch_id)
         touched = new.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         comps = prev.join(touched, "node", "inner").select("component").distinct()
         members = prev.join(comps, "component", "left_semi")
@@ -166,12 +195,14 @@ def run_components(spark: SparkSession, source: str, out_dir: str) -> None:
                    .where(F.col("component").isNull() | (F.col("new") < F.col("component")))
                    .select("node", F.col("new").alias("component")))
         _write_batch(changed, changes, batch_id)
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            _write_batch(_labels_before(spark, out_dir, batch_id + 1), join_path(out_dir, "snapshots"), batch_id)
 
     _run(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
 def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current label of every node, roots included."""
-    changes = _read_table(spark, join_path(out_dir, "changes"), ["node", "component"],
-                          "node long, component long")
-    return changes.groupBy("node").agg(F.min("component").alias("component"))
+    changes = read_parquet_if_exists(spark, join_path(out_dir, "changes"))
+    last = 0 if changes is None else (changes.agg(F.max("batch")).first()[0] or 0)
+    return _labels_before(spark, out_dir, last + 1)

@@ -51,7 +51,8 @@ def test_components_stream_equals_batch(spark, feed_folder, tmp_dir):
     frame, folder = feed_folder
     write_parts(frame, folder, 10, 1)
     out = os.path.join(tmp_dir, "components")
-    feeds.feed.run_components(spark, folder, out)
+    feeds.feed.run_components(spark, folder, out, snapshot_every=2)
+    assert os.path.isdir(os.path.join(out, "snapshots"))
     got = {r.node: r.component for r in feeds.feed.current_labels(spark, out).collect()}
     labels = union_find_labels([(0, s, d) for _, s, d in expected_edges(frame)])
     assert got == {n: c for (_, n), c in labels.items()}
