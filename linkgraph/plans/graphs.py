@@ -7,12 +7,17 @@ a DataFrame.  Every graph of the table is processed at once, keyed by
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators import graph as g
 from linkgraph.operators.components import ccf_trace, connected_components
 from linkgraph.operators.topk import top_k_per_group
+from linkgraph.plans.text_graphs import edge_text_ingest
+from linkgraph.session import join_path, scratch_dir
 from linkgraph.sources.tables import read_table
 
 G = g.G
@@ -79,7 +84,7 @@ def profile_log(spark: SparkSession, edges: DataFrame) -> DataFrame:
     dedup, distinct pairs); ``accum`` is the round's counter on it_reduce and
     ded_reduce.  Clock readings come from the driver as each step finished.
     """
-    start = F.lit(_dt_now())
+    start = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     sizes = edges.groupBy(G).agg(F.count(F.lit(1)).alias("length"))
     trace = ccf_trace(spark, edges, profile=True)
     start_rows = sizes.select(G, F.lit(0).alias("loop_counter"), F.lit("start").alias("command"),
@@ -103,11 +108,6 @@ def profile_log(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return start_rows.unionByName(step_rows)
 
 
-def _dt_now():
-    import datetime as dt
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def step_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count after each named step of every round, as profiled runs log."""
     return profile_log(spark, stored_edges(spark, root))
@@ -239,8 +239,6 @@ def heavy_hitter_nodes(spark: SparkSession, root: str, share: float = 0.01) -> D
 
 def catalog_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges of every catalog graph from its own storage: stored pairs or text lines."""
-    from linkgraph.plans.text_graphs import edge_text_ingest
-
     catalog = read_table(spark, root, "graph_catalog").select(F.col(G).cast("long"), "storage_format")
     pairs = stored_edges(spark, root).join(catalog.where(F.col("storage_format") == "tsv"), G, "left_semi")
     text = (edge_text_ingest(spark, root).select(G, "src", "dst")
@@ -257,8 +255,6 @@ def graph_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def write_run_log(log: DataFrame, out_dir: str, study: str = "graph_runs") -> None:
     """Append a run log as CSV with a header, one folder per study."""
-    from linkgraph.session import join_path
-
     log.write.mode("append").option("header", True).csv(join_path(out_dir, study))
 
 
@@ -283,10 +279,6 @@ def dedup_method_comparison(spark: SparkSession, root: str, repeats: int = 2) ->
     once first), each executed to a no-op sink ``repeats`` times; one row per
     method and repeat with the pair counts and seconds.
     """
-    import time
-
-    from linkgraph.session import scratch_dir
-
     path = scratch_dir(spark, "dedup-compare")
     g.one_round_pairs(stored_edges(spark, root)).write.parquet(path)
     bag = spark.read.parquet(path)
