@@ -124,7 +124,7 @@ def _connected_components(spark: SparkSession, edges: DataFrame, *, include_root
                          max_rounds: int = DEFAULT_MAX_ROUNDS, state_dir: str | None = None,
                          max_hot: int = DEFAULT_MAX_HOT,
                          min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                         timings: list | None = None) -> DataFrame:
+                         timings: list | None = None, shuffles=None) -> DataFrame:
     """Label nodes with the smallest id of their component: ``graph_id, node, component``.
 
     ``edges`` holds ``graph_id, src, dst`` with no nulls.  Without roots, a
@@ -138,7 +138,9 @@ def _connected_components(spark: SparkSession, edges: DataFrame, *, include_root
     smallest node.  Each step is one write; its change count and size are
     observed metrics of that write.  When ``timings`` is a list, one
     ``(round, step, rows, changed, started, finished)`` tuple is appended per
-    step, with driver clock readings around the step's write.
+    step, with driver clock readings around the step's write.  ``shuffles``
+    (an :class:`linkgraph.session.adaptive_execution`) sizes each round's
+    shuffles from the previous round's observed size.
     """
     hot = {"max_hot": max_hot, "min_hot_rows": min_hot_rows}
     store = RoundStore(spark, state_dir, "components")
@@ -150,6 +152,8 @@ def _connected_components(spark: SparkSession, edges: DataFrame, *, include_root
         # A node's degree is at most twice the pair count of the step input,
         # and a large-star step at most doubles the pair count.
         bound = 2 * int(metrics["rows"] or 0)
+        if shuffles is not None:
+            shuffles.size_shuffles(bound)
         t0 = _now()
         if bound < min_hot_rows:
             # No node can be hot: both steps run as one job, and the change
@@ -211,7 +215,8 @@ def _stamp(store: RoundStore, key: str, df: DataFrame) -> tuple[DataFrame, _dt.d
 
 def _ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAULT_MAX_ROUNDS,
               state_dir: str | None = None, profile: bool = False,
-              max_hot: int = DEFAULT_MAX_HOT, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
+              max_hot: int = DEFAULT_MAX_HOT, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+              shuffles=None) -> DataFrame:
     """Per graph and round: ``graph_id, round, new_pairs, pairs``.
 
     Round 1 works on the input bag as given (repeats are not removed); each
@@ -225,7 +230,8 @@ def _ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAU
     ``sym_rows`` (symmetrised rows), ``nodes`` (nodes with a neighbour),
     ``emitted`` (pairs before dedup) and the driver clock after each step
     (``map_end``, ``group_end``, ``reduce_end``, ``dedup_map_end``,
-    ``dedup_group_end``, ``dedup_reduce_end``).
+    ``dedup_group_end``, ``dedup_reduce_end``).  ``shuffles`` sizes each
+    round's shuffles from the previous round's observed size.
     """
     hot = {"max_hot": max_hot, "min_hot_rows": min_hot_rows}
     store = RoundStore(spark, state_dir, "trace")
@@ -235,6 +241,8 @@ def _ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAU
     traces = []
     for rnd in range(1, max_rounds + 1):
         key = f"round-{rnd:05d}"
+        if shuffles is not None:
+            shuffles.size_shuffles(bound)
         if profile:
             sym = symmetrize(current)
             sizes, map_end = _stamp(store, key + "-map",
@@ -285,8 +293,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, *, adaptive: boo
     default: the loop plans its own partitioning); the session setting is
     restored afterwards.
     """
-    with adaptive_execution(spark, adaptive):
-        return _connected_components(spark, edges, **options)
+    with adaptive_execution(spark, adaptive) as shuffles:
+        return _connected_components(spark, edges, shuffles=shuffles, **options)
 
 
 def ccf_trace(spark: SparkSession, edges: DataFrame, *, adaptive: bool = False, **options) -> DataFrame:
@@ -294,5 +302,5 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, adaptive: bool = False,
 
     Rounds run with adaptive execution set to ``adaptive``, restored afterwards.
     """
-    with adaptive_execution(spark, adaptive):
-        return _ccf_trace(spark, edges, **options)
+    with adaptive_execution(spark, adaptive) as shuffles:
+        return _ccf_trace(spark, edges, shuffles=shuffles, **options)

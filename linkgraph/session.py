@@ -98,6 +98,10 @@ def read_parquet_if_exists(spark: SparkSession, path: str):
         return None
 
 
+# Rows per shuffle partition when an iterative job sizes its own shuffles.
+ROWS_PER_PARTITION = 2_000_000
+
+
 class adaptive_execution:
     """Context manager that sets ``spark.sql.adaptive.enabled`` and restores it.
 
@@ -110,15 +114,33 @@ class adaptive_execution:
         self.spark = spark
         self.enabled = enabled
         self.previous = None
+        self.partitions = None
 
     def __enter__(self):
         self.previous = self.spark.conf.get("spark.sql.adaptive.enabled", None)
+        self.partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
         self.spark.conf.set("spark.sql.adaptive.enabled", str(self.enabled).lower())
         return self
 
+    def size_shuffles(self, rows: int | None, rows_per_partition: int = ROWS_PER_PARTITION) -> None:
+        """Size the next round's shuffles for about ``rows`` rows.
+
+        Never more partitions than configured, never fewer than the
+        cluster's default parallelism, so shrinking late rounds do not
+        launch thousands of near-empty tasks.
+        """
+        configured = int(self.partitions)
+        if rows is None:
+            wanted = configured
+        else:
+            floor = max(1, self.spark.sparkContext.defaultParallelism)
+            wanted = max(floor, min(configured, -(-int(rows) // rows_per_partition)))
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+
     def __exit__(self, *exc):
         if self.previous is None:
             self.spark.conf.unset("spark.sql.adaptive.enabled")
         else:
             self.spark.conf.set("spark.sql.adaptive.enabled", self.previous)
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.partitions)
         return False

@@ -108,3 +108,12 @@ def test_labels_do_not_depend_on_order_or_direction(spark):
     a = connected_components(spark, spark.createDataFrame(edges, SCHEMA)).collect()
     b = connected_components(spark, spark.createDataFrame(flipped, SCHEMA).repartition(5)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_loops_restore_session_settings(spark):
+    before = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.createDataFrame([(1, 1, 2), (1, 2, 3)], SCHEMA)
+    connected_components(spark, df).collect()
+    ccf_trace(spark, df).collect()
+    after = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    assert before == after
