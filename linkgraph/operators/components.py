@@ -31,9 +31,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators.graph import (G, node_stats, round_counters,
                                        round_weights, symmetrize)
 from linkgraph.operators.rounds import RoundStore
-from linkgraph.session import adaptive_execution
-from linkgraph.operators.skew import (DEFAULT_MAX_HOT, DEFAULT_MIN_HOT_ROWS,
-                                      attach_group_aggregates)
+from linkgraph.operators.skew import join_groups
 
 DEFAULT_MAX_ROUNDS = 100
 
@@ -48,141 +46,92 @@ def _pairs(edges: DataFrame) -> DataFrame:
             .distinct().withColumn("changed", F.lit(True)))
 
 
-def _step(emitted: Column, att: DataFrame, cluster_by_hi: bool = False) -> DataFrame:
-    """Emit (hi, lo, changed) structs and keep each pair once (changed if any copy was).
-
-    With ``cluster_by_hi`` the pairs are shuffled by (graph, hi) before the
-    dedup, so a following small-star step, which groups by hi, needs no
-    shuffle of its own.
-    """
-    pairs = att.select(G, F.inline(F.array_compact(emitted)))
-    if cluster_by_hi:
-        pairs = pairs.repartition(G, "hi")
-    return pairs.groupBy(G, "hi", "lo").agg(F.max("changed").alias("changed"))
+def _distinct(*links: DataFrame) -> DataFrame:
+    """Each (hi, lo) pair once, changed if any of its copies was."""
+    rows = links[0]
+    for more in links[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy(G, "hi", "lo").agg(F.max("changed").alias("changed"))
 
 
-def _link(hi, lo, changed) -> Column:
-    return F.struct(hi.alias("hi"), lo.alias("lo"), changed.alias("changed"))
+def _link(hi: str, lo: str, changed: Column) -> list:
+    return [G, F.col(hi).alias("hi"), F.col(lo).alias("lo"), changed.alias("changed")]
 
 
-def _large_star(pairs: DataFrame, hot: dict, cluster_by_hi: bool = False) -> DataFrame:
+def _large_star(pairs: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
-    both = pairs.select(G, "hi", "lo")
-    directed = (both.select(G, F.col("lo").alias("node"), F.col("hi").alias("neighbor"))
-                .unionByName(both.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"))))
-    att = attach_group_aggregates(directed, [G, "node"], "neighbor",
-                                  {"low": F.min("neighbor"), "top": F.max("neighbor")}, **hot)
-    m = F.least(F.col("low"), F.col("node"))
-    linked = F.when(F.col("_row") & (F.col("neighbor") > F.col("node")),
-                    _link(F.col("neighbor"), m, m < F.col("node")))
+    directed = symmetrize(pairs.select(G, F.col("hi").alias("src"), F.col("lo").alias("dst")))
+    nodes = (directed.groupBy(G, "node").agg(F.min("neighbor").alias("low"), F.max("neighbor").alias("top"))
+             .withColumn("m", F.least("low", "node")))
+    larger = directed.where(F.col("neighbor") > F.col("node"))
+    linked = join_groups(larger, nodes, [G, "node"]).select(*_link("neighbor", "m", F.col("m") < F.col("node")))
     # A node whose only edges are self-loops has no larger neighbour; keep it.
-    alone = F.when(F.col("_first") & (F.col("low") == F.col("node")) & (F.col("top") == F.col("node")),
-                   _link(F.col("node"), F.col("node"), F.lit(False)))
-    return _step(F.array(linked, alone), att, cluster_by_hi)
-
-
-def _small_star(pairs: DataFrame, hot: dict) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them.
-
-    A pair counts as changed if it differs from the step's input pair or if
-    that input pair was itself marked changed (so a fused round reports
-    change against the round's input).
-    """
-    rows = pairs.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"), F.col("changed").alias("was"))
-    att = attach_group_aggregates(rows, [G, "node"], "neighbor",
-                                  {"m": F.min("neighbor"), "any_was": F.max("was")}, **hot)
-    linked = F.when(F.col("_row"), _link(
-        F.col("neighbor"), F.col("m"),
-        F.col("was") | ((F.col("neighbor") != F.col("m")) & (F.col("neighbor") != F.col("node")))))
-    own = F.when(F.col("_first"), _link(F.col("node"), F.col("m"), F.col("any_was")))
-    return _step(F.array(linked, own), att)
+    alone = nodes.where("low = node and top = node").select(*_link("node", "node", F.lit(False)))
+    return _distinct(linked, alone)
 
 
-def _fused_round(pairs: DataFrame, hot: dict) -> DataFrame:
-    """Large-star then small-star in one job, for inputs too small to hold a hot node."""
-    return _small_star(_large_star(pairs, hot, cluster_by_hi=True), hot)
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    rows = pairs.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"))
+    nodes = rows.groupBy(G, "node").agg(F.min("neighbor").alias("m"))
+    # A neighbour that is already the smallest, or the node itself, moves nothing.
+    moved = (F.col("neighbor") != F.col("m")) & (F.col("neighbor") != F.col("node"))
+    linked = join_groups(rows, nodes, [G, "node"]).select(*_link("neighbor", "m", moved))
+    return _distinct(linked, nodes.select(*_link("node", "m", F.lit(False))))
 
 
 def _step_metrics() -> dict:
     return {"rows": F.count(F.lit(1)), "changed": F.count(F.when(F.col("changed"), 1))}
 
 
-def _save_step(store: RoundStore, key: str, step, pairs: DataFrame, hot: dict,
-               rows_bound: int | None) -> tuple[DataFrame, dict]:
+def _save_step(store: RoundStore, key: str, step, pairs: DataFrame) -> tuple[DataFrame, dict]:
     """Run one star step unless already finished.
 
     Returns the written pairs with their row count and the number of pairs
     the step changed, both observed during the write.
     """
     done = store.load_observed(key, _step_metrics())
-    if done is not None:
-        return done
-    return store.save_observed(step(pairs, {**hot, "rows_bound": rows_bound}), key, _step_metrics())
+    return done if done is not None else store.save_observed(step(pairs), key, _step_metrics())
 
 
-def _connected_components(spark: SparkSession, edges: DataFrame, *, include_roots: bool = False,
+def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots: bool = False,
                          max_rounds: int = DEFAULT_MAX_ROUNDS, state_dir: str | None = None,
-                         max_hot: int = DEFAULT_MAX_HOT,
-                         min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                         timings: list | None = None, shuffles=None) -> DataFrame:
+                         timings: list | None = None) -> DataFrame:
     """Label nodes with the smallest id of their component: ``graph_id, node, component``.
 
     ``edges`` holds ``graph_id, src, dst`` with no nulls.  Without roots, a
     component's smallest node has no row (rows = nodes - components); with
     ``include_roots`` it labels itself.  Raises :class:`NoFixpointError`
     rather than return partial labels.  A job given the ``state_dir`` of a
-    stopped run resumes after its last finished round.
+    stopped run over the same edges resumes after its last finished step.
 
     The loop stops after the first round in which neither step changed a
     pair; the pairs are then stars, each leaf pointing at its component's
     smallest node.  Each step is one write; its change count and size are
     observed metrics of that write.  When ``timings`` is a list, one
     ``(round, step, rows, changed, started, finished)`` tuple is appended per
-    step, with driver clock readings around the step's write.  ``shuffles``
-    (an :class:`linkgraph.session.adaptive_execution`) sizes each round's
-    shuffles from the previous round's observed size.
+    step, with driver clock readings around the step's write.
     """
-    hot = {"max_hot": max_hot, "min_hot_rows": min_hot_rows}
     store = RoundStore(spark, state_dir, "components")
-    done = store.load_observed("round-00000", _step_metrics())
-    current, metrics = done if done is not None else store.save_observed(
-        _pairs(edges), "round-00000", _step_metrics())
-    converged = None
+    store.claim(edges.select(G, "src", "dst"))
+    current, _ = _save_step(store, "round-00000", _pairs, edges)
     for rnd in range(1, max_rounds + 1):
-        # A node's degree is at most twice the pair count of the step input,
-        # and a large-star step at most doubles the pair count.
-        bound = 2 * int(metrics["rows"] or 0)
-        if shuffles is not None:
-            shuffles.size_shuffles(bound)
-        t0 = _now()
-        if bound < min_hot_rows:
-            # No node can be hot: both steps run as one job, and the change
-            # flags carried through both report change against the round input.
-            current, metrics = _save_step(store, f"round-{rnd:05d}", _fused_round, current, hot, bound)
+        changed = 0
+        for name, step in (("large_star", _large_star), ("small_star", _small_star)):
+            started = _now()
+            current, metrics = _save_step(store, f"round-{rnd:05d}-{name}", step, current)
+            changed += metrics["changed"] or 0
             if timings is not None:
-                timings.append((rnd, "round", metrics["rows"], metrics["changed"], t0, _now()))
-            if not metrics["changed"]:
-                converged = current
-                break
-            continue
-        large, m_large = _save_step(store, f"round-{rnd:05d}-large", _large_star, current, hot, bound)
-        t1 = _now()
-        small, metrics = _save_step(store, f"round-{rnd:05d}-small", _small_star, large, hot,
-                                    int(m_large["rows"] or 0))
-        if timings is not None:
-            timings.append((rnd, "large_star", m_large["rows"], m_large["changed"], t0, t1))
-            timings.append((rnd, "small_star", metrics["rows"], metrics["changed"], t1, _now()))
-        current = small
-        if not m_large["changed"] and not metrics["changed"]:
-            converged = small
+                timings.append((rnd, name, metrics["rows"], metrics["changed"], started, _now()))
+        if not changed:
             break
-    if converged is None:
+    else:
         raise NoFixpointError(f"no fixpoint within {max_rounds} rounds")
-    leaves = converged.where(F.col("hi") != F.col("lo")).select(
+    leaves = current.where(F.col("hi") != F.col("lo")).select(
         G, F.col("hi").alias("node"), F.col("lo").alias("component"))
     if not include_roots:
         return leaves
-    roots = converged.select(G, F.col("lo").alias("node")).distinct().select(
+    roots = current.select(G, F.col("lo").alias("node")).distinct().select(
         G, "node", F.col("node").alias("component"))
     return leaves.unionByName(roots)
 
@@ -195,17 +144,7 @@ def _round_metrics() -> dict:
     return {"n": F.sum(F.col("copies") - F.col("heads")), "rows": F.count(F.lit(1))}
 
 
-def _run_round(store: RoundStore, key: str, current: DataFrame, hot: dict,
-               rows_bound: int | None) -> tuple[DataFrame, dict]:
-    """Write one round (or reuse a finished one); return it, its total counter and size."""
-    done = store.load_observed(key, _round_metrics())
-    if done is not None:
-        return done
-    out = round_weights(current, rows_bound=rows_bound, **hot)
-    return store.save_observed(out, key, _round_metrics())
-
-
-def _stamp(store: RoundStore, key: str, df: DataFrame) -> tuple[DataFrame, _dt.datetime]:
+def _timed(store: RoundStore, key: str, df: DataFrame) -> tuple[DataFrame, _dt.datetime]:
     """Materialise one profiled step and read the clock when it is done."""
     saved = store.load(key)
     if saved is None:
@@ -213,67 +152,77 @@ def _stamp(store: RoundStore, key: str, df: DataFrame) -> tuple[DataFrame, _dt.d
     return saved, _now()
 
 
-def _ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAULT_MAX_ROUNDS,
-              state_dir: str | None = None, profile: bool = False,
-              max_hot: int = DEFAULT_MAX_HOT, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-              shuffles=None) -> DataFrame:
+def _profile_round(store: RoundStore, key: str, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run one round step by step, each written on its own.
+
+    Returns the round's weighted pairs, and per graph the size of each step
+    with the time at which it finished.  The steps are: symmetrise; reduce to
+    nodes; emit pairs; key the pairs for deduplication; group them; and keep
+    each once.
+    """
+    def counted(df: DataFrame, size: Column, name: str) -> DataFrame:
+        return df.groupBy(G).agg(size.cast("long").alias(name))
+
+    rows = F.count(F.lit(1))
+    sym, map_end = _timed(store, key + "-map", symmetrize(current))
+    nodes, group_end = _timed(store, key + "-group", node_stats(sym))
+    active = nodes.where(F.col("m") < F.col("node"))
+    links = join_groups(sym, active.select(G, "node", "m"), [G, "node"]).select(
+        G, F.col("neighbor").alias("src"), F.col("m").alias("dst"), F.lit(1).alias("w"), F.lit(0).alias("h"))
+    own = active.select(G, F.inline(F.array(
+        F.struct(F.col("node").alias("src"), F.col("m").alias("dst"), F.lit(1).alias("w"), F.lit(1).alias("h")),
+        F.struct(F.col("m").alias("src"), F.col("m").alias("dst"), F.lit(-1).alias("w"), F.lit(0).alias("h")))))
+    emitted, reduce_end = _timed(store, key + "-reduce", links.unionByName(own))
+    keyed, dedup_map_end = _timed(store, key + "-dedup-map", emitted.repartition(G, "src", "dst"))
+    grouped, dedup_group_end = _timed(store, key + "-dedup-group", keyed.groupBy(G, "src", "dst").agg(
+        F.sum("w").cast("long").alias("copies"), F.sum("h").cast("long").alias("heads")))
+    weighted, dedup_reduce_end = _timed(store, key, grouped.where("copies > 0"))
+    clocks = {"map_end": map_end, "group_end": group_end, "reduce_end": reduce_end, "dedup_map_end": dedup_map_end,
+              "dedup_group_end": dedup_group_end, "dedup_reduce_end": dedup_reduce_end}
+    sizes = (counted(sym, rows, "sym_rows").join(counted(nodes, rows, "nodes"), G, "left")
+             .join(counted(emitted, F.sum("w"), "emitted"), G, "left"))
+    return weighted, sizes.select(G, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("sym_rows", "nodes", "emitted")),
+                                  *(F.lit(t).alias(name) for name, t in clocks.items()))
+
+
+def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAULT_MAX_ROUNDS,
+              state_dir: str | None = None, profile: bool = False) -> DataFrame:
     """Per graph and round: ``graph_id, round, new_pairs, pairs``.
 
     Round 1 works on the input bag as given (repeats are not removed); each
     later round on the distinct pairs of the one before, for the graphs whose
     counter was still positive.  A graph's rows stop after its first round
     with a zero counter.  Each round is one written table; the loop reads
-    back only the round's total counter (an observed metric of the write).
-
-    With ``profile`` every step of a round is materialised on its own, as a
-    profiled run does, and the result also holds per graph and round:
-    ``sym_rows`` (symmetrised rows), ``nodes`` (nodes with a neighbour),
-    ``emitted`` (pairs before dedup) and the driver clock after each step
-    (``map_end``, ``group_end``, ``reduce_end``, ``dedup_map_end``,
-    ``dedup_group_end``, ``dedup_reduce_end``).  ``shuffles`` sizes each
-    round's shuffles from the previous round's observed size.
+    back only the round's total counter.
+
+    With ``profile`` every step of a round is written on its own, and the
+    result also holds per graph and round ``sym_rows`` (symmetrised rows),
+    ``nodes`` (nodes with a neighbour), ``emitted`` (pairs before dedup) and
+    the driver clock after each step (``map_end``, ``group_end``,
+    ``reduce_end``, ``dedup_map_end``, ``dedup_group_end``,
+    ``dedup_reduce_end``).
     """
-    hot = {"max_hot": max_hot, "min_hot_rows": min_hot_rows}
     store = RoundStore(spark, state_dir, "trace")
+    store.claim(edges.select(G, "src", "dst"))
     current = edges.select(G, "src", "dst")
     graphs = edges.select(G).distinct()
-    bound = None
     traces = []
     for rnd in range(1, max_rounds + 1):
         key = f"round-{rnd:05d}"
-        if shuffles is not None:
-            shuffles.size_shuffles(bound)
         if profile:
-            sym = symmetrize(current)
-            sizes, map_end = _stamp(store, key + "-map",
-                                    sym.groupBy(G).agg(F.count(F.lit(1)).alias("sym_rows")))
-            nodes, group_end = _stamp(store, key + "-group",
-                                      node_stats(sym).groupBy(G).agg(F.count(F.lit(1)).alias("nodes")))
-        weighted, metrics = _run_round(store, key, current, hot, bound)
-        total = int(metrics["n"] or 0)
-        bound = 2 * int(metrics["rows"] or 0)
+            weighted, sizes = _profile_round(store, key, current)
+            metrics = weighted.agg(*(c.alias(n) for n, c in _round_metrics().items())).first()
+        else:
+            done = store.load_observed(key, _round_metrics())
+            weighted, metrics = done if done is not None else store.save_observed(
+                round_weights(current), key, _round_metrics())
         counters = round_counters(weighted)
         row = (graphs.join(counters, G, "left")
                .select(G, F.lit(rnd).cast("int").alias("round"),
                        F.coalesce("new_pairs", F.lit(0)).cast("long").alias("new_pairs"),
                        F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs")))
-        if profile:
-            reduce_end = _now()
-            emitted, dmap_end = _stamp(store, key + "-dedup-map", weighted.groupBy(G).agg(
-                F.sum("copies").cast("long").alias("emitted")))
-            counted, dgroup_end = _stamp(store, key + "-dedup-group", counters)
-            ded_end = _now()
-            row = (row.join(sizes, G, "left").join(nodes, G, "left").join(emitted, G, "left")
-                   .select(G, "round", "new_pairs", "pairs",
-                           *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                             for c in ("sym_rows", "nodes", "emitted")],
-                           F.lit(map_end).alias("map_end"), F.lit(group_end).alias("group_end"),
-                           F.lit(reduce_end).alias("reduce_end"),
-                           F.lit(dmap_end).alias("dedup_map_end"),
-                           F.lit(dgroup_end).alias("dedup_group_end"),
-                           F.lit(ded_end).alias("dedup_reduce_end")))
-        traces.append(row)
-        if total == 0:
+        traces.append(row.join(sizes, G, "left") if profile else row)
+        if not metrics["n"]:
             break
         graphs = counters.where(F.col("new_pairs") > 0).select(G)
         current = weighted.join(graphs, G, "left_semi").select(G, "src", "dst")
@@ -283,24 +232,3 @@ def _ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAU
     for t in traces[1:]:
         out = out.unionByName(t)
     return out
-
-
-def connected_components(spark: SparkSession, edges: DataFrame, *, adaptive: bool = False,
-                         **options) -> DataFrame:
-    """Label nodes with the smallest id of their component (see :func:`_connected_components`).
-
-    The rounds run with adaptive execution set to ``adaptive`` (off by
-    default: the loop plans its own partitioning); the session setting is
-    restored afterwards.
-    """
-    with adaptive_execution(spark, adaptive) as shuffles:
-        return _connected_components(spark, edges, shuffles=shuffles, **options)
-
-
-def ccf_trace(spark: SparkSession, edges: DataFrame, *, adaptive: bool = False, **options) -> DataFrame:
-    """Per graph and round: counter and pair count (see :func:`_ccf_trace`).
-
-    Rounds run with adaptive execution set to ``adaptive``, restored afterwards.
-    """
-    with adaptive_execution(spark, adaptive) as shuffles:
-        return _ccf_trace(spark, edges, shuffles=shuffles, **options)

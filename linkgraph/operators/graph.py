@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.operators.skew import (DEFAULT_MAX_HOT, DEFAULT_MIN_HOT_ROWS,
-                                      attach_group_aggregates)
+from linkgraph.operators.skew import join_groups
 
 G = "graph_id"
 
@@ -75,9 +74,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
                           F.col("degree").cast("long").alias("degree"))
 
 
-def round_weights(edges: DataFrame, *, max_hot: int = DEFAULT_MAX_HOT,
-                  min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                  rows_bound: int | None = None) -> DataFrame:
+def round_weights(edges: DataFrame) -> DataFrame:
     """One round's emitted pairs, aggregated: ``graph_id, src, dst, copies, heads``.
 
     ``copies`` is the multiplicity of the pair in the emitted bag and
@@ -87,44 +84,32 @@ def round_weights(edges: DataFrame, *, max_hot: int = DEFAULT_MAX_HOT,
     distinct pairs: both come from this one table.
 
     The bag is never built.  Every symmetrised row of an active node emits
-    (v, m) with weight 1; once per active node, (k, m) is emitted with
-    weight 1 and head 1 and (m, m) with weight -1, removing one copy of m
-    from its neighbour bag.  One aggregate then yields exact multiplicities.
-    Per-node minimum and degree come from a window (hot nodes: a bounded
-    broadcast), so a round is two shuffles.  ``rows_bound`` bounds the rows
-    of any one node (twice the input rows will do); it lets small rounds skip
-    the hot-node search.
+    (v, m) with weight 1; each active node itself emits (k, m) with weight 1
+    and head 1, and (m, m) with weight -1, which removes one copy of m from
+    its neighbour bag.  One aggregate then yields exact multiplicities.
     """
     sym = symmetrize(edges)
-    att = attach_group_aggregates(sym, [G, "node"], "neighbor",
-                                  {"m": F.min("neighbor"), "degree": F.count(F.lit(1))},
-                                  rows_bound=rows_bound, max_hot=max_hot, min_hot_rows=min_hot_rows)
-
-    def pair(src, dst, w: int, h: int):
-        return F.struct(src.alias("src"), dst.alias("dst"), F.lit(w).alias("w"), F.lit(h).alias("h"))
-
-    edge = pair(F.col("neighbor"), F.col("m"), 1, 0)
-    head = pair(F.col("node"), F.col("m"), 1, 1)
-    removed = pair(F.col("m"), F.col("m"), -1, 0)
-    emitted = F.array_compact(F.array(F.when(F.col("_row"), edge),
-                                      F.when(F.col("_first"), head),
-                                      F.when(F.col("_first"), removed)))
-    return (att.where(F.col("m") < F.col("node")).select(G, F.inline(emitted))
-            .groupBy(G, "src", "dst")
+    active = node_stats(sym).where(F.col("m") < F.col("node")).select(G, "node", "m")
+
+    def pair(src: str, w: int, h: int):
+        return F.struct(F.col(src).alias("src"), F.col("m").alias("dst"), F.lit(w).alias("w"), F.lit(h).alias("h"))
+
+    from_edges = join_groups(sym, active, [G, "node"]).select(G, pair("neighbor", 1, 0).alias("p"))
+    from_nodes = active.select(G, F.explode(F.array(pair("node", 1, 1), pair("m", -1, 0))).alias("p"))
+    return (from_edges.unionByName(from_nodes).select(G, "p.*").groupBy(G, "src", "dst")
             .agg(F.sum("w").cast("long").alias("copies"), F.sum("h").cast("long").alias("heads"))
             .where(F.col("copies") > 0))
 
 
-def one_round_pairs(edges: DataFrame, **hot) -> DataFrame:
+def one_round_pairs(edges: DataFrame) -> DataFrame:
     """The emitted bag of one round, before deduplication."""
-    weighted = round_weights(edges, **hot)
-    return (weighted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return (round_weights(edges).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(G, "src", "dst"))
 
 
-def dedup_pairs(edges: DataFrame, **hot) -> DataFrame:
+def dedup_pairs(edges: DataFrame) -> DataFrame:
     """The distinct pairs after one round: the next round's edges."""
-    return round_weights(edges, **hot).select(G, "src", "dst")
+    return round_weights(edges).select(G, "src", "dst")
 
 
 def round_counters(weighted: DataFrame) -> DataFrame:
@@ -134,7 +119,7 @@ def round_counters(weighted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"))
 
 
-def new_pair_count(edges: DataFrame, **hot) -> DataFrame:
+def new_pair_count(edges: DataFrame) -> DataFrame:
     """The convergence counter of one round for every graph with an edge.
 
     Graphs without an active node get 0: the per-graph sums are joined to

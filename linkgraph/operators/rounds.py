@@ -3,8 +3,8 @@
 Each round of an iterative job is written as Parquet to its own folder under
 one state folder.  A round counts as finished only when the writer's commit
 marker (``_SUCCESS``) exists, so a job restarted with the same state folder
-picks up after the last finished round instead of starting over, and a
-half-written round is simply redone.
+picks up after the last finished round instead of starting over.  A
+half-written round is left as it is and written anew beside it.
 
 The state folder defaults to a fresh folder under the cluster's checkpoint
 directory (see :func:`linkgraph.session.scratch_dir`); pass a fixed folder to
@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from linkgraph.session import join_path, scratch_dir
+from linkgraph.session import find_paths, join_path, read_parquet_if_exists, scratch_dir
 
 
 class RoundStore:
@@ -38,16 +38,31 @@ class RoundStore:
         """The finished table ``key``, or None if it was never finished."""
         if not self.resumable:
             return None
-        try:
-            self.spark.read.text(join_path(self.path(key), "_SUCCESS"))
-        except AnalysisException:
-            return None
-        return self.spark.read.parquet(self.path(key))
+        done = find_paths(self.spark, join_path(self.path(key), "*", "_SUCCESS"))
+        return self.spark.read.parquet(done[0].rpartition("/")[0]) if done else None
+
+    def claim(self, rows: DataFrame) -> None:
+        """Tie a resumable folder to its input; refuse one that belongs to other rows.
+
+        The input is described by its row count and the sum and exclusive or
+        of its row hashes, so the order of rows doesn't matter.
+        """
+        if not self.resumable:
+            return
+        row = F.xxhash64(*rows.columns)
+        now = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).cast("string").alias("total"),
+                       F.bit_xor(row).alias("mixed"))
+        before = read_parquet_if_exists(self.spark, self.path("input"))
+        if before is None:
+            now.coalesce(1).write.parquet(self.path("input"))
+        elif before.first() != now.first():
+            raise ValueError(f"{self.dir} holds the state of a run over other data")
 
     def save(self, df: DataFrame, key: str) -> DataFrame:
         """Write ``df`` as table ``key``, mark it finished and read it back."""
-        df.write.mode("overwrite").parquet(self.path(key))
-        return self.spark.read.parquet(self.path(key))
+        attempt = join_path(self.path(key), uuid.uuid4().hex[:8])
+        df.write.parquet(attempt)
+        return self.spark.read.parquet(attempt)
 
     def save_observed(self, df: DataFrame, key: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
         """Write ``df`` like :meth:`save` and return aggregates observed while writing.

@@ -1,112 +1,21 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
-
-Graph rounds attach a per-node value (a minimum, a label) to every edge of
-that node.  In a power-law graph one hub can be an endpoint of a large share
-of all edges, so a plain shuffle join would send all of its rows to one task.
-
-``join_hot_split`` splits the keys in two:
-
-* the ``max_hot`` keys with the most rows (and at least ``min_hot_rows``) are
-  joined by broadcasting their per-key rows.  The broadcast side is a top-k,
-  so its size is bounded by ``max_hot`` rows whatever the data;
-* every other key is joined by an ordinary shuffle join.  Any such key has no
-  more rows than the smallest hot key, so no single task receives more than
-  ``total_rows / max_hot`` rows of one key.
-
-Adaptive execution's skew-join splitting still applies to the shuffle part.
+"""Joins of rows with a value of their group, for groups of any size.
+
+In a power-law graph one hub can be an endpoint of a large share of all
+edges, and one file or log can hold most lines.  Values of such groups are
+aggregated with a map-side combine and joined back.  The join also compares a
+hash of the keys: neither side is partitioned by that, so Spark shuffles both
+for the join, and adaptive execution can split a partition that one group
+fills.  The plan is the same for all sizes and any number of large groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most this many hot keys are broadcast (a top-k, so a fixed bound).
-DEFAULT_MAX_HOT = 10_000
-# A key with fewer rows than this is handled by one task (a window or a
-# shuffle-join partition sorts and spills that much comfortably); a key with
-# more is split out.
-DEFAULT_MIN_HOT_ROWS = 5_000_000
-
-
-def hot_keys(per_key: DataFrame, keys: list[str], weight: str,
-             max_hot: int = DEFAULT_MAX_HOT,
-             min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
-    """The heaviest keys of ``per_key``: at most ``max_hot`` rows."""
-    return (per_key.where(F.col(weight) >= F.lit(min_hot_rows))
-            .orderBy(F.col(weight).desc(), *[F.col(k) for k in keys])
-            .limit(max_hot))
-
-
-def join_hot_split(rows: DataFrame, per_key: DataFrame, keys: list[str],
-                   weight: str, *, max_hot: int = DEFAULT_MAX_HOT,
-                   min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                   rows_bound: int | None = None) -> DataFrame:
-    """Inner join of ``rows`` with ``per_key`` (one row per key) on ``keys``.
-
-    ``weight`` is a column of ``per_key`` holding the number of rows the key
-    has in ``rows`` (a degree, a count); it picks the hot keys.  The hot keys
-    are found first (a top-k job over ``per_key``, which callers usually have
-    persisted); when there are none the plan is a plain join.  When the
-    caller knows an upper bound ``rows_bound`` on the rows of any key and it
-    is below ``min_hot_rows``, no key can be hot and the search is skipped.
-    """
-    if rows_bound is not None and rows_bound < min_hot_rows:
-        return rows.join(per_key, keys, "inner")
-    hot_rows = hot_keys(per_key, keys, weight, max_hot, min_hot_rows).collect()
-    if not hot_rows:
-        return rows.join(per_key, keys, "inner")
-    spark = per_key.sparkSession
-    hot = F.broadcast(spark.createDataFrame(hot_rows, per_key.schema))
-    hot_part = rows.join(hot, keys, "inner")
-    cold_rows = rows.join(hot.select(*keys), keys, "left_anti")
-    cold_part = cold_rows.join(per_key, keys, "inner")
-    return hot_part.unionByName(cold_part)
-
-
-def attach_group_aggregates(rows: DataFrame, keys: list[str], order_col: str,
-                            aggs: dict[str, Column], *, rows_bound: int | None = None,
-                            max_hot: int = DEFAULT_MAX_HOT,
-                            min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
-    """Attach per-group aggregates to every row, plus one marker per group.
-
-    Adds the columns of ``aggs`` (aggregate expressions such as
-    ``F.min("neighbor")``) computed over each group of ``keys``, and two
-    flags: ``_row`` (a row of the input) and ``_first`` (exactly one row per
-    group is true).
-
-    Ordinary groups are aggregated with a window over ``keys`` ordered by
-    ``order_col``: one shuffle, no join.  A window holds a whole group in one
-    task, so groups that may be hot are found first (skipped when
-    ``rows_bound``, an upper bound on any group's size, is below
-    ``min_hot_rows``): the at most ``max_hot`` largest groups are aggregated
-    with a map-side combined ``groupBy`` and attached by a broadcast join.
-    Their marker is an extra row (``_row`` false, input columns null).
-    """
-    whole = (Window.partitionBy(*keys).orderBy(order_col)
-             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ordered = Window.partitionBy(*keys).orderBy(order_col)
-
-    def windowed(df: DataFrame) -> DataFrame:
-        out = df
-        for name, agg in aggs.items():
-            out = out.withColumn(name, agg.over(whole))
-        return (out.withColumn("_first", F.row_number().over(ordered) == 1)
-                .withColumn("_row", F.lit(True)))
 
-    if rows_bound is not None and rows_bound < min_hot_rows:
-        return windowed(rows)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot_list = hot_keys(sizes, keys, "_rows", max_hot, min_hot_rows).select(*keys).collect()
-    if not hot_list:
-        return windowed(rows)
-    spark = rows.sparkSession
-    hot = F.broadcast(spark.createDataFrame(hot_list, rows.select(*keys).schema))
-    cold_part = windowed(rows.join(hot, keys, "left_anti"))
-    hot_rows = rows.join(hot, keys, "left_semi")
-    # At most max_hot groups, so this aggregate is bounded and broadcast.
-    hot_stats = F.broadcast(hot_rows.groupBy(*keys).agg(*[a.alias(n) for n, a in aggs.items()]))
-    hot_part = (hot_rows.join(hot_stats, keys, "inner")
-                .withColumn("_first", F.lit(False)).withColumn("_row", F.lit(True)))
-    markers = hot_stats.withColumn("_first", F.lit(True)).withColumn("_row", F.lit(False))
-    return cold_part.unionByName(hot_part).unionByName(markers, allowMissingColumns=True)
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``per_group``, which has one row per group of ``keys``."""
+    spread = F.xxhash64(*keys)
+    return (rows.withColumn("_spread", spread)
+            .join(per_group.withColumn("_spread", spread), [*keys, "_spread"]).drop("_spread"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.intervals import interval_join
-from linkgraph.session import join_path
+from linkgraph.session import join_path, saved
 from linkgraph.sources import event_log as ev
 from linkgraph.sources.tables import read_table
 
@@ -25,8 +25,8 @@ STAGE_BUCKET = 1024
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
-    """Every event-log line with its parsed event."""
-    return ev.parse_events(read_table(spark, root, "listener_events"))
+    """Every event-log line with its parsed event, parsed once and written for all uses in a query."""
+    return saved(ev.parse_events(read_table(spark, root, "listener_events")), "events")
 
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -149,13 +149,10 @@ def write_event_database(spark: SparkSession, root: str, out_dir: str,
                          default: str = DEFAULT_FILENAME) -> dict[str, DataFrame]:
     """Write jobs, stages, tasks, RDDs, accumulables and the quarantine under ``out_dir``.
 
-    The lines are parsed once into a Parquet table, which every output reads.
     All five tables carry the input file name of their job and are
     partitioned by it, so one file's tables are read by partition pruning.
     """
-    parsed_path = join_path(out_dir, "_parsed")
-    events(spark, root).write.mode("overwrite").parquet(parsed_path)
-    evs = spark.read.parquet(parsed_path)
+    evs = events(spark, root)
     jobs = job_inputs_of(evs, default).select(*JOB_INPUT_COLUMNS, "app_id")
     stage_rows = stages_of(evs).join(jobs.select(LP, "job_id", "filename"), [LP, "job_id"], "inner")
     # A stage belongs to the input of the smallest job that planned it.
@@ -169,9 +166,15 @@ def write_event_database(spark: SparkSession, root: str, out_dir: str,
               "accumulables": acc_rows}
     for name, df in tables.items():
         (df.withColumn("filename", F.coalesce("filename", F.lit(default)))
-         .write.mode("overwrite").partitionBy("filename").parquet(join_path(out_dir, name)))
-    ev.quarantine(evs).write.mode("overwrite").parquet(join_path(out_dir, "quarantine"))
-    return {name: spark.read.parquet(join_path(out_dir, name)) for name in tables}
+         .write.partitionBy("filename").parquet(join_path(out_dir, name)))
+    ev.quarantine(evs).withColumn("value", ev.without_secrets(F.col("value"))).write.parquet(join_path(out_dir, "quarantine"))
+    return {name: read_event_table(spark, out_dir, name) for name in tables}
+
+
+def read_event_table(spark: SparkSession, out_dir: str, name: str, filename: str | None = None) -> DataFrame:
+    """Read one table of a written event database; with ``filename``, only that input file's partition."""
+    table = spark.read.parquet(join_path(out_dir, name))
+    return table if filename is None else table.where(F.col("filename") == filename)
 
 
 def busiest_input(job_inputs_df: DataFrame, default: str = DEFAULT_FILENAME) -> str | None:
@@ -214,7 +217,7 @@ def write_input_tables(spark: SparkSession, root: str, filename: str, out_dir: s
     acc = ev.accumulables(tasks)
     for name, df in {"jobs": jobs, "stages": stages, "tasks": tasks.select(*ev.TASK_COLUMNS),
                      "rdds": rdd, "accumulables": acc}.items():
-        df.write.mode("overwrite").parquet(join_path(out_dir, name))
+        df.write.parquet(join_path(out_dir, name))
 
 
 def app_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -110,7 +110,7 @@ def profile_log(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
 def step_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count after each named step of every round, as profiled runs log."""
-    return profile_log(spark, stored_edges(spark, root))
+    return profile_log(spark, stored_edges(spark, root)).where("command != 'start'")
 
 
 def component_sizes_of(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -254,8 +254,8 @@ def graph_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_run_log(log: DataFrame, out_dir: str, study: str = "graph_runs") -> None:
-    """Append a run log as CSV with a header, one folder per study."""
-    log.write.mode("append").option("header", True).csv(join_path(out_dir, study))
+    """Append a run log to the study's folder, as one CSV file with a header per call."""
+    log.coalesce(1).write.mode("append").option("header", True).csv(join_path(out_dir, study))
 
 
 def component_run_timing(spark: SparkSession, root: str) -> DataFrame:
@@ -284,7 +284,7 @@ def dedup_method_comparison(spark: SparkSession, root: str, repeats: int = 2) ->
     bag = spark.read.parquet(path)
     methods = {
         "distinct": lambda df: df.distinct(),
-        "group_by": lambda df: df.groupBy(G, "src", "dst").agg(F.count(F.lit(1)).alias("n")).select(G, "src", "dst"),
+        "group_by": lambda df: df.groupBy(G, "src", "dst").agg(F.count(F.lit(1)).alias("copies")),
     }
     rows = []
     input_pairs = bag.count()

@@ -2,7 +2,8 @@
 
 Each job reads the raw tables of a data folder, runs the matching query and
 writes its result (and any quarantine) under an output folder, partitioned
-the way later reads filter it.  They return small reports as DataFrames.
+the way later reads filter it.  They return small reports as DataFrames.  An
+output folder that exists already is an error; nothing is replaced.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.plans import event_logs, graphs, run_logs, text_graphs
-from linkgraph.session import join_path
+from linkgraph.session import join_path, saved
 
 
 def ingest_text_edges(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -20,14 +21,14 @@ def ingest_text_edges(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     Returns the quarantine count per reason.
     """
     edges, quarantine = text_graphs.parsed_text_edges(spark, root)
-    edges.write.mode("overwrite").partitionBy("graph_id").parquet(join_path(out_dir, "edges"))
-    quarantine.write.mode("overwrite").parquet(join_path(out_dir, "quarantine"))
+    edges.write.partitionBy("graph_id").parquet(join_path(out_dir, "edges"))
+    quarantine.write.parquet(join_path(out_dir, "quarantine"))
     return spark.read.parquet(join_path(out_dir, "quarantine")).groupBy("reason").count()
 
 
 def ingest_edge_pairs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the clean stored edges partitioned by graph; return dropped rows per graph."""
-    text_graphs.edge_pairs_ingest(spark, root).write.mode("overwrite").partitionBy("graph_id").parquet(
+    text_graphs.edge_pairs_ingest(spark, root).write.partitionBy("graph_id").parquet(
         join_path(out_dir, "edges"))
     return text_graphs.dropped_edge_rows(spark, root)
 
@@ -35,21 +36,21 @@ def ingest_edge_pairs(spark: SparkSession, root: str, out_dir: str) -> DataFrame
 def write_components(spark: SparkSession, root: str, out_dir: str, state_dir: str | None = None) -> DataFrame:
     """Write component labels partitioned by graph (resumable through ``state_dir``)."""
     labels = graphs.graph_components(spark, root, state_dir=state_dir)
-    labels.write.mode("overwrite").partitionBy("graph_id").parquet(join_path(out_dir, "labels"))
+    labels.write.partitionBy("graph_id").parquet(join_path(out_dir, "labels"))
     return spark.read.parquet(join_path(out_dir, "labels"))
 
 
 def write_canonical_edges(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the canonical undirected edge set partitioned by graph."""
-    graphs.canonical_edges(spark, root).write.mode("overwrite").partitionBy("graph_id").parquet(
+    graphs.canonical_edges(spark, root).write.partitionBy("graph_id").parquet(
         join_path(out_dir, "canonical_edges"))
     return spark.read.parquet(join_path(out_dir, "canonical_edges"))
 
 
 def ingest_run_logs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the typed run log and its quarantined lines; return the quarantine."""
-    run_logs.run_log_ingest(spark, root).write.mode("overwrite").parquet(join_path(out_dir, "run_log"))
-    run_logs.run_log_quarantine(spark, root).write.mode("overwrite").parquet(join_path(out_dir, "quarantine"))
+    run_logs.run_log_ingest(spark, root).write.parquet(join_path(out_dir, "run_log"))
+    run_logs.run_log_quarantine(spark, root).write.parquet(join_path(out_dir, "quarantine"))
     return spark.read.parquet(join_path(out_dir, "quarantine"))
 
 
@@ -60,6 +61,13 @@ def build_event_database(spark: SparkSession, root: str, out_dir: str) -> DataFr
 
 def append_graph_runs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Append the round traces of all catalog graphs to the run-log folder as CSV."""
-    runs = graphs.graph_runs(spark, root)
+    runs = saved(graphs.graph_runs(spark, root), "graph-runs")
     graphs.write_run_log(runs, out_dir, "graph_runs")
     return runs.groupBy("graph_id").agg(F.max("round").alias("rounds"))
+
+
+def append_step_profile(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Profile a component run over the stored graphs, append its log as CSV, and return it."""
+    log = saved(graphs.profile_log(spark, graphs.stored_edges(spark, root)), "step-profile")
+    graphs.write_run_log(log, out_dir, "step_profile")
+    return log

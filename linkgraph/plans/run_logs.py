@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.parsing import seconds_between
 from linkgraph.operators.intervals import interval_join
+from linkgraph.operators.skew import join_groups
 from linkgraph.plans.event_logs import event_jobs
-from linkgraph.operators.skew import join_hot_split
+from linkgraph.session import saved
 from linkgraph.sources import run_log as rl
 from linkgraph.sources.edge_text import file_graphs
 from linkgraph.sources.tables import read_table
@@ -42,7 +43,8 @@ GRAPH_PREFIX_PATTERN = r"^graph_([0-9]+)M"
 
 
 def run_log_of(spark: SparkSession, root: str) -> DataFrame:
-    return rl.parse_run_log(read_table(spark, root, "run_log_lines"))[0]
+    """The typed run log, parsed once and written, so that queries may read it several times."""
+    return saved(rl.parse_run_log(read_table(spark, root, "run_log_lines"))[0], "run-log")
 
 
 def run_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +359,7 @@ def slow_steps(spark: SparkSession, root: str, factor: float = 3.0) -> DataFrame
     group_key = F.to_json(F.struct(*[F.col(k) for k in keys])).alias("_k")
     d = durations_of(log).withColumn("_k", group_key)
     means = step_means_of(log).select(group_key, "mean_s", "steps")
-    joined = join_hot_split(d, means, ["_k"], "steps")
+    joined = join_groups(d, means, ["_k"])
     kind = (F.when(F.col("seconds") < 0, F.lit("negative"))
             .when(F.col("seconds") > F.lit(factor) * F.col("mean_s"), F.lit("slow")))
     return (joined.select("log_file", "run_no", "seq", "command", "seconds", "mean_s", kind.alias("kind"))

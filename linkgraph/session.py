@@ -11,11 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Settings that matter for every job in the library.  AQE re-plans joins and
-# coalesces small shuffle partitions at runtime; skew-join splitting is left on
-# as a second line of defence behind the explicit hot-key split.
+# Settings that matter for every job in the library.  Adaptive execution
+# coalesces small shuffle partitions and splits those that one key fills.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -88,59 +87,23 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-def read_parquet_if_exists(spark: SparkSession, path: str):
-    """The Parquet table at ``path``, or None when nothing was written there."""
-    from pyspark.errors import AnalysisException
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing files and folders that match a pattern, on the file system that it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return sorted(status.getPath().toString() for status in found or [])
 
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is no such path.
 
-# Rows per shuffle partition when an iterative job sizes its own shuffles.
-ROWS_PER_PARTITION = 2_000_000
-
-
-class adaptive_execution:
-    """Context manager that sets ``spark.sql.adaptive.enabled`` and restores it.
-
-    Iterative jobs plan their own partitioning (explicit hot-key split,
-    clustered dedup) and run many short rounds; adaptive re-planning after
-    every stage adds a fixed cost per round there while changing nothing.
+    A table that is there but cannot be read raises an error.
     """
+    return spark.read.parquet(path) if find_paths(spark, path) else None
+
 
-    def __init__(self, spark: SparkSession, enabled: bool):
-        self.spark = spark
-        self.enabled = enabled
-        self.previous = None
-        self.partitions = None
-
-    def __enter__(self):
-        self.previous = self.spark.conf.get("spark.sql.adaptive.enabled", None)
-        self.partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
-        self.spark.conf.set("spark.sql.adaptive.enabled", str(self.enabled).lower())
-        return self
-
-    def size_shuffles(self, rows: int | None, rows_per_partition: int = ROWS_PER_PARTITION) -> None:
-        """Size the next round's shuffles for about ``rows`` rows.
-
-        Never more partitions than configured, never fewer than the
-        cluster's default parallelism, so shrinking late rounds do not
-        launch thousands of near-empty tasks.
-        """
-        configured = int(self.partitions)
-        if rows is None:
-            wanted = configured
-        else:
-            floor = max(1, self.spark.sparkContext.defaultParallelism)
-            wanted = max(floor, min(configured, -(-int(rows) // rows_per_partition)))
-        self.spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-
-    def __exit__(self, *exc):
-        if self.previous is None:
-            self.spark.conf.unset("spark.sql.adaptive.enabled")
-        else:
-            self.spark.conf.set("spark.sql.adaptive.enabled", self.previous)
-        self.spark.conf.set("spark.sql.shuffle.partitions", self.partitions)
-        return False
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the scratch folder and read back, so that later uses don't compute it again."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

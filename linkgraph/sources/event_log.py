@@ -2,12 +2,13 @@
 
 Lines arrive as ``log_path, line_no, value``; one log path is one
 application run (application ids can repeat across paths, so every key
-includes ``log_path``).  Each line is parsed once against an explicit
+includes ``log_path``).  Each line is parsed against an explicit
 schema that covers the event types used here.  Field names contain spaces;
 job properties are a string map (keys contain dots); accumulable
 ``Update``/``Value`` are read as text whatever their JSON type (a string's
-text, a number's literal, a list or object as compact JSON).  A line that
-is not JSON gets a non-null ``_corrupt``.
+text, a number's literal, a list or object as compact JSON).  A field of an
+unexpected type is null and leaves the others as they are.  Whether a line is
+one JSON object, with nothing after it, is judged apart from those types.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
                                MapType, StringType, StructField, StructType)
 
 from linkgraph.functions.parsing import epoch_millis_to_timestamp, millis_diff_seconds
-from linkgraph.operators.skew import join_hot_split
+from linkgraph.operators.skew import join_groups
 
 # Listener event types the tables are built from, as written in the logs.
 KNOWN_EVENTS = [
@@ -91,50 +92,63 @@ LP = "log_path"
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """``log_path, line_no, value, e`` with ``e`` the parsed event struct."""
-    parsed = F.from_json("value", EVENT_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    return lines.select(LP, "line_no", "value", parsed.alias("e"))
+    """``log_path, line_no, value, is_object, event, e``.
+
+    ``is_object`` tells whether the line is one JSON object, ``event`` is its
+    type if that is a string, and ``e`` the parsed event struct without
+    properties that look like credentials.
+    """
+    # In brackets, anything after the object is an error or a second element.
+    whole = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<Event variant>>")
+    kind = F.get(F.col("whole"), F.lit(0))["Event"]
+    is_string = F.schema_of_variant(kind) == "STRING"
+    parsed = F.from_json("value", EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    public = F.map_filter(F.col("e")["Properties"], lambda key, _: ~key.rlike(SECRET_KEY_PATTERN))
+    return (lines.select(LP, "line_no", "value", whole.alias("whole"), parsed.alias("e"))
+            .withColumn("is_object", F.coalesce((F.size("whole") == 1) & F.get("whole", F.lit(0)).isNotNull(), F.lit(False)))
+            .select(LP, "line_no", "value", "is_object",
+                    F.when(F.col("is_object") & is_string, F.try_variant_get(kind, "$", "string")).alias("event"),
+                    F.col("e").withField("Properties", public).dropFields("_corrupt").alias("e")))
+
+
+def without_secrets(text: Column) -> Column:
+    """A raw line with the values of credential-like keys blanked, also where it is cut short."""
+    return F.regexp_replace(text, r'(?i)"[^"]*(?:token|secret|password)[^"]*(?:"\s*:\s*"?[^",}]*"?)?', '"removed"')
 
 
 def is_json() -> Column:
-    """True for lines that parsed as a JSON object."""
-    e = F.col("e")
-    return e.isNotNull() & e["_corrupt"].isNull()
+    """True for lines that are one JSON object."""
+    return F.col("is_object")
 
 
 def of_type(events: DataFrame, name: str) -> DataFrame:
     """Readable events of one type."""
-    return events.where(is_json() & (F.col("e")["Event"] == F.lit(name)))
+    return events.where(F.col("event") == F.lit(name))
 
 
 def quarantine(events: DataFrame) -> DataFrame:
     """Unusable lines: ``log_path, line_no, reason, value``."""
-    e = F.col("e")
     reason = (F.when(~is_json(), F.lit("not_json"))
-              .when(e["Event"].isNull(), F.lit("no_event"))
-              .when(~e["Event"].isin(*KNOWN_EVENTS), F.lit("unknown_type")))
+              .when(F.col("event").isNull(), F.lit("no_event"))
+              .when(~F.col("event").isin(*KNOWN_EVENTS), F.lit("unknown_type")))
     return (events.select(LP, "line_no", reason.alias("reason"), "value")
             .where(F.col("reason").isNotNull()))
 
 
 def type_counts(events: DataFrame) -> DataFrame:
     """Per log and event name (null when unreadable): number of lines."""
-    name = F.when(is_json(), F.col("e")["Event"])
-    return events.groupBy(LP, name.alias("event")).agg(F.count(F.lit(1)).alias("events"))
+    return events.groupBy(LP, "event").agg(F.count(F.lit(1)).alias("events"))
 
 
 def applications(events: DataFrame) -> DataFrame:
-    """Per log: app id, start and end time, and its number of lines."""
+    """Per log: app id, start and end time."""
     e = F.col("e")
-    start = F.col("e")["Event"] == "SparkListenerApplicationStart"
-    end = F.col("e")["Event"] == "SparkListenerApplicationEnd"
-    ok = is_json()
+    start = F.col("event") == "SparkListenerApplicationStart"
+    end = F.col("event") == "SparkListenerApplicationEnd"
     return events.groupBy(LP).agg(
-        F.min_by(F.when(ok & start, e["App ID"]), F.when(ok & start, F.col("line_no"))).alias("app_id"),
-        F.min_by(F.when(ok & start, e["Timestamp"]), F.when(ok & start, F.col("line_no"))).alias("start_ms"),
-        F.min_by(F.when(ok & end, e["Timestamp"]), F.when(ok & end, F.col("line_no"))).alias("end_ms"),
-        F.count(F.lit(1)).alias("lines"))
+        F.min_by(F.when(start, e["App ID"]), F.when(start, F.col("line_no"))).alias("app_id"),
+        F.min_by(F.when(start, e["Timestamp"]), F.when(start, F.col("line_no"))).alias("start_ms"),
+        F.min_by(F.when(end, e["Timestamp"]), F.when(end, F.col("line_no"))).alias("end_ms"))
 
 
 def job_starts(events: DataFrame) -> DataFrame:
@@ -163,10 +177,8 @@ def jobs(events: DataFrame, with_app_id: bool = True) -> DataFrame:
         "result", F.col("stage_ids"), "stage_infos", "properties")
     if not with_app_id:
         return out
-    # One row per log, weighted by its line count; a log holding a large
-    # share of all lines goes through the hot-key split instead of one task.
-    apps = applications(events).select(LP, "app_id", "lines")
-    with_app = join_hot_split(out, apps, [LP], "lines").drop("lines")
+    apps = applications(events).select(LP, "app_id")
+    with_app = join_groups(out, apps, [LP])
     missing = out.join(apps.select(LP), LP, "left_anti").withColumn("app_id", F.lit(None).cast("string"))
     return with_app.unionByName(missing)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.parsing import INTEGER_PATTERN
 from linkgraph.operators.indexing import line_block, position_in_group
-from linkgraph.operators.skew import join_hot_split
+from linkgraph.operators.skew import join_groups
 
 # The two timestamp layouts of end_of_command: local scripts and cluster runs.
 PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
@@ -55,23 +55,18 @@ def parse_run_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     line_no, value, reason`` (reason ``no_header``, ``field_count`` or
     ``bad_value``).
     """
+    lines = lines.withColumn("value", F.regexp_replace("value", r"\r+\z", ""))
     headers = (lines.where(F.col("line_no") == 1)
-               .select("log_file", F.transform(F.split(F.trim("value"), ","), lambda c: F.trim(c)).alias("names")))
-    per_file = lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"))
-    per_file = per_file.join(headers, "log_file", "left")
-    body = lines.where((F.col("line_no") > 1) & (F.trim(F.col("value")) != ""))
-    # The header lookup is by file; a file holding a large share of the
-    # lines goes through the hot-key split.
-    body = join_hot_split(body, per_file, ["log_file"], "lines")
-    fields = F.split(F.regexp_replace("value", r"\r$", ""), ",")
-    body = body.withColumn("fields", fields)
+               .select("log_file", F.transform(F.split("value", ","), lambda c: F.trim(c)).alias("names")))
+    per_file = lines.select("log_file").distinct().join(headers, "log_file", "left")
+    body = lines.where((F.col("line_no") > 1) & F.col("value").rlike(r"[^\s]"))
+    body = join_groups(body, per_file, ["log_file"]).withColumn("fields", F.split("value", ","))
     has_shape = F.col("names").isNotNull() & (F.size("fields") == F.size("names"))
-    # Both arrays cut to the shorter length, so the map never fails to build.
-    width = F.least(F.size("names"), F.size("fields"))
-    row = F.map_from_arrays(F.slice("names", 1, width), F.slice("fields", 1, width))
 
     def field(name: str):
-        return F.when(has_shape & F.array_contains("names", name), F.element_at(row, F.lit(name)))
+        # A name that the header repeats means its first column.
+        place = F.array_position("names", name).cast("int")
+        return F.when(has_shape & (place > 0), F.get("fields", place - 1))
 
     parsed = body.select(
         "log_file", "line_no", "value", has_shape.alias("has_shape"), "names",

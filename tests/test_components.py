@@ -22,7 +22,6 @@ CASES = {
 }
 LABELS = {1: {2: 1, 3: 1, 4: 1, 5: 1, 7: 6, 8: 6}, 2: {2: 1}, 3: {}, 4: {2: 1}, 5: {2: 1, 3: 1},
           6: {0: -3, 7: -3}, 7: {2: 1, 3: 1, 9: 1}}
-HOT = [{}, {"min_hot_rows": 2, "max_hot": 3}]
 
 
 def hand_edges(spark, extra=()):
@@ -30,18 +29,16 @@ def hand_edges(spark, extra=()):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("hot", HOT)
-def test_hand_traces(spark, hot):
-    got = ccf_trace(spark, hand_edges(spark), **hot).collect()
+def test_hand_traces(spark):
+    got = ccf_trace(spark, hand_edges(spark)).collect()
     by_graph = {}
     for r in sorted(got, key=lambda r: (r.graph_id, r["round"])):
         by_graph.setdefault(r.graph_id, []).append((r.new_pairs, r.pairs))
     assert by_graph == {g: trace for g, (_, trace) in CASES.items()}
 
 
-@pytest.mark.parametrize("hot", HOT)
-def test_hand_labels(spark, hot):
-    got = connected_components(spark, hand_edges(spark), **hot).collect()
+def test_hand_labels(spark):
+    got = connected_components(spark, hand_edges(spark)).collect()
     by_graph = {g: {} for g in CASES}
     for r in got:
         by_graph[r.graph_id][r.node] = r.component
@@ -117,3 +114,15 @@ def test_loops_restore_session_settings(spark):
     ccf_trace(spark, df).collect()
     after = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
     assert before == after
+
+
+def test_many_hubs_keep_their_labels(spark):
+    edges = [(1, hub * 1000, hub * 1000 + k) for hub in range(1, 60) for k in range(1, 40)]
+    got = connected_components(spark, spark.createDataFrame(edges, SCHEMA)).collect()
+    assert {(r.node, r.component) for r in got} == {(b, a) for _, a, b in edges}
+
+
+def test_state_folder_refuses_other_edges(spark, tmp_dir):
+    connected_components(spark, spark.createDataFrame([(1, 1, 2)], SCHEMA), state_dir=tmp_dir)
+    with pytest.raises(ValueError, match="other data"):
+        connected_components(spark, spark.createDataFrame([(1, 3, 2)], SCHEMA), state_dir=tmp_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.indexing import position_in_group
 from linkgraph.operators.intervals import interval_join
-from linkgraph.operators.skew import attach_group_aggregates, join_hot_split
+from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
 
 
@@ -18,29 +18,19 @@ def skewed_rows(spark):
     return spark.createDataFrame(rows, "k long, v long")
 
 
-def test_group_aggregates_hot_and_cold_agree(spark):
-    df = skewed_rows(spark)
-    aggs = {"lo": F.min("v"), "n": F.count(F.lit(1))}
-    cold = attach_group_aggregates(df, ["k"], "v", aggs, rows_bound=0)
-    hot = attach_group_aggregates(df, ["k"], "v", aggs, min_hot_rows=10, max_hot=2)
-    for out in (cold, hot):
-        rows = out.where("_row").groupBy("k").agg(F.min("lo"), F.max("lo"), F.min("n"), F.count("*")).collect()
-        assert all(r[1] == r[2] and r[3] == r[4] for r in rows)
-        assert out.where("_first").groupBy("k").count().where("count <> 1").count() == 0
-
-    def rows_of(out):
-        return sorted((r.k, r.v, r.lo, r.n) for r in out.where("_row").collect())
-
-    assert rows_of(cold) == rows_of(hot)
-
-
-def test_join_hot_split_equals_join(spark):
+def test_join_groups_equals_join(spark):
     df = skewed_rows(spark)
     per_key = df.groupBy("k").agg(F.count("*").alias("n"), F.max("v").alias("top"))
     plain = sorted(map(tuple, df.join(per_key, "k").collect()))
-    split = sorted(map(tuple, join_hot_split(df, per_key, ["k"], "n", min_hot_rows=10, max_hot=2)
-                       .select("k", "v", "n", "top").collect()))
-    assert plain == split
+    assert plain == sorted(map(tuple, join_groups(df, per_key, ["k"]).select("k", "v", "n", "top").collect()))
+
+
+def test_join_groups_shuffles_both_sides(spark):
+    """Only then can adaptive execution split the partition of a large group."""
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), "id")
+    plan = join_groups(df, df.groupBy("k").agg(F.min("id").alias("low")).hint("merge"), ["k"])
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning(k") == 3 and text.count("_spread") > 0
 
 
 def test_top_k_equals_window(spark):
