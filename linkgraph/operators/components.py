@@ -186,7 +186,7 @@ def _profile_round(store: RoundStore, key: str, current: DataFrame) -> tuple[Dat
 
 
 def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAULT_MAX_ROUNDS,
-              state_dir: str | None = None, profile: bool = False) -> DataFrame:
+              state_dir: str | None = None, profile: bool = False, rounds: list | None = None) -> DataFrame:
     """Per graph and round: ``graph_id, round, new_pairs, pairs``.
 
     Round 1 works on the input bag as given (repeats are not removed); each
@@ -200,7 +200,8 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
     ``nodes`` (nodes with a neighbour), ``emitted`` (pairs before dedup) and
     the driver clock after each step (``map_end``, ``group_end``,
     ``reduce_end``, ``dedup_map_end``, ``dedup_group_end``,
-    ``dedup_reduce_end``).
+    ``dedup_reduce_end``).  When ``rounds`` is a list, one ``(round, graphs,
+    pairs)`` tuple of that round's graphs and written pairs is appended per round.
     """
     store = RoundStore(spark, state_dir, "trace")
     store.claim(edges.select(G, "src", "dst"))
@@ -216,6 +217,8 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
             done = store.load_observed(key, _round_metrics())
             weighted, metrics = done if done is not None else store.save_observed(
                 round_weights(current), key, _round_metrics())
+        if rounds is not None:
+            rounds.append((rnd, graphs, weighted))
         counters = round_counters(weighted)
         row = (graphs.join(counters, G, "left")
                .select(G, F.lit(rnd).cast("int").alias("round"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from linkgraph.operators import graph as g
 from linkgraph.operators.components import ccf_trace, connected_components
 from linkgraph.operators.topk import top_k_per_group
 from linkgraph.plans.text_graphs import edge_text_ingest
-from linkgraph.session import join_path, scratch_dir
+from linkgraph.session import join_path, saved, scratch_dir
 from linkgraph.sources.tables import read_table
 
 G = g.G
@@ -73,6 +74,27 @@ def convergence_trace(spark: SparkSession, root: str) -> DataFrame:
     return ccf_trace(spark, stored_edges(spark, root)).select(G, "round", "new_pairs", "pairs")
 
 
+def component_label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per graph and round, how many nodes got another label: where the tail of a run goes.
+
+    A node's label is the smallest one that the round's pairs give it, or its own id.
+    """
+    edges = stored_edges(spark, root)
+    rounds: list = []
+    ccf_trace(spark, edges, rounds=rounds)
+    nodes = saved(g.symmetrize(edges).select(G, "node").distinct(), "nodes")
+    before = nodes.withColumn("old", F.col("node"))
+    changes = []
+    for number, graphs, pairs in rounds:
+        low = pairs.groupBy(G, F.col("src").alias("node")).agg(F.min("dst").alias("low"))
+        labels = (nodes.join(graphs, G, "left_semi").join(low, [G, "node"], "left")
+                  .select(G, "node", F.coalesce("low", "node").alias("new")))
+        changes.append(labels.join(before, [G, "node"]).groupBy(G).agg(
+            F.lit(number).alias("round"), F.count(F.when(F.col("new") != F.col("old"), 1)).alias("changed")))
+        before = labels.withColumnRenamed("new", "old")
+    return reduce(DataFrame.unionByName, changes)
+
+
 STEP_NAMES = ["it_map", "it_groupby", "it_reduce", "ded_map", "ded_groupby", "ded_reduce"]
 
 

@@ -90,3 +90,10 @@ def test_feed_daily_growth(spark, small):
         labels = union_find_labels([(0, int(s), int(t)) for s, t in zip(part["src"], part["dst"])])
         sizes = Counter(labels.values())
         assert got[d] == (len(labels), len(sizes), max(sizes.values()) if sizes else 0)
+
+
+def test_label_changes_per_round(spark, tmp_dir):
+    rows = [(1, a, b) for a, b in [(1, 2), (2, 3), (2, 4), (4, 5), (6, 7), (7, 8)]] + [(2, 5, 5), (3, None, 1)]
+    spark.createDataFrame(rows, "graph_id long, src long, dst long").write.parquet(os.path.join(tmp_dir, "edge_pairs.parquet"))
+    got = sorted(map(tuple, graphs.component_label_changes(spark, tmp_dir).collect()))
+    assert got == [(1, 1, 6), (1, 2, 1), (1, 3, 0), (1, 4, 0), (2, 1, 0)]
