@@ -8,12 +8,13 @@ unless a folder is given, which makes a stopped run resumable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkgraph.operators.components import connected_components
+from linkgraph.operators.growth import component_growth, merging_edges
+from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
-from linkgraph.session import scratch_dir
+from linkgraph.session import saved, scratch_dir
 from linkgraph.sources.tables import read_table, table_path
 from linkgraph.streaming import feed
 
@@ -78,31 +79,52 @@ def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
         F.max("lag").alias("max_lag_s"), F.count(F.when(F.col("copies") > 1, 1)).alias("redelivered")))
 
 
+def feed_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The edges of the feed graph: each feed id that has a destination, once."""
+    return distinct_deliveries(spark, root).where(F.col("dst").isNotNull()).drop("copies")
+
+
+def feed_merge_events(spark: SparkSession, root: str) -> DataFrame:
+    """Feed events that tied together nodes not connected before, in order of event time and feed id.
+
+    ``both_known`` is true where each end was named by an earlier edge, so that
+    the event joined two groups that were there already.
+    """
+    position = F.struct("event_time", "feed_id").alias("position")
+    edges = saved(feed_edges(spark, root).select("src", "dst", position), "feed-edges")
+    events = merging_edges(spark, edges).join(edges, "position")
+    seen = edges.select("position", F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(
+        F.min("position").alias("first"))
+    for end in ("src", "dst"):
+        events = join_groups(events, seen.select(F.col("node").alias(end), F.col("first").alias(f"{end}_first")), [end])
+    return events.select("position.feed_id", "src", "dst", "position.event_time",
+                         (F.greatest("src_first", "dst_first") < F.col("position")).alias("both_known"))
+
+
 def feed_daily_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per event day: cumulative nodes, components and largest component of the feed graph.
 
-    Each day's cumulative graph is one graph of a single multi-graph
-    component run (an edge of day e belongs to the graphs of days e..last),
-    so all days converge together instead of one run per day.
+    A day adds the nodes first named on it, and every merge of n components
+    takes n - 1 away.  Components never shrink, so the largest one is the
+    largest formed so far.
     """
-    edges = (distinct_deliveries(spark, root).where(F.col("dst").isNotNull())
-             .select("src", "dst", F.to_date("event_time").alias("day")))
-    span = edges.agg(F.min(F.unix_date("day")).alias("first"), F.max(F.unix_date("day")).alias("last")).first()
+    edges = saved(feed_edges(spark, root).select("src", "dst", F.unix_date(F.to_date("event_time")).alias("date")),
+                  "feed-edges")
+    span = edges.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
     if span["first"] is None:
         return spark.createDataFrame([], "day date, nodes long, components long, largest long")
-    first, last = int(span["first"]), int(span["last"])
-    days = spark.range(first, last + 1).select(F.col("id").cast("long").alias("graph_id"),
-                                               F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
-    # Each distinct edge is copied into the graphs of its own day through the last day.
-    cumulative = (edges.select(F.unix_date("day").cast("long").alias("e"), "src", "dst").distinct()
-                  .select(F.explode(F.sequence(F.col("e"), F.lit(last).cast("long"))).alias("graph_id"),
-                          "src", "dst"))
-    labels = connected_components(spark, cumulative, include_roots=True)
-    sizes = labels.groupBy("graph_id", "component").agg(F.count(F.lit(1)).alias("size"))
-    stats = sizes.groupBy("graph_id").agg(
-        F.sum("size").cast("long").alias("nodes"), F.count(F.lit(1)).alias("components"),
-        F.max("size").cast("long").alias("largest"))
-    return (days.join(stats, "graph_id", "left")
-            .select("day", F.coalesce("nodes", F.lit(0)).cast("long").alias("nodes"),
-                    F.coalesce("components", F.lit(0)).cast("long").alias("components"),
-                    F.coalesce("largest", F.lit(0)).cast("long").alias("largest")))
+    days = span["last"] - span["first"] + 1
+    dated = edges.select("src", "dst", (F.col("date") - span["first"]).alias("step"))
+    new = (dated.select("step", F.explode(F.array("src", "dst")).alias("node")).groupBy("node")
+           .agg(F.min("step").alias("step")).groupBy("step").agg(F.count(F.lit(1)).alias("new")))
+    merges = component_growth(spark, dated, days).groupBy("step").agg(
+        F.sum(F.col("parts") - 1).alias("merged"), F.max("size").alias("formed"))
+    daily = (spark.range(days).withColumnRenamed("id", "step").join(new, "step", "left").join(merges, "step", "left")
+             .fillna(0))
+    # One row per day, so that one task can hold them all.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("step")
+    nodes = F.sum("new").over(so_far)
+    return daily.select(
+        F.date_from_unix_date((F.col("step") + span["first"]).cast("int")).alias("day"), nodes.alias("nodes"),
+        (nodes - F.sum("merged").over(so_far)).alias("components"),
+        F.greatest(F.max("formed").over(so_far), F.least(nodes, F.lit(1))).cast("long").alias("largest"))

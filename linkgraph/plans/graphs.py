@@ -135,18 +135,20 @@ def step_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_log(spark, stored_edges(spark, root)).where("command != 'start'")
 
 
+def edges_per_component(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Stored edge rows (repeats counted) of each component of ``labels``."""
+    # Edge rows are first counted per source node (map-side combined), so the
+    # join to labels is one row per node on both sides.
+    per_src = edges.groupBy(G, F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("rows"))
+    return per_src.join(labels, [G, "node"]).groupBy(G, "component").agg(F.sum("rows").alias("edges"))
+
+
 def component_sizes_of(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Per component: node count and stored edge rows (repeats counted)."""
     labels = connected_components(spark, edges, include_roots=True)
     nodes = labels.groupBy(G, "component").agg(F.count(F.lit(1)).alias("nodes"))
-    # Edge rows are first counted per source node (map-side combined), so the
-    # join to labels is one row per node on both sides.
-    per_src = edges.groupBy(G, F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("rows"))
-    edge_counts = (per_src.join(labels, [G, "node"], "inner")
-                   .groupBy(G, "component").agg(F.sum("rows").cast("long").alias("edges")))
-    return (nodes.join(edge_counts, [G, "component"], "left")
-            .select(G, "component", F.col("nodes").cast("long"),
-                    F.coalesce("edges", F.lit(0)).cast("long").alias("edges")))
+    # Every component has at least one edge, a self-loop if nothing else.
+    return nodes.join(edges_per_component(edges, labels), [G, "component"]).select(G, "component", "nodes", "edges")
 
 
 def component_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -214,10 +216,8 @@ def bipartite_component_sides(spark: SparkSession, root: str) -> DataFrame:
     sides = labels.groupBy(G, "component").agg(
         F.count(F.when(F.pmod("node", F.lit(2)) == 0, 1)).alias("even_nodes"),
         F.count(F.when(F.pmod("node", F.lit(2)) == 1, 1)).alias("odd_nodes"))
-    sizes = component_sizes_of(spark, edges).select(G, "component", "edges")
-    return (sides.join(sizes, [G, "component"], "left")
-            .select(G, "component", F.col("even_nodes").cast("long"), F.col("odd_nodes").cast("long"),
-                    F.coalesce("edges", F.lit(0)).cast("long").alias("edges")))
+    return sides.join(edges_per_component(edges, labels), [G, "component"]).select(
+        G, "component", "even_nodes", "odd_nodes", "edges")
 
 
 def canonical_edges(spark: SparkSession, root: str) -> DataFrame:

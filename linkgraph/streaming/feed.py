@@ -14,12 +14,12 @@ a restarted query neither loses nor double counts a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from linkgraph.operators.components import connected_components
-from linkgraph.session import join_path, pin_utc, read_parquet_if_exists, scratch_dir
+from linkgraph.session import find_paths, join_path, pin_utc, saved, scratch_dir
 
 FEED_SCHEMA = StructType([
     StructField("feed_id", LongType(), True), StructField("graph_id", LongType(), True),
@@ -30,11 +30,16 @@ FEED_COLUMNS = ["feed_id", "src", "dst", "event_time", "ingest_time"]
 HUB = 2
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed folder (or glob) as a stream, in arrival (file) order."""
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed folder (or glob) as a stream, in arrival (file) order.
+
+    A batch takes all files that have arrived unless ``files_per_batch`` is given.
+    """
     pin_utc(spark)
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
@@ -51,37 +56,39 @@ def _run(query_builder, checkpoint: str):
         raise q.exception()
 
 
-def run_dedup(spark: SparkSession, source: str, out_dir: str) -> None:
+def run_dedup(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> None:
     """Deduplicate the feed by ``feed_id`` into ``edges`` and ``quarantine`` (null dst)."""
-    deduped = feed_stream(spark, source).dropDuplicates(["feed_id"])
+    deduped = feed_stream(spark, source, files_per_batch).dropDuplicates(["feed_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         _write_batch(batch.where(F.col("dst").isNotNull()).select(*FEED_COLUMNS),
                      join_path(out_dir, "edges"), batch_id)
         _write_batch(batch.where(F.col("dst").isNull()).select(*FEED_COLUMNS),
                      join_path(out_dir, "quarantine"), batch_id)
+        batch.unpersist()
 
     _run(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
-def _read_table(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    table = read_parquet_if_exists(spark, path)
-    if table is None:
-        return spark.createDataFrame([], schema)
-    return table.select(*columns)
+def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The sink table at ``path`` with its ``batch`` column; empty before its first row is written."""
+    schema += ", batch long"
+    return spark.read.schema(schema).parquet(path) if find_paths(spark, path) else spark.createDataFrame([], schema)
 
 
-def dedup_edges(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def dedup_edges(spark: SparkSession, source: str, out_dir: str | None = None,
+                files_per_batch: int | None = None) -> DataFrame:
     """One row per distinct feed id with a destination, after the whole feed has streamed."""
     out_dir = out_dir or scratch_dir(spark, "feed-dedup")
-    run_dedup(spark, source, out_dir)
-    return _read_table(spark, join_path(out_dir, "edges"), FEED_COLUMNS,
-                       "feed_id long, src long, dst long, event_time timestamp, ingest_time timestamp")
+    run_dedup(spark, source, out_dir, files_per_batch)
+    schema = "feed_id long, src long, dst long, event_time timestamp, ingest_time timestamp"
+    return _read_table(spark, join_path(out_dir, "edges"), schema).drop("batch")
 
 
-def run_degrees(spark: SparkSession, source: str, out_dir: str) -> None:
+def run_degrees(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> None:
     """Running degree of every node, kept as streaming aggregation state."""
-    deduped = feed_stream(spark, source).dropDuplicates(["feed_id"]).where(F.col("dst").isNotNull())
+    deduped = feed_stream(spark, source, files_per_batch).dropDuplicates(["feed_id"]).where(F.col("dst").isNotNull())
     degrees = (deduped.select(F.explode(F.array("src", "dst")).alias("node"))
                .groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
 
@@ -93,116 +100,109 @@ def run_degrees(spark: SparkSession, source: str, out_dir: str) -> None:
 
 def current_degrees(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest degree of every node: degrees only grow, so the largest reported one."""
-    updates = _read_table(spark, join_path(out_dir, "degrees"), ["node", "degree"], "node long, degree long")
+    updates = _read_table(spark, join_path(out_dir, "degrees"), "node long, degree long")
     return updates.groupBy("node").agg(F.max("degree").alias("degree"))
 
 
-def run_hourly(spark: SparkSession, source: str, out_dir: str) -> None:
+def run_hourly(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> None:
     """Per event-time hour: distinct deliveries, bad ones, hub edges and distinct nodes.
 
-    Each batch appends its new deliveries (partitioned by event day) and
-    then recomputes only the hours it touched, from all deliveries so far,
-    as that batch's updated windows.
+    Every event becomes one row for the delivery itself and one for each node
+    it names.  Each is kept the first time it comes in its hour, so the counts
+    follow from new rows alone and each batch writes the hours it changed.
     """
-    deliveries = join_path(out_dir, "deliveries")
-    deduped = (feed_stream(spark, source).dropDuplicates(["feed_id"])
-               .withColumn("window_start", F.date_trunc("hour", "event_time"))
-               .withColumn("day", F.to_date("event_time")))
+    hour = F.date_trunc("hour", "event_time").alias("window_start")
+    delivery = F.struct("feed_id", F.lit(None).cast("long").alias("node"), F.col("dst").isNull().alias("bad"),
+                        F.coalesce(F.col("src") == HUB, F.lit(False)).alias("hub"))
+
+    def named(end: str) -> Column:
+        return F.struct(F.lit(None).cast("long").alias("feed_id"), F.col(end).alias("node"),
+                        F.lit(False).alias("bad"), F.lit(False).alias("hub"))
+
+    rows = (feed_stream(spark, source, files_per_batch)
+            .select(hour, F.inline(F.array(delivery, named("src"), named("dst"))))
+            .where("feed_id is not null or node is not null")
+            .dropDuplicates(["window_start", "feed_id", "node"]))
+    hours = rows.groupBy("window_start").agg(
+        F.count("feed_id").alias("edges"), F.count(F.when(F.col("bad"), 1)).alias("bad"),
+        F.count(F.when(F.col("hub"), 1)).alias("hub_edges"), F.count("node").alias("nodes"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, deliveries, batch_id, ("day",))
-        touched = batch.select("day", "window_start").distinct()
-        so_far = spark.read.parquet(deliveries).where(F.col("batch") <= batch_id)
-        rows = so_far.join(touched, ["day", "window_start"], "left_semi")
-        ids = rows.select("window_start", F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull())
-        nodes = ids.groupBy("window_start", "id").agg(F.count(F.lit(1)).alias("_n")).groupBy(
-            "window_start").agg(F.count(F.lit(1)).alias("nodes"))
-        counts = rows.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("edges"), F.count(F.when(F.col("dst").isNull(), 1)).alias("bad"),
-            F.count(F.when(F.col("src") == HUB, 1)).alias("hub_edges"))
-        updated = counts.join(nodes, "window_start", "left").select(
-            "window_start", "edges", "bad", "hub_edges", F.coalesce("nodes", F.lit(0)).alias("nodes"))
-        _write_batch(updated, join_path(out_dir, "hourly"), batch_id)
+        _write_batch(batch, join_path(out_dir, "hourly"), batch_id)
 
-    _run(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
+    _run(hours.writeStream.outputMode("update").foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
 def current_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each hour window as last updated."""
     updates = _read_table(spark, join_path(out_dir, "hourly"),
-                          ["window_start", "edges", "bad", "hub_edges", "nodes", "batch"],
-                          "window_start timestamp, edges long, bad long, hub_edges long, nodes long, batch long")
+                          "window_start timestamp, edges long, bad long, hub_edges long, nodes long")
     latest = updates.groupBy("window_start").agg(F.max_by(F.struct("edges", "bad", "hub_edges", "nodes"),
                                                           "batch").alias("w"))
     return latest.select("window_start", "w.edges", "w.bad", "w.hub_edges", "w.nodes")
 
 
 SNAPSHOT_EVERY = 16
+_LABELS = "node long, component long"
 
 
-def _labels_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    """Labels as of the end of batch ``batch_id - 1``.
+def _state_after(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The label state at the end of a batch: ``(nodes, moved)``, both ``node, component``.
 
-    The latest snapshot written before ``batch_id`` plus the changes of the
-    batches after it, so the work per batch does not grow with the number of
-    batches.  Labels only decrease, so the smallest one seen is current.
+    ``nodes`` gives each node the component it had when it was last written;
+    ``moved`` gives components that have merged since then their present one.
     """
-    snaps = read_parquet_if_exists(spark, join_path(out_dir, "snapshots"))
-    base_batch = -1
-    parts = []
-    if snaps is not None:
-        done = [r["batch"] for r in snaps.select("batch").distinct().where(F.col("batch") < batch_id).collect()]
-        if done:
-            base_batch = max(done)
-            parts.append(snaps.where(F.col("batch") == base_batch).select("node", "component"))
-    changes = read_parquet_if_exists(spark, join_path(out_dir, "changes"))
-    if changes is not None:
-        parts.append(changes.where((F.col("batch") > base_batch) & (F.col("batch") < batch_id))
-                     .select("node", "component"))
-    if not parts:
-        return spark.createDataFrame([], "node long, component long")
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return merged.groupBy("node").agg(F.min("component").alias("component"))
-
-
-def run_components(spark: SparkSession, source: str, out_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    snapshots = _read_table(spark, join_path(out_dir, "snapshots"), _LABELS)
+    base = snapshots.where(F.col("batch") <= batch_id).agg(F.max("batch")).first()[0]
+    base = -1 if base is None else base
+    since = (F.col("batch") > base) & (F.col("batch") <= batch_id)
+    first_labels = _read_table(spark, join_path(out_dir, "nodes"), _LABELS).where(since)
+    moved = _read_table(spark, join_path(out_dir, "moved"), _LABELS).where(since & (F.col("batch") == batch_id))
+    nodes = snapshots.where(F.col("batch") == base).unionByName(first_labels)
+    return nodes.drop("batch"), moved.drop("batch")
+
+
+def _present(nodes: DataFrame, moved: DataFrame) -> DataFrame:
+    """Rows of ``nodes`` with their present component."""
+    now = moved.select(F.col("node").alias("component"), F.col("component").alias("_now"))
+    return nodes.join(now, "component", "left").select("node", F.coalesce("_now", "component").alias("component"))
+
+
+def run_components(spark: SparkSession, source: str, out_dir: str, snapshot_every: int = SNAPSHOT_EVERY,
+                   files_per_batch: int | None = None) -> None:
     """Keep component labels of the feed graph current, batch by batch.
 
-    A batch's new edges only change the components they touch: those
-    components' label rows (as star edges) and the new edges are relabelled
-    together, and the changed labels are written as the batch's changes.
-    Labels only ever decrease (merging takes the smaller id), so a node's
-    current label is the smallest it was ever given.  Every
-    ``snapshot_every`` batches the current labels are also written as a
-    snapshot, which later batches start from.
+    A batch labels a small graph: its new edges, with each node they name tied
+    to that node's present component.  It writes the labels of nodes never seen
+    before and, for components that merged, the one they now belong to; the
+    members of those components are not touched, however many they are.  Every
+    ``snapshot_every`` batches all present labels are written, and the list of
+    merged components starts anew.
     """
-    changes = join_path(out_dir, "changes")
-    deduped = feed_stream(spark, source).dropDuplicates(["feed_id"]).where(F.col("dst").isNotNull())
+    deduped = feed_stream(spark, source, files_per_batch).dropDuplicates(["feed_id"]).where(F.col("dst").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(F.lit(0).cast("long").alias("graph_id"), "src", "dst")
-        prev = _labels_before(spark, out_dir, batch_id)
-        touched = new.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        comps = prev.join(touched, "node", "inner").select("component").distinct()
-        members = prev.join(comps, "component", "left_semi")
-        stars = members.select(F.lit(0).cast("long").alias("graph_id"), F.col("node").alias("src"),
-                               F.col("component").alias("dst"))
-        labels = connected_components(spark, new.unionByName(stars), include_roots=True)
-        changed = (labels.select("node", F.col("component").alias("new"))
-                   .join(prev, "node", "left")
-                   .where(F.col("component").isNull() | (F.col("new") < F.col("component")))
-                   .select("node", F.col("new").alias("component")))
-        _write_batch(changed, changes, batch_id)
+        new = saved(batch.select("src", "dst"), "feed-edges")
+        nodes, moved = _state_after(spark, out_dir, batch_id - 1)
+        named = new.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        known = saved(_present(nodes.join(named, "node", "left_semi"), moved), "feed-known")
+        ties = known.unionByName(moved)
+        graph = new.unionByName(ties.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+        labels = connected_components(spark, graph.select(F.lit(0).cast("long").alias("graph_id"), "src", "dst"),
+                                      include_roots=True).select("node", "component")
+        fresh = named.join(known, "node", "left_anti")
+        _write_batch(labels.join(fresh, "node", "left_semi"), join_path(out_dir, "nodes"), batch_id)
+        merged = moved.select("node").unionByName(known.select(F.col("component").alias("node")))
+        _write_batch(labels.where(F.col("node") != F.col("component")).join(merged, "node", "left_semi"),
+                     join_path(out_dir, "moved"), batch_id)
         if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
-            _write_batch(_labels_before(spark, out_dir, batch_id + 1), join_path(out_dir, "snapshots"), batch_id)
+            _write_batch(_present(*_state_after(spark, out_dir, batch_id)), join_path(out_dir, "snapshots"), batch_id)
 
     _run(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
 def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current label of every node, roots included."""
-    changes = read_parquet_if_exists(spark, join_path(out_dir, "changes"))
-    last = 0 if changes is None else (changes.agg(F.max("batch")).first()[0] or 0)
-    return _labels_before(spark, out_dir, last + 1)
+    done = find_paths(spark, join_path(out_dir, "_checkpoint", "commits", "[0-9]*"))
+    last = max((int(path.rpartition("/")[2]) for path in done), default=-1)
+    return _present(*_state_after(spark, out_dir, last))
