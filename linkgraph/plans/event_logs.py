@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph.operators.indexing import line_block, position_in_group
 from linkgraph.operators.intervals import interval_join
-from linkgraph.session import join_path, saved
+from linkgraph.session import join_path, pin_utc, saved, scratch_dir
 from linkgraph.sources import event_log as ev
-from linkgraph.sources.tables import read_table
+from linkgraph.sources.tables import read_table, stream_path
+from linkgraph.streaming import job_monitor
 
 LP = ev.LP
 DEFAULT_INPUT_MARKER = "dbfs"
@@ -155,13 +157,12 @@ def write_event_database(spark: SparkSession, root: str, out_dir: str,
     evs = events(spark, root)
     jobs = job_inputs_of(evs, default).select(*JOB_INPUT_COLUMNS, "app_id")
     stage_rows = stages_of(evs).join(jobs.select(LP, "job_id", "filename"), [LP, "job_id"], "inner")
-    # A stage belongs to the input of the smallest job that planned it.
-    stage_file = stage_rows.groupBy(LP, "stage_id").agg(
-        F.min(F.struct("job_id", "filename"))["filename"].alias("filename"))
-    tasks = ev.task_ends(evs)
-    task_rows = tasks.select(*ev.TASK_COLUMNS).join(stage_file, [LP, "stage_id"], "left")
-    rdd_rows = ev.rdds(ev.completed_stages(evs)).join(stage_file, [LP, "stage_id"], "left")
-    acc_rows = ev.accumulables(tasks).join(task_rows.select(LP, "task_id", "filename"), [LP, "task_id"], "left")
+    # A stage planned by jobs of several inputs is part of each input's tables.
+    stage_files = stage_rows.select(LP, "stage_id", "filename").distinct()
+    tasks = ev.task_ends(evs).join(stage_files, [LP, "stage_id"], "left")
+    task_rows = tasks.select(*ev.TASK_COLUMNS, "filename")
+    rdd_rows = ev.rdds(ev.completed_stages(evs)).join(stage_files, [LP, "stage_id"], "left")
+    acc_rows = ev.accumulables(tasks, "filename")
     tables = {"jobs": jobs, "stages": stage_rows, "tasks": task_rows, "rdds": rdd_rows,
               "accumulables": acc_rows}
     for name, df in tables.items():
@@ -197,12 +198,10 @@ def input_tables(spark: SparkSession, root: str, filename: str | None = None) ->
     stages = stages_of(evs).join(jobs, [LP, "job_id"], "left_semi")
     stage_job = stages.groupBy(LP, "stage_id").agg(F.min("job_id").alias("job_id"))
     tasks = ev.task_ends(evs)
-    acc_counts = ev.accumulables(tasks).groupBy(LP, "task_id").agg(F.count(F.lit(1)).alias("accumulables"))
-    return (tasks.select(LP, "task_id", "stage_id", "duration_s")
-            .join(stage_job, [LP, "stage_id"], "inner")
-            .join(acc_counts, [LP, "task_id"], "left")
-            .select(LP, "task_id", "job_id", "stage_id", "duration_s",
-                    F.coalesce("accumulables", F.lit(0)).cast("long").alias("accumulables")))
+    reported = F.when(F.col("accumulables").isNull(), 0).otherwise(F.size("accumulables"))
+    return (tasks.select(LP, "task_id", "stage_id", "duration_s", reported.cast("long").alias("accumulables"))
+            .join(stage_job, [LP, "stage_id"])
+            .select(LP, "task_id", "job_id", "stage_id", "duration_s", "accumulables"))
 
 
 def write_input_tables(spark: SparkSession, root: str, filename: str, out_dir: str) -> None:
@@ -267,6 +266,41 @@ def host_busy_time(spark: SparkSession, root: str) -> DataFrame:
     return per_host.withColumn("share", F.when(total != 0, F.col("task_s") / total))
 
 
+def peak_overlap(spans: DataFrame, group: str, block_ms: int = 1 << 16) -> DataFrame:
+    """``group, peak``: the most ``[start_ms, end_ms)`` spans of a group that hold at one instant.
+
+    The changes are summed per instant and then followed block by block, so
+    no task holds more than the instants of one block of time.
+    """
+    changes = (spans.where("end_ms > start_ms")
+               .select(group, F.inline(F.array(F.struct(F.col("start_ms").alias("at"), F.lit(1).alias("change")),
+                                               F.struct(F.col("end_ms").alias("at"), F.lit(-1).alias("change")))))
+               .groupBy(group, "at").agg(F.sum("change").alias("change"))
+               .withColumn("block", F.floor(F.col("at") / block_ms)))
+    inside = Window.partitionBy(group, "block").orderBy("at")
+    blocks = changes.withColumn("running", F.sum("change").over(inside)).groupBy(group, "block").agg(
+        F.sum("change").alias("change"), F.max("running").alias("top"))
+    so_far = F.sum("change").over(Window.partitionBy(group).orderBy("block"))
+    return blocks.select(group, (so_far - F.col("change") + F.col("top")).alias("peak")).groupBy(group).agg(
+        F.max("peak").alias("peak"))
+
+
+def core_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per application: the cores it was given and how many of them its tasks ever kept busy."""
+    evs = events(spark, root)
+    given = ev.of_type(evs, "SparkListenerExecutorAdded").groupBy(LP).agg(
+        F.sum(F.col("e")["Executor Info"]["Total Cores"]).alias("cores"))
+    tasks = ev.task_ends(evs).where("launch_time is not null and finish_time is not null").select(
+        LP, "duration_s", F.unix_millis("launch_time").alias("start_ms"), F.unix_millis("finish_time").alias("end_ms"))
+    totals = tasks.groupBy(LP).agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("duration_s").alias("task_s"),
+        ((F.max("end_ms") - F.min("start_ms")) / 1000).alias("span_s"))
+    room = F.col("cores") * F.col("span_s")
+    return (totals.join(given, LP, "left").join(peak_overlap(tasks, LP), LP, "left")
+            .select(LP, "cores", "tasks", "task_s", "span_s", F.coalesce("peak", F.lit(0)).alias("peak_tasks"),
+                    F.when(room != 0, F.col("task_s") / room).alias("busy_share")))
+
+
 def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Every failed or killed task with its end reason."""
     tasks = ev.task_ends(events(spark, root))
@@ -290,10 +324,9 @@ def stage_retries(spark: SparkSession, root: str) -> DataFrame:
 def stage_metric_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per stage attempt and metric name: summed integer accumulable updates."""
     tasks = ev.task_ends(events(spark, root))
-    acc = (ev.accumulables(tasks).where(F.col("update").rlike(r"^-?[0-9]+$"))
+    acc = (ev.accumulables(tasks, "stage_id", "stage_attempt").where(F.col("update").rlike(r"^-?[0-9]+$"))
            .withColumn("n", F.col("update").try_cast("long")).where(F.col("n").isNotNull()))
-    return (acc.join(tasks.select(LP, "task_id", "stage_id", "stage_attempt"), [LP, "task_id"], "inner")
-            .groupBy(LP, "stage_id", "stage_attempt", "name")
+    return (acc.groupBy(LP, "stage_id", "stage_attempt", "name")
             .agg(F.sum("n").cast("long").alias("total"), F.count_distinct("task_id").alias("tasks")))
 
 
@@ -319,6 +352,14 @@ def unfinished_jobs(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("completed_stages", F.lit(0)).cast("long").alias("completed_stages")))
 
 
+def live_job_monitor(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """State and progress of every job, kept up to date as event-log lines stream in."""
+    pin_utc(spark)
+    out_dir = out_dir or scratch_dir(spark, "job-monitor")
+    job_monitor.run_monitor(spark, stream_path(root, "listener_events"), out_dir)
+    return job_monitor.current_jobs(spark, out_dir)
+
+
 DEFAULT_VARIANTS = ("sorted", "min", "zip")
 
 
@@ -336,6 +377,45 @@ def variant_labels(spark: SparkSession, root: str, offset: int = 0, block: int =
     return variant_labels_of(ev.jobs(events(spark, root), with_app_id=False), offset, block, variants)
 
 
+def relative_times_of(spark: SparkSession, database: str, filename: str | None = None,
+                      baseline: str = DEFAULT_VARIANTS[0]) -> DataFrame:
+    """Jobs, stages and tasks of each variant beside the baseline's at the same position.
+
+    ``database`` is a folder written by :func:`write_event_database`; with
+    ``filename`` only that input's partitions are read.
+    """
+    group = [LP, "filename", "variant"]
+    jobs = read_event_table(spark, database, "jobs", filename)
+    labelled = variant_labels_of(jobs).join(jobs.select(LP, "job_id", "filename"), [LP, "job_id"])
+    stages = read_event_table(spark, database, "stages", filename).join(
+        labelled.select(*group, "job_id"), [LP, "filename", "job_id"])
+    tasks = read_event_table(spark, database, "tasks", filename).join(
+        stages.select(*group, "stage_id").distinct(), [LP, "filename", "stage_id"])
+
+    def members(rows: DataFrame, level: str, *order: str) -> DataFrame:
+        keys = [F.col(c).cast("long") for c in order] + [F.lit(0).cast("long")] * (3 - len(order))
+        return rows.select(*group, F.lit(level).alias("level"), "duration_s",
+                           *(key.alias(f"key{n}") for n, key in enumerate(keys)))
+
+    everything = (members(labelled, "job", "job_id")
+                  .unionByName(members(stages, "stage", "stage_id", "stage_attempt", "job_id"))
+                  .unionByName(members(tasks, "task", "task_id")))
+    placed = saved(position_in_group(everything, [*group, "level"], ["key0", "key1", "key2"],
+                                     line_block(F.col("key0")), "position"), "variant-times")
+    place = [LP, "filename", "level", "position"]
+    base = placed.where(F.col("variant") == baseline).select(*place, F.col("duration_s").alias("base_s"))
+    return placed.join(base, place, "left").select(
+        *group, "level", "position", "duration_s",
+        F.when(F.col("base_s") != 0, F.col("duration_s") / F.col("base_s")).alias("ratio"))
+
+
+def variant_relative_times(spark: SparkSession, root: str, filename: str | None = None) -> DataFrame:
+    """Write the event database and compare each reducer variant with the baseline from it."""
+    database = scratch_dir(spark, "event-database")
+    write_event_database(spark, root, database)
+    return relative_times_of(spark, database, filename)
+
+
 def variant_tasks(spark: SparkSession, root: str, offset: int = 0, block: int = 6,
                   variants: tuple[str, ...] = DEFAULT_VARIANTS) -> DataFrame:
     """Per log and variant: stages, tasks and task seconds, found through the jobs' stages."""

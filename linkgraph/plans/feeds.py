@@ -15,29 +15,19 @@ from linkgraph.operators.growth import component_growth, merging_edges
 from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
 from linkgraph.session import saved, scratch_dir
-from linkgraph.sources.tables import read_table, table_path
+from linkgraph.sources.tables import read_table, stream_path
 from linkgraph.streaming import feed
 
 
-def feed_source(root: str) -> str:
-    """The feed table as a file-stream path.
-
-    A file stream reads a folder or a glob; a one-character glob class also
-    matches the table when it is stored as a single file.
-    """
-    path = table_path(root, "edge_feed")
-    return path[:-1] + "[" + path[-1] + "]"
-
-
 def feed_dedup_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The feed deduplicated by feed id into an edge table; events without dst quarantined."""
-    return feed.dedup_edges(spark, feed_source(root), out_dir)
+    return feed.dedup_edges(spark, stream_path(root, "edge_feed"), out_dir)
 
 
 def feed_components_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Component labels of the feed graph, kept current batch by batch (roots omitted)."""
     out_dir = out_dir or scratch_dir(spark, "feed-components")
-    feed.run_components(spark, feed_source(root), out_dir)
+    feed.run_components(spark, stream_path(root, "edge_feed"), out_dir)
     labels = feed.current_labels(spark, out_dir)
     return labels.where(F.col("node") != F.col("component")).select("node", "component")
 
@@ -45,14 +35,14 @@ def feed_components_stream(spark: SparkSession, root: str, out_dir: str | None =
 def feed_hourly_edges(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per event-time hour: distinct deliveries, bad ones, hub edges and distinct nodes."""
     out_dir = out_dir or scratch_dir(spark, "feed-hourly")
-    feed.run_hourly(spark, feed_source(root), out_dir)
+    feed.run_hourly(spark, stream_path(root, "edge_feed"), out_dir)
     return feed.current_hourly(spark, out_dir)
 
 
 def feed_hub_degrees(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 20) -> DataFrame:
     """Running degree of every feed node, as streaming state; the current top k."""
     out_dir = out_dir or scratch_dir(spark, "feed-degrees")
-    feed.run_degrees(spark, feed_source(root), out_dir)
+    feed.run_degrees(spark, stream_path(root, "edge_feed"), out_dir)
     degrees = feed.current_degrees(spark, out_dir).withColumn("_all", F.lit(0))
     top = top_k_per_group(degrees, ["_all"], [F.col("degree").desc(), F.col("node")], k)
     return top.select("rank", "node", "degree")

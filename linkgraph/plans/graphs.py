@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import graph as g
 from linkgraph.operators.components import ccf_trace, connected_components
+from linkgraph.operators.generate import requested_graphs
 from linkgraph.operators.topk import top_k_per_group
+from linkgraph.plans.run_logs import logged_counters
 from linkgraph.plans.text_graphs import edge_text_ingest
 from linkgraph.session import join_path, saved, scratch_dir
 from linkgraph.sources.tables import read_table
@@ -275,6 +277,41 @@ def graph_runs(spark: SparkSession, root: str) -> DataFrame:
     return trace.join(catalog, G, "inner").select(G, "name", "round", "new_pairs", "pairs")
 
 
+def graph_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requested random graphs with the ``reason`` for rejecting them, null where they can be made."""
+    nodes, density = F.col("nodes").cast("long"), F.col("edges_per_node").cast("int")
+    reason = (F.when(nodes.isNull() | density.isNull(), "missing_size").when(nodes < 2, "too_few_nodes")
+              .when(density < 1, "no_edges"))
+    return read_table(spark, root, "graph_requests").select(
+        F.col("request_id").cast("long"), nodes.alias("nodes"), density.alias("edges_per_node"), reason.alias("reason"))
+
+
+def random_graph_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The round trace of a generated uniform graph for every request that can be made."""
+    requests = graph_requests(spark, root).where(F.col("reason").isNull()).drop("reason")
+    trace = ccf_trace(spark, saved(requested_graphs(requests), "requested-graphs"))
+    return trace.withColumnRenamed(G, "request_id").join(requests, "request_id").select(
+        "request_id", "nodes", "edges_per_node", (F.col("nodes") * F.col("edges_per_node")).alias("edges"),
+        "round", "new_pairs", "pairs")
+
+
+def trace_check_of(measured: DataFrame, logged: DataFrame) -> DataFrame:
+    """Measured rounds (``name, round, new_pairs, pairs``) beside all logged runs of the same graph and round."""
+    runs = logged.select("filename", "loop_counter", F.col("new_pairs").alias("logged_new"),
+                         F.col("pairs").alias("logged_pairs"), F.lit(True).alias("logged"))
+    now = measured.select(F.col("name").alias("filename"), F.col("round").alias("loop_counter"), "new_pairs", "pairs")
+    return now.join(runs, ["filename", "loop_counter"], "full_outer").groupBy("filename", "loop_counter").agg(
+        F.max("new_pairs").alias("new_pairs"), F.max("pairs").alias("pairs"), F.count("logged").alias("logged_runs"),
+        F.count_if(F.col("new_pairs") == F.col("logged_new")).alias("same_new_pairs"),
+        F.count_if(F.col("pairs") == F.col("logged_pairs")).alias("same_pairs"),
+        F.count_distinct("logged_new").alias("distinct_new_pairs"))
+
+
+def logged_trace_check(spark: SparkSession, root: str) -> DataFrame:
+    """Run every stored graph again and check that its logged runs counted the same pairs in each round."""
+    return trace_check_of(graph_runs(spark, root), logged_counters(spark, root))
+
+
 def write_run_log(log: DataFrame, out_dir: str, study: str = "graph_runs") -> None:
     """Append a run log to the study's folder, as one CSV file with a header per call."""
     log.coalesce(1).write.mode("append").option("header", True).csv(join_path(out_dir, study))

@@ -71,3 +71,17 @@ def append_step_profile(spark: SparkSession, root: str, out_dir: str) -> DataFra
     log = saved(graphs.profile_log(spark, graphs.stored_edges(spark, root)), "step-profile")
     graphs.write_run_log(log, out_dir, "step_profile")
     return log
+
+
+def append_random_graph_runs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Append the traces of the requested random graphs as CSV; return the rejected requests with their reason."""
+    graphs.write_run_log(graphs.random_graph_runs(spark, root), out_dir, "random_graph_runs")
+    return graphs.graph_requests(spark, root).where(F.col("reason").isNotNull())
+
+
+def rerun_logged_graphs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Run the stored graphs again, append their traces and step profiles, and check them against the logged runs."""
+    runs = saved(graphs.graph_runs(spark, root), "graph-runs")
+    graphs.write_run_log(runs, out_dir, "graph_runs")
+    append_step_profile(spark, root, out_dir)
+    return graphs.trace_check_of(runs, run_logs.logged_counters(spark, root))

@@ -80,6 +80,7 @@ EVENT_SCHEMA = StructType([
     _f("Stage IDs", ArrayType(LongType())), _f("Stage Infos", ArrayType(STAGE_INFO)),
     _f("Properties", MapType(StringType(), StringType())),
     _f("Job Result", StructType([_f("Result", StringType())])),
+    _f("Executor Info", StructType([_f("Total Cores", LongType())])),
     _f("Stage ID", LongType()), _f("Stage Attempt ID", LongType()), _f("Task Type", StringType()),
     _f("Task End Reason", StructType([_f("Reason", StringType()), _f("Class Name", StringType()),
                                       _f("Description", StringType()), _f("Kill Reason", StringType())])),
@@ -246,10 +247,10 @@ TASK_COLUMNS = [LP, "task_id", "stage_id", "stage_attempt", "index", "attempt",
                 "duration_s", "end_reason"]
 
 
-def accumulables(tasks: DataFrame) -> DataFrame:
-    """One row per task and accumulable update."""
-    return tasks.select(LP, "task_id", F.explode("accumulables").alias("a")).select(
-        LP, "task_id", F.col("a")["ID"].alias("acc_id"), F.col("a")["Name"].alias("name"),
+def accumulables(tasks: DataFrame, *keep: str) -> DataFrame:
+    """One row per task and accumulable update, with the task columns named in ``keep``."""
+    return tasks.select(LP, "task_id", *keep, F.explode("accumulables").alias("a")).select(
+        LP, "task_id", *keep, F.col("a")["ID"].alias("acc_id"), F.col("a")["Name"].alias("name"),
         F.col("a")["Update"].alias("update"), F.col("a")["Value"].alias("value"),
         F.col("a")["Internal"].alias("internal"))
 

@@ -19,3 +19,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     pin_utc(spark)
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_path(root: str, name: str) -> str:
+    """Table ``name`` as a file-stream path.
+
+    A file stream reads a folder or a glob; a one-character glob class also
+    matches the table when it is stored as a single file.
+    """
+    path = table_path(root, name)
+    return path[:-1] + "[" + path[-1] + "]"

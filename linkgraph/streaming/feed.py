@@ -42,13 +42,13 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     (df.withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch", *partition_cols).parquet(path))
 
 
-def _run(query_builder, checkpoint: str):
+def run_stream(query_builder, checkpoint: str):
     """Start a query with ``availableNow`` and wait until the input is drained."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -62,16 +62,16 @@ def run_dedup(spark: SparkSession, source: str, out_dir: str, files_per_batch: i
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_batch(batch.where(F.col("dst").isNotNull()).select(*FEED_COLUMNS),
+        write_batch(batch.where(F.col("dst").isNotNull()).select(*FEED_COLUMNS),
                      join_path(out_dir, "edges"), batch_id)
-        _write_batch(batch.where(F.col("dst").isNull()).select(*FEED_COLUMNS),
+        write_batch(batch.where(F.col("dst").isNull()).select(*FEED_COLUMNS),
                      join_path(out_dir, "quarantine"), batch_id)
         batch.unpersist()
 
-    _run(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
+    run_stream(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
-def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The sink table at ``path`` with its ``batch`` column; empty before its first row is written."""
     schema += ", batch long"
     return spark.read.schema(schema).parquet(path) if find_paths(spark, path) else spark.createDataFrame([], schema)
@@ -83,7 +83,7 @@ def dedup_edges(spark: SparkSession, source: str, out_dir: str | None = None,
     out_dir = out_dir or scratch_dir(spark, "feed-dedup")
     run_dedup(spark, source, out_dir, files_per_batch)
     schema = "feed_id long, src long, dst long, event_time timestamp, ingest_time timestamp"
-    return _read_table(spark, join_path(out_dir, "edges"), schema).drop("batch")
+    return read_batches(spark, join_path(out_dir, "edges"), schema).drop("batch")
 
 
 def run_degrees(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> None:
@@ -93,14 +93,14 @@ def run_degrees(spark: SparkSession, source: str, out_dir: str, files_per_batch:
                .groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, join_path(out_dir, "degrees"), batch_id)
+        write_batch(batch, join_path(out_dir, "degrees"), batch_id)
 
-    _run(degrees.writeStream.outputMode("update").foreachBatch(sink), join_path(out_dir, "_checkpoint"))
+    run_stream(degrees.writeStream.outputMode("update").foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
 def current_degrees(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest degree of every node: degrees only grow, so the largest reported one."""
-    updates = _read_table(spark, join_path(out_dir, "degrees"), "node long, degree long")
+    updates = read_batches(spark, join_path(out_dir, "degrees"), "node long, degree long")
     return updates.groupBy("node").agg(F.max("degree").alias("degree"))
 
 
@@ -128,14 +128,14 @@ def run_hourly(spark: SparkSession, source: str, out_dir: str, files_per_batch:
         F.count(F.when(F.col("hub"), 1)).alias("hub_edges"), F.count("node").alias("nodes"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, join_path(out_dir, "hourly"), batch_id)
+        write_batch(batch, join_path(out_dir, "hourly"), batch_id)
 
-    _run(hours.writeStream.outputMode("update").foreachBatch(sink), join_path(out_dir, "_checkpoint"))
+    run_stream(hours.writeStream.outputMode("update").foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
 def current_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each hour window as last updated."""
-    updates = _read_table(spark, join_path(out_dir, "hourly"),
+    updates = read_batches(spark, join_path(out_dir, "hourly"),
                           "window_start timestamp, edges long, bad long, hub_edges long, nodes long")
     latest = updates.groupBy("window_start").agg(F.max_by(F.struct("edges", "bad", "hub_edges", "nodes"),
                                                           "batch").alias("w"))
@@ -152,12 +152,12 @@ def _state_after(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[Data
     ``nodes`` gives each node the component it had when it was last written;
     ``moved`` gives components that have merged since then their present one.
     """
-    snapshots = _read_table(spark, join_path(out_dir, "snapshots"), _LABELS)
+    snapshots = read_batches(spark, join_path(out_dir, "snapshots"), _LABELS)
     base = snapshots.where(F.col("batch") <= batch_id).agg(F.max("batch")).first()[0]
     base = -1 if base is None else base
     since = (F.col("batch") > base) & (F.col("batch") <= batch_id)
-    first_labels = _read_table(spark, join_path(out_dir, "nodes"), _LABELS).where(since)
-    moved = _read_table(spark, join_path(out_dir, "moved"), _LABELS).where(since & (F.col("batch") == batch_id))
+    first_labels = read_batches(spark, join_path(out_dir, "nodes"), _LABELS).where(since)
+    moved = read_batches(spark, join_path(out_dir, "moved"), _LABELS).where(since & (F.col("batch") == batch_id))
     nodes = snapshots.where(F.col("batch") == base).unionByName(first_labels)
     return nodes.drop("batch"), moved.drop("batch")
 
@@ -191,14 +191,14 @@ def run_components(spark: SparkSession, source: str, out_dir: str, snapshot_ever
         labels = connected_components(spark, graph.select(F.lit(0).cast("long").alias("graph_id"), "src", "dst"),
                                       include_roots=True).select("node", "component")
         fresh = named.join(known, "node", "left_anti")
-        _write_batch(labels.join(fresh, "node", "left_semi"), join_path(out_dir, "nodes"), batch_id)
+        write_batch(labels.join(fresh, "node", "left_semi"), join_path(out_dir, "nodes"), batch_id)
         merged = moved.select("node").unionByName(known.select(F.col("component").alias("node")))
-        _write_batch(labels.where(F.col("node") != F.col("component")).join(merged, "node", "left_semi"),
+        write_batch(labels.where(F.col("node") != F.col("component")).join(merged, "node", "left_semi"),
                      join_path(out_dir, "moved"), batch_id)
         if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
-            _write_batch(_present(*_state_after(spark, out_dir, batch_id)), join_path(out_dir, "snapshots"), batch_id)
+            write_batch(_present(*_state_after(spark, out_dir, batch_id)), join_path(out_dir, "snapshots"), batch_id)
 
-    _run(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
+    run_stream(deduped.writeStream.foreachBatch(sink), join_path(out_dir, "_checkpoint"))
 
 
 def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
