@@ -4,8 +4,12 @@ A text is a set of five-word shingles, each weighted by how often it occurs
 and how rare its words are.  Improved consistent weighted sampling draws
 samples from that set such that two texts share a sample with a probability
 equal to their weighted Jaccard similarity.  Bands of samples put similar texts
-into common buckets.  Each text is compared with the first one of its buckets
-only, and connected components join what the comparisons have linked.
+into common buckets.  Each text is compared with the first one of its buckets.
+
+Where that fails, the bucket may hold other pairs, lost in a crowd that shares
+a passage.  Its texts meet again by their rarest shingles: two similar texts
+always have one in common among those, and a passage of many texts is not.
+Connected components join what the comparisons have linked.
 """
 
 from __future__ import annotations
@@ -29,9 +33,12 @@ BANDS, ROWS = 9, 3
 WORD_BUCKETS = 1 << 18
 # Texts that share a bucket meet again in finer ones, by size in steps of this ratio.
 SIZE_STEP = 1.1
+# Texts that share a rare shingle are all compared if at most so many can be the smaller of a pair.
+SMALL_GROUP = 50
 
 _HASH_BITS = np.uint64(44)
 _LEVELS = 1 << 16
+_ROUNDING = 1e-5  # room for rounding errors in sums of weights
 
 
 def _gamma_quantiles() -> np.ndarray:
@@ -181,14 +188,99 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def rare_shingles(texts: DataFrame, rare: np.ndarray, similarity: float) -> DataFrame:
+    """``id, shingle, size, rest, smaller``: the shingles by which similar texts ``id, said`` surely meet.
+
+    With a text's shingles in order from rare to common, ``rest`` is their
+    weight from this one on.  Similar texts share at least ``similarity`` of
+    the larger one's weight, so their first common shingle comes before the
+    rest is less than that.  In the smaller text it comes sooner still;
+    ``smaller`` marks the shingles that are early enough for it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(WORD_BUCKETS, np.int64)
+        for batch in batches:
+            for keys, _, _ in weighted_shingles(batch.column(0), shared.value[0]):
+                totals += np.bincount((keys % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS)
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], names=["bucket", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare, common = shared_counts.value
+        for batch in batches:
+            done = 0
+            for keys, weights, bounds in weighted_shingles(batch.column(1), rare):
+                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                order = np.lexsort((keys, common[(keys % np.uint64(WORD_BUCKETS)).astype(np.int64)], owner))
+                total = np.concatenate([[0], np.cumsum(weights[order], dtype=np.float64)])
+                size = (total[bounds[1:]] - total[bounds[:-1]])[owner]
+                before = total[:-1] - total[bounds[:-1]][owner]
+                keep = before <= (1 - similarity + _ROUNDING) * size
+                smaller = before <= ((1 - similarity) / (1 + similarity) + _ROUNDING) * size
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner[keep] + done)), pa.array(keys[order][keep].view(np.int64)),
+                     pa.array(size[keep]), pa.array((size - before)[keep]), pa.array(smaller[keep])],
+                    names=["id", "shingle", "size", "rest", "smaller"])
+                done += len(bounds) - 1
+
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((rare,))
+    common = np.zeros(WORD_BUCKETS, np.int64)
+    counted = texts.select("said").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    for bucket, n in counted.collect():
+        common[bucket] = n
+    shared_counts = context.broadcast((rare, common))
+    return texts.select("id", "said").mapInArrow(choose, "id long, shingle long, size double, rest double, smaller boolean")
+
+
+def _alike(pairs: DataFrame, said: DataFrame, rare: np.ndarray, similarity: float) -> DataFrame:
+    """Those of the pairs ``a, b`` whose texts, by ``id, said``, are similar enough."""
+    both = (pairs.select("a", "b").join(said, F.col("a") == F.col("id")).select("a", "b", F.col("said").alias("left_text"))
+            .join(said, F.col("b") == F.col("id")).select("a", "b", "left_text", F.col("said").alias("right_text")))
+    return weighted_similarity(both, rare).where(F.col("similarity") >= similarity).select("a", "b")
+
+
+def _crowd_links(said: DataFrame, rare: np.ndarray, similarity: float, folder: str) -> DataFrame:
+    """Links ``a, b`` between similar texts ``id, said`` that may share long passages with many others.
+
+    All that share a rare shingle are compared if few of them can be the
+    smaller text of a pair.  Otherwise they are compared with the smallest,
+    which is the likest to each if a passage is all they share.  Texts that
+    are still without a link are then compared with all others there.
+    """
+    marks = _saved(rare_shingles(said, rare, similarity), join_path(folder, "shingles"))
+    groups = _saved(marks.where("smaller").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("size", "id")).alias("first")),
+                    join_path(folder, "shingle-groups"))
+    small, large = groups.where(F.col("n") <= SMALL_GROUP), groups.where(F.col("n") > SMALL_GROUP)
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs of a smaller text from the left and a larger one whose first common shingle can be this one."""
+        left = left.where("smaller").select("shingle", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("rest").alias("a_rest"))
+        overlap = (F.col("size") + F.col("a_size")) * (similarity / (1 + similarity) - _ROUNDING)
+        return (left.join(right, "shingle").where(F.struct("a_size", "a") < F.struct("size", "id"))
+                .where((F.least("rest", "a_rest") >= overlap) & (F.col("a_size") >= F.col("size") * (similarity - _ROUNDING)))
+                .select("a", F.col("id").alias("b")))
+
+    crowded = marks.join(large, "shingle")
+    firsts = crowded.where("id != first.id").select(F.col("first.id").alias("a"), F.col("id").alias("b"))
+    pairs = _saved(meet(marks.join(small, "shingle", "left_semi"), marks).unionByName(firsts).distinct(), join_path(folder, "crowd-pairs"))
+    alike = _saved(_alike(pairs, said, rare, similarity), join_path(folder, "crowd-alike"))
+    linked = alike.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    crowded = crowded.select(*marks.columns)
+    alone = _saved(crowded.join(linked, "id", "left_anti"), join_path(folder, "alone"))
+    rest = _saved(meet(alone, crowded).unionByName(meet(crowded, alone)).distinct().join(pairs, ["a", "b"], "left_anti"),
+                  join_path(folder, "pairs-alone"))
+    return alike.unionByName(_saved(_alike(rest, said, rare, similarity), join_path(folder, "alike-alone")))
+
+
 def _first_of_group(rows: DataFrame, group: str, path: str) -> DataFrame:
-    """Pairs ``a, b`` of each row's id and the smallest id of its group, unless they are the same.
+    """``group, n, a, b``: each row's id ``b`` beside the smallest id ``a`` of its group of ``n``, unless they are the same.
 
     The smallest ids are summed up per task first and written, so that the
     join back is between two shuffled sides and a large group can be split.
     """
-    first = _saved(rows.groupBy(group).agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), path)
-    return rows.join(first, group).where("id > a").select("a", F.col("id").alias("b"))
+    first = _saved(rows.groupBy(group).agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1"), path)
+    return rows.join(first, group).where("id > a").select(F.col(group).alias("group"), "n", "a", F.col("id").alias("b"))
 
 
 def duplicate_links(spark: SparkSession, documents: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -198,19 +290,23 @@ def duplicate_links(spark: SparkSession, documents: DataFrame, *, key: str = "do
     rare = rarity(*count_word_documents(documents, text))
     signed = _saved(sign_documents(documents, rare, key, text), join_path(folder, "signatures"))
     copies = _saved(_first_of_group(signed.select("id", F.col("words").alias("group")), "group",
-                                    join_path(folder, "first-copies")), join_path(folder, "copies"))
+                                    join_path(folder, "first-copies")).select("a", "b"), join_path(folder, "copies"))
     texts = signed.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
     # A crowd that shares a passage can fill a bucket; in finer ones texts meet those of their own size.
     scale = F.log("size") / float(np.log(SIZE_STEP))
     finer = F.explode(F.array(F.lit(0), F.floor(scale) * 2 + 1, F.floor(scale + 0.5) * 2 + 2))
     buckets = (texts.select("id", F.explode("buckets").alias("bucket"), "size")
                .select("id", "bucket", finer.alias("step")).select("id", F.xxhash64("bucket", "step").alias("group")))
-    pairs = _saved(_first_of_group(buckets, "group", join_path(folder, "first-ids")).distinct(), join_path(folder, "pairs"))
+    met = _saved(_first_of_group(buckets, "group", join_path(folder, "first-ids")), join_path(folder, "met"))
     said = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("said"))
-    both = (pairs.join(said, F.col("a") == F.col("id")).select("a", "b", F.col("said").alias("left_text"))
-            .join(said, F.col("b") == F.col("id")).select("a", "b", "left_text", F.col("said").alias("right_text")))
-    alike = weighted_similarity(both, rare).where(F.col("similarity") >= similarity).select("a", "b")
-    return _saved(copies.unionByName(alike), join_path(folder, "links"))
+    pairs = _saved(met.select("a", "b").distinct(), join_path(folder, "pairs"))
+    alike = _saved(_alike(pairs, said, rare, similarity), join_path(folder, "alike"))
+    # Where a text is unlike the first of its bucket, it may still be like any other in it.
+    others = met.where("n > 2")
+    mixed = others.join(alike, ["a", "b"], "left_anti").select("group").distinct()
+    crowd = others.join(mixed, "group", "left_semi").select(F.col("b").alias("id")).distinct()
+    crowd_texts = _saved(said.join(crowd, "id", "left_semi"), join_path(folder, "crowd"))
+    return _saved(copies.unionByName(alike).unionByName(_crowd_links(crowd_texts, rare, similarity, folder)), join_path(folder, "links"))
 
 
 def group_duplicates(spark: SparkSession, documents: DataFrame, *, key: str = "doc_id", text: str = "text",

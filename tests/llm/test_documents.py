@@ -123,6 +123,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert drop_near_duplicates(spark, documents.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_in_a_crowd_with_a_common_passage(spark):
+    rnd = random.Random(8)
+    passage = prose(rnd, 110)
+    texts = [f"{passage} {prose(rnd, 30)}" for _ in range(300)]
+    for k in range(200):  # near copies: nine words at the end differ, and the similarity is just above the limit
+        texts.append(" ".join([*texts[k].split()[:-9], prose(rnd, 9)]))
+    groups = {r.id: r.group for r in group_duplicates(spark, frame(spark, texts)).collect()}
+    assert groups == {300 + k: k for k in range(200)}
+
+
 def test_rising_sequences_find_their_members():
     rnd = np.random.default_rng(4)
     for size, limit in ((1, 5), (300, 1000), (500, 10**6), (1000, 1000)):
