@@ -51,6 +51,19 @@ NOTICES = [
              "free and unencumbered software"),
 ]
 
+# Titles and the wording of official file headers, which must be there whole.
+NOTICES += [Template(label, words, words) for label, words in [
+    ("gpl-3", "gnu general public license version 3"),
+    ("gpl-2", "gnu general public license version 2"),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2"),
+    ("lgpl", "gnu lesser general public license"),
+    ("mpl-2", "mozilla public license version 2"),
+    ("mpl-2", "mozilla public license v 2"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+]]
+
 # Share of a notice's words that must stand in their places.
 MIN_SHARE = 0.7
 

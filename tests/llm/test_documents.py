@@ -173,6 +173,23 @@ def test_license_phrases_match_brute_force(spark):
             assert row.labels == ["gpl-3"]
 
 
+def test_official_notices_have_labels(spark):
+    header = "under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License"
+    notices = [
+        ("gpl-3", header.format("", 3)), ("gpl-2", header.format("", 2)), ("lgpl", header.format("Lesser ", 3)),
+        ("gpl-3", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"),
+        ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0."),
+        ("apache-2", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+        ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+        ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ]
+    got = {r.doc_id: r.labels for r in scan_licenses(frame(spark, [text for _, text in notices])).collect()}
+    assert got == {k: [label] for k, (label, _) in enumerate(notices)}
+
+
 def test_histogram_answers_every_limit(spark):
     rnd = random.Random(7)
     sizes = [rnd.choice((0, 3, 50, rnd.randint(0, 5000))) for _ in range(200)]
