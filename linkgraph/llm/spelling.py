@@ -28,8 +28,12 @@ MIN_COUNT = 5
 # A word is a variant of a near one that occurs at least so many times as often.
 TIMES = 5
 
-# Letters belong to the same group if their codes are equal in the last four bits.
-GROUPS = 16
+# Letters belong to the same group if their codes are equal in the last five bits:
+# each of a-z with one or two that have accents.  The levels begin with the
+# letters that differ most in number between words; the others follow in order.
+_FIRST = [ord(letter) % 32 for letter in "enitahrsoudlc"]
+LEVELS = np.array([*_FIRST, *(k for k in range(32) if k not in _FIRST)])
+GROUPS = len(LEVELS)
 # The upper levels are as many as keep each branch within so many words.
 BRANCH_WORDS = 20_000
 # Steps that one search takes side by side, and letters that are compared at once.
@@ -66,10 +70,10 @@ def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def group_counts(letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many letters of each group each word has, modulo 256."""
+    """How many letters of each group each word has, modulo 256, in the order of the levels."""
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     flat = np.bincount(owner * GROUPS + letters % GROUPS, minlength=(len(bounds) - 1) * GROUPS)
-    return (flat.reshape(-1, GROUPS) & 255).astype(np.uint8)
+    return (flat.reshape(-1, GROUPS)[:, LEVELS] & 255).astype(np.uint8)
 
 
 class CountTrie:
