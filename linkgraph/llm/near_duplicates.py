@@ -7,9 +7,10 @@ equal to their weighted Jaccard similarity.  Bands of samples put similar texts
 into common buckets.  Each text is compared with the first one of its buckets.
 
 Where that fails, the bucket may hold other pairs, lost in a crowd that shares
-a passage.  Its texts meet again by their rarest shingles: two similar texts
-always have one in common among those, and a passage of many texts is not.
-Connected components join what the comparisons have linked.
+a passage.  Its texts are sampled again, with weights that fall with the number
+of texts in the crowd that have the same shingle: what the crowd shares hardly
+counts then, and what only one text has is left out.  Connected components join
+what the comparisons have linked.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ BANDS, ROWS = 9, 3
 WORD_BUCKETS = 1 << 18
 # Texts that share a bucket meet again in finer ones, by size in steps of this ratio.
 SIZE_STEP = 1.1
-# Texts that share a rare shingle are all compared if at most so many can be the smaller of a pair.
-SMALL_GROUP = 50
+# Shingles of texts in crowds are counted per hash, so their table has a fixed size too.
+SHINGLE_BUCKETS = 1 << 20
+# Samples of each text in a crowd; one in common is enough to be compared.
+CROWD_SAMPLES = 16
 
 _HASH_BITS = np.uint64(44)
 _LEVELS = 1 << 16
@@ -105,14 +108,14 @@ def weighted_shingles(texts: pa.Array, rare: np.ndarray) -> Iterator[tuple[np.nd
         yield keys & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)), weight[where] * times.astype(np.float32), bounds
 
 
-def _samples(keys: np.ndarray, weights: np.ndarray, heads: np.ndarray, count: int, gamma: np.ndarray,
+def _samples(keys: np.ndarray, weights: np.ndarray, heads: np.ndarray, numbers: range, gamma: np.ndarray,
              log_gamma: np.ndarray) -> np.ndarray:
-    """``count`` consistent weighted samples of each slice of shingles that begins at ``heads``."""
-    out = np.empty((len(heads), count), np.uint64)
+    """The consistent weighted samples with these numbers, of each slice of shingles that begins at ``heads``."""
+    out = np.empty((len(heads), len(numbers)), np.uint64)
     log_weight = np.log(weights)
     mask = np.uint64(_LEVELS - 1)
-    for k in range(count):
-        draw = mix(keys + np.uint64(k << int(_HASH_BITS)))
+    for k, number in enumerate(numbers):
+        draw = mix(keys + np.uint64(number << int(_HASH_BITS)))
         r = gamma[draw & mask]
         beta = ((draw >> np.uint64(16)) & mask).astype(np.float32) * np.float32(1 / _LEVELS)
         step = np.floor(log_weight / r + beta)
@@ -141,7 +144,7 @@ def sign_documents(documents: DataFrame, rare: np.ndarray, key: str = "doc_id",
                 some = np.flatnonzero(np.diff(bounds))
                 if len(some):
                     heads = bounds[some]
-                    samples = _samples(keys, weights, heads, BANDS * ROWS, gamma, log_gamma)
+                    samples = _samples(keys, weights, heads, range(BANDS * ROWS), gamma, log_gamma)
                     buckets = np.zeros((len(some), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         buckets = mix(buckets + samples[:, k::ROWS])
@@ -188,49 +191,43 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def rare_shingles(texts: DataFrame, rare: np.ndarray, similarity: float) -> DataFrame:
-    """``id, shingle, size, rest, smaller``: the shingles by which similar texts ``id, said`` surely meet.
-
-    With a text's shingles in order from rare to common, ``rest`` is their
-    weight from this one on.  Similar texts share at least ``similarity`` of
-    the larger one's weight, so their first common shingle comes before the
-    rest is less than that.  In the smaller text it comes sooner still;
-    ``smaller`` marks the shingles that are early enough for it.
-    """
+def crowd_buckets(texts: DataFrame, rare: np.ndarray) -> DataFrame:
+    """``id, bucket``: where texts ``id, said`` meet that have more in common than a crowd has."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(WORD_BUCKETS, np.int64)
+        totals = np.zeros(SHINGLE_BUCKETS, np.int64)
         for batch in batches:
-            for keys, _, _ in weighted_shingles(batch.column(0), shared.value[0]):
-                totals += np.bincount((keys % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS)
+            for keys, _, _ in weighted_shingles(batch.column(0), shared.value):
+                totals += np.bincount((keys % np.uint64(SHINGLE_BUCKETS)).astype(np.int64), minlength=SHINGLE_BUCKETS)
         found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], names=["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], names=["place", "n"])
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare, common = shared_counts.value
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare, places, counts = again.value
+        texts_with = np.zeros(SHINGLE_BUCKETS, np.float32)
+        texts_with[places] = counts
+        gamma = _gamma_quantiles()
+        log_gamma = np.log(gamma)
+        numbers = range(BANDS * ROWS, BANDS * ROWS + CROWD_SAMPLES)
         for batch in batches:
             done = 0
             for keys, weights, bounds in weighted_shingles(batch.column(1), rare):
-                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                order = np.lexsort((keys, common[(keys % np.uint64(WORD_BUCKETS)).astype(np.int64)], owner))
-                total = np.concatenate([[0], np.cumsum(weights[order], dtype=np.float64)])
-                size = (total[bounds[1:]] - total[bounds[:-1]])[owner]
-                before = total[:-1] - total[bounds[:-1]][owner]
-                keep = before <= (1 - similarity + _ROUNDING) * size
-                smaller = before <= ((1 - similarity) / (1 + similarity) + _ROUNDING) * size
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner[keep] + done)), pa.array(keys[order][keep].view(np.int64)),
-                     pa.array(size[keep]), pa.array((size - before)[keep]), pa.array(smaller[keep])],
-                    names=["id", "shingle", "size", "rest", "smaller"])
+                n = texts_with[(keys % np.uint64(SHINGLE_BUCKETS)).astype(np.int64)]
+                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[n > 1]
+                some, heads = np.unique(owner, return_index=True)
+                if len(some):
+                    samples = _samples(keys[n > 1], (weights / n)[n > 1], heads, numbers, gamma, log_gamma)
+                    buckets = mix(samples + (np.array(numbers, np.uint64) << np.uint64(32)))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(np.repeat(some + done, len(numbers)))), pa.array(buckets.ravel().view(np.int64))],
+                        names=["id", "bucket"])
                 done += len(bounds) - 1
 
     context = texts.sparkSession.sparkContext
-    shared = context.broadcast((rare,))
-    common = np.zeros(WORD_BUCKETS, np.int64)
-    counted = texts.select("said").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    for bucket, n in counted.collect():
-        common[bucket] = n
-    shared_counts = context.broadcast((rare, common))
-    return texts.select("id", "said").mapInArrow(choose, "id long, shingle long, size double, rest double, smaller boolean")
+    shared = context.broadcast(rare)
+    counted = (texts.select("said").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+               .where("n > 1").select(F.col("place").cast("int"), F.col("n").cast("float")).toArrow())
+    again = context.broadcast((rare, *(counted.column(c).to_numpy() for c in ("place", "n"))))
+    return texts.select("id", "said").mapInArrow(sample, "id long, bucket long")
 
 
 def _alike(pairs: DataFrame, said: DataFrame, rare: np.ndarray, similarity: float) -> DataFrame:
@@ -240,37 +237,21 @@ def _alike(pairs: DataFrame, said: DataFrame, rare: np.ndarray, similarity: floa
     return weighted_similarity(both, rare).where(F.col("similarity") >= similarity).select("a", "b")
 
 
-def _crowd_links(said: DataFrame, rare: np.ndarray, similarity: float, folder: str) -> DataFrame:
-    """Links ``a, b`` between similar texts ``id, said`` that may share long passages with many others.
+def _groups(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """``id, group`` of all texts that the links ``a, b`` connect; the group is its smallest id."""
+    edges = links.select(F.lit(0).cast("long").alias("graph_id"), F.col("a").alias("src"), F.col("b").alias("dst"))
+    return connected_components(spark, edges).select(F.col("node").alias("id"), F.col("component").alias("group"))
 
-    All that share a rare shingle are compared if few of them can be the
-    smaller text of a pair.  Otherwise they are compared with the smallest,
-    which is the likest to each if a passage is all they share.  Texts that
-    are still without a link are then compared with all others there.
-    """
-    marks = _saved(rare_shingles(said, rare, similarity), join_path(folder, "shingles"))
-    groups = _saved(marks.where("smaller").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("size", "id")).alias("first")),
-                    join_path(folder, "shingle-groups"))
-    small, large = groups.where(F.col("n") <= SMALL_GROUP), groups.where(F.col("n") > SMALL_GROUP)
-
-    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pairs of a smaller text from the left and a larger one whose first common shingle can be this one."""
-        left = left.where("smaller").select("shingle", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("rest").alias("a_rest"))
-        overlap = (F.col("size") + F.col("a_size")) * (similarity / (1 + similarity) - _ROUNDING)
-        return (left.join(right, "shingle").where(F.struct("a_size", "a") < F.struct("size", "id"))
-                .where((F.least("rest", "a_rest") >= overlap) & (F.col("a_size") >= F.col("size") * (similarity - _ROUNDING)))
-                .select("a", F.col("id").alias("b")))
-
-    crowded = marks.join(large, "shingle")
-    firsts = crowded.where("id != first.id").select(F.col("first.id").alias("a"), F.col("id").alias("b"))
-    pairs = _saved(meet(marks.join(small, "shingle", "left_semi"), marks).unionByName(firsts).distinct(), join_path(folder, "crowd-pairs"))
-    alike = _saved(_alike(pairs, said, rare, similarity), join_path(folder, "crowd-alike"))
-    linked = alike.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    crowded = crowded.select(*marks.columns)
-    alone = _saved(crowded.join(linked, "id", "left_anti"), join_path(folder, "alone"))
-    rest = _saved(meet(alone, crowded).unionByName(meet(crowded, alone)).distinct().join(pairs, ["a", "b"], "left_anti"),
-                  join_path(folder, "pairs-alone"))
-    return alike.unionByName(_saved(_alike(rest, said, rare, similarity), join_path(folder, "alike-alone")))
+
+def _crowd_pairs(buckets: DataFrame, groups: DataFrame, path: str) -> DataFrame:
+    """Pairs ``a, b`` of each text with the first and the last one of its buckets, unless they are in one group already."""
+    rows = _saved(buckets.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group")), join_path(path, "rows"))
+    row = F.struct("id", "group")
+    ends = _saved(rows.groupBy("bucket").agg(F.min(row).alias("first"), F.max(row).alias("last")).where("first.id < last.id"),
+                  join_path(path, "ends"))
+    other = F.explode(F.filter(F.array("first", "last"), lambda end: end["group"] != F.col("group")))
+    return (rows.join(ends, "bucket").select("id", "group", other.alias("other"))
+            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct())
 
 
 def _first_of_group(rows: DataFrame, group: str, path: str) -> DataFrame:
@@ -278,9 +259,13 @@ def _first_of_group(rows: DataFrame, group: str, path: str) -> DataFrame:
 
     The smallest ids are summed up per task first and written, so that the
     join back is between two shuffled sides and a large group can be split.
+    ``ratio`` is the smaller one's size to the larger one's.
     """
-    first = _saved(rows.groupBy(group).agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1"), path)
-    return rows.join(first, group).where("id > a").select(F.col(group).alias("group"), "n", "a", F.col("id").alias("b"))
+    first = _saved(rows.groupBy(group).agg(F.min(F.struct("id", "size")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), path)
+    a = F.col("first.size")
+    return (rows.join(first, group).where("id > first.id")
+            .select(F.col(group).alias("group"), "n", F.col("first.id").alias("a"), F.col("id").alias("b"),
+                    (F.least(a, "size") / F.greatest(a, "size")).alias("ratio")))
 
 
 def duplicate_links(spark: SparkSession, documents: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -289,24 +274,30 @@ def duplicate_links(spark: SparkSession, documents: DataFrame, *, key: str = "do
     folder = scratch_dir(spark, "near-duplicates")
     rare = rarity(*count_word_documents(documents, text))
     signed = _saved(sign_documents(documents, rare, key, text), join_path(folder, "signatures"))
-    copies = _saved(_first_of_group(signed.select("id", F.col("words").alias("group")), "group",
+    copies = _saved(_first_of_group(signed.select("id", "size", F.col("words").alias("group")), "group",
                                     join_path(folder, "first-copies")).select("a", "b"), join_path(folder, "copies"))
     texts = signed.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
     # A crowd that shares a passage can fill a bucket; in finer ones texts meet those of their own size.
     scale = F.log("size") / float(np.log(SIZE_STEP))
     finer = F.explode(F.array(F.lit(0), F.floor(scale) * 2 + 1, F.floor(scale + 0.5) * 2 + 2))
     buckets = (texts.select("id", F.explode("buckets").alias("bucket"), "size")
-               .select("id", "bucket", finer.alias("step")).select("id", F.xxhash64("bucket", "step").alias("group")))
+               .select("id", "bucket", "size", finer.alias("step")).select("id", "size", F.xxhash64("bucket", "step").alias("group")))
     met = _saved(_first_of_group(buckets, "group", join_path(folder, "first-ids")), join_path(folder, "met"))
-    said = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("said"))
-    pairs = _saved(met.select("a", "b").distinct(), join_path(folder, "pairs"))
+    # Only texts that met another one are read from here on.
+    ids = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    said = _saved(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("said")).join(ids, "id", "left_semi"),
+                  join_path(folder, "texts"))
+    # The similarity can't be more than the ratio of the sizes.
+    pairs = _saved(met.where(F.col("ratio") >= similarity - _ROUNDING).select("a", "b").distinct(), join_path(folder, "pairs"))
     alike = _saved(_alike(pairs, said, rare, similarity), join_path(folder, "alike"))
     # Where a text is unlike the first of its bucket, it may still be like any other in it.
     others = met.where("n > 2")
     mixed = others.join(alike, ["a", "b"], "left_anti").select("group").distinct()
     crowd = others.join(mixed, "group", "left_semi").select(F.col("b").alias("id")).distinct()
-    crowd_texts = _saved(said.join(crowd, "id", "left_semi"), join_path(folder, "crowd"))
-    return _saved(copies.unionByName(alike).unionByName(_crowd_links(crowd_texts, rare, similarity, folder)), join_path(folder, "links"))
+    sampled = crowd_buckets(_saved(said.join(crowd, "id", "left_semi"), join_path(folder, "crowd")), rare)
+    again = _crowd_pairs(sampled, _saved(_groups(spark, alike), join_path(folder, "groups")), join_path(folder, "crowd-buckets"))
+    new = _saved(again.join(pairs, ["a", "b"], "left_anti"), join_path(folder, "crowd-pairs"))
+    return _saved(copies.unionByName(alike).unionByName(_alike(new, said, rare, similarity)), join_path(folder, "links"))
 
 
 def group_duplicates(spark: SparkSession, documents: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -316,9 +307,7 @@ def group_duplicates(spark: SparkSession, documents: DataFrame, *, key: str = "d
     ``key`` must be a whole number, unique and not null.  Texts without words,
     null ones among them, have no duplicates.
     """
-    links = duplicate_links(spark, documents, key=key, text=text, similarity=similarity)
-    edges = links.select(F.lit(0).cast("long").alias("graph_id"), F.col("a").alias("src"), F.col("b").alias("dst"))
-    return connected_components(spark, edges).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    return _groups(spark, duplicate_links(spark, documents, key=key, text=text, similarity=similarity))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, *, key: str = "doc_id", text: str = "text",
