@@ -3,28 +3,34 @@
 Two iterative jobs share the round machinery of :mod:`linkgraph.operators.rounds`:
 
 ``connected_components``
-    Labels every node with the smallest id of its component.  It alternates
-    the large-star and small-star steps of Kiveris et al. ("Connected
-    Components in MapReduce and Beyond", SoCC 2014).  Neither step ever adds
-    an edge outside a component or grows the edge set beyond the input's, so
-    graphs whose naive label propagation grows quadratically (an ascending
-    chain) stay linear in size.  The result equals the fixpoint of the
-    label-propagation rounds in :mod:`linkgraph.operators.graph`.
+    Labels every node with the smallest id of its component.  Each task first
+    joins the nodes that its own links connect, as far as it can see.  Nodes
+    that met in several tasks then tell which of those groups belong together,
+    and only these few links go on to the next round.  All other nodes are set
+    aside with the node that stands for them.  Later rounds begin with the
+    large-star step of Kiveris et al. ("Connected Components in MapReduce and
+    Beyond", SoCC 2014), which shortens long chains wherever their links lie.
+    The result equals the fixpoint of the label-propagation rounds in
+    :mod:`linkgraph.operators.graph`.
 
 ``ccf_trace``
     Runs the exact rounds of :func:`linkgraph.operators.graph.round_weights`
     and records, per graph and round, the counter and the distinct pair count,
     up to and including the first round whose counter is zero.
 
-Both handle every graph of the input at once and drop a graph from the
-working set as soon as it has converged.  Every round is written (lineage
+Both handle every graph of the input at once and drop what is finished from the
+working set.  Every round is written (lineage
 cut, restart point); only a handful of per-graph numbers reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,64 +40,75 @@ from linkgraph.operators.rounds import RoundStore
 from linkgraph.operators.skew import join_groups
 
 DEFAULT_MAX_ROUNDS = 100
+# Links that a task joins at once.
+CHUNK_LINKS = 1 << 19
 
 
 class NoFixpointError(RuntimeError):
     """Raised when a graph has not converged within the round limit."""
 
 
-def _pairs(edges: DataFrame) -> DataFrame:
-    """Distinct undirected pairs as (hi, lo) with hi >= lo; self-loops kept."""
-    return (edges.select(G, F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-            .distinct().withColumn("changed", F.lit(True)))
-
-
-def _distinct(*links: DataFrame) -> DataFrame:
-    """Each (hi, lo) pair once, changed if any of its copies was."""
-    rows = links[0]
-    for more in links[1:]:
-        rows = rows.unionByName(more)
-    return rows.groupBy(G, "hi", "lo").agg(F.max("changed").alias("changed"))
-
-
-def _link(hi: str, lo: str, changed: Column) -> list:
-    return [G, F.col(hi).alias("hi"), F.col(lo).alias("lo"), changed.alias("changed")]
-
-
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
-    directed = symmetrize(pairs.select(G, F.col("hi").alias("src"), F.col("lo").alias("dst")))
-    nodes = (directed.groupBy(G, "node").agg(F.min("neighbor").alias("low"), F.max("neighbor").alias("top"))
-             .withColumn("m", F.least("low", "node")))
-    larger = directed.where(F.col("neighbor") > F.col("node"))
-    linked = join_groups(larger, nodes, [G, "node"]).select(*_link("neighbor", "m", F.col("m") < F.col("node")))
-    # A node whose only edges are self-loops has no larger neighbour; keep it.
-    alone = nodes.where("low = node and top = node").select(*_link("node", "node", F.lit(False)))
-    return _distinct(linked, alone)
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    rows = pairs.select(G, F.col("hi").alias("node"), F.col("lo").alias("neighbor"))
-    nodes = rows.groupBy(G, "node").agg(F.min("neighbor").alias("m"))
-    # A neighbour that is already the smallest, or the node itself, moves nothing.
-    moved = (F.col("neighbor") != F.col("m")) & (F.col("neighbor") != F.col("node"))
-    linked = join_groups(rows, nodes, [G, "node"]).select(*_link("neighbor", "m", moved))
-    return _distinct(linked, nodes.select(*_link("node", "m", F.lit(False))))
-
-
-def _step_metrics() -> dict:
-    return {"rows": F.count(F.lit(1)), "changed": F.count(F.when(F.col("changed"), 1))}
+def _join_linked(links: DataFrame) -> DataFrame:
+    """``graph_id, node, root``: each node of ``graph_id, src, dst`` with the smallest one linked to it in its task.
 
+    A task takes its links in chunks of bounded size, so a node has one row per
+    chunk that names it, however many links it has.
+    """
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows >= CHUNK_LINKS:
+                yield solve(waiting)
+                waiting, rows = [], 0
+        if rows:
+            yield solve(waiting)
+
+    def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        graph, src, dst = (np.concatenate([b.column(k).to_numpy() for b in batches]) for k in range(3))
+        graphs, nodes = np.concatenate([graph, graph]), np.concatenate([src, dst])
+        order = np.lexsort((nodes, graphs))
+        graphs, nodes = graphs[order], nodes[order]
+        new = np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (graphs[1:] != graphs[:-1])])
+        place = np.empty(len(nodes), np.int64)
+        place[order] = np.cumsum(new) - 1
+        graphs, nodes = graphs[new], nodes[new]
+        a, b = place[:len(src)], place[len(src):]
+        root = np.arange(len(nodes))
+        while True:
+            x, y = root[a], root[b]
+            apart = x != y
+            if not apart.any():
+                break
+            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+            while ((further := root[root]) != root).any():
+                root = further
+        return pa.RecordBatch.from_arrays([pa.array(graphs), pa.array(nodes), pa.array(nodes[root])],
+                                          names=["graph_id", "node", "root"])
+
+    return links.select(G, "src", "dst").mapInArrow(join, "graph_id long, node long, root long")
+
+
+def _merge_roots(links: DataFrame) -> DataFrame:
+    """``graph_id, node, low, own, others``: what each node says about the groups it was found in.
+
+    ``low`` is the smallest root of the node's groups and ``others`` are the
+    rest, which belong together with it.  ``own`` tells whether the node is a
+    root itself; if not, ``low`` stands for it from here on.
+    """
+    found = _join_linked(links).groupBy(G, "node").agg(F.min("root").alias("low"), F.collect_set("root").alias("roots"))
+    return found.select(G, "node", "low", F.array_contains("roots", F.col("node")).alias("own"),
+                        F.array_except("roots", F.array("low")).alias("others"))
 
-def _save_step(store: RoundStore, key: str, step, pairs: DataFrame) -> tuple[DataFrame, dict]:
-    """Run one star step unless already finished.
 
-    Returns the written pairs with their row count and the number of pairs
-    the step changed, both observed during the write.
-    """
-    done = store.load_observed(key, _step_metrics())
-    return done if done is not None else store.save_observed(step(pairs), key, _step_metrics())
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest one of the node and its neighbours."""
+    directed = symmetrize(links)
+    nodes = directed.groupBy(G, "node").agg(F.min("neighbor").alias("low")).select(G, "node", F.least("low", "node").alias("low"))
+    return join_groups(directed.where(F.col("neighbor") > F.col("node")), nodes, [G, "node"]).select(
+        G, F.col("neighbor").alias("src"), F.col("low").alias("dst"))
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots: bool = False,
@@ -103,41 +120,46 @@ def connected_components(spark: SparkSession, edges: DataFrame, *, include_roots
     component's smallest node has no row (rows = nodes - components); with
     ``include_roots`` it labels itself.  Raises :class:`NoFixpointError`
     rather than return partial labels.  A job given the ``state_dir`` of a
-    stopped run over the same edges resumes after its last finished step.
-
-    The loop stops after the first round in which neither step changed a
-    pair; the pairs are then stars, each leaf pointing at its component's
-    smallest node.  Each step is one write; its change count and size are
-    observed metrics of that write.  When ``timings`` is a list, one
-    ``(round, step, rows, changed, started, finished)`` tuple is appended per
-    step, with driver clock readings around the step's write.
+    stopped run over the same edges resumes after its last finished round.
+
+    Each round is one write, and the links that it leaves are observed metrics
+    of that write; the loop stops when there are none.  Labels then come back
+    from the last round to the first.  When ``timings`` is a list, one
+    ``(round, nodes, links, started, finished)`` tuple is appended per round,
+    with driver clock readings around its write.
     """
     store = RoundStore(spark, state_dir, "components")
     store.claim(edges.select(G, "src", "dst"))
-    current, _ = _save_step(store, "round-00000", _pairs, edges)
-    for rnd in range(1, max_rounds + 1):
-        changed = 0
-        for name, step in (("large_star", _large_star), ("small_star", _small_star)):
-            started = _now()
-            current, metrics = _save_step(store, f"round-{rnd:05d}-{name}", step, current)
-            changed += metrics["changed"] or 0
-            if timings is not None:
-                timings.append((rnd, name, metrics["rows"], metrics["changed"], started, _now()))
-        if not changed:
+    metrics = {"nodes": F.count(F.lit(1)), "links": F.sum(F.size("others"))}
+    links, rounds = edges, []
+    for number in range(1, max_rounds + 1):
+        key, started = f"round-{number:05d}", _now()
+        done = store.load_observed(key, metrics)
+        merged, seen = done if done is not None else store.save_observed(
+            _merge_roots(links if number == 1 else _large_star(links)), key, metrics)
+        rounds.append(merged)
+        if timings is not None:
+            timings.append((number, seen["nodes"], seen["links"] or 0, started, _now()))
+        if not seen["links"]:
             break
+        links = merged.select(G, F.explode("others").alias("src"), F.col("low").alias("dst"))
     else:
         raise NoFixpointError(f"no fixpoint within {max_rounds} rounds")
-    leaves = current.where(F.col("hi") != F.col("lo")).select(
-        G, F.col("hi").alias("node"), F.col("lo").alias("component"))
-    if not include_roots:
-        return leaves
-    roots = current.select(G, F.col("lo").alias("node")).distinct().select(
-        G, "node", F.col("node").alias("component"))
-    return leaves.unionByName(roots)
+    labels = rounds.pop().select(G, "node", F.col("low").alias("component"))
+    while rounds:
+        stands = F.when(F.col("own"), F.col("node")).otherwise(F.col("low"))
+        later = labels.select(G, F.col("node").alias("stands"), F.col("component").alias("later"))
+        labels = join_groups(rounds.pop().select(G, "node", stands.alias("stands")), later, [G, "stands"], "left").select(
+            G, "node", F.coalesce("later", "stands").alias("component"))
+    return labels if include_roots else labels.where("node != component")
+
+
+_CLOCK = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), time.monotonic()
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    """The time in UTC; it never goes back, even if the system's clock is set."""
+    return _CLOCK[0] + _dt.timedelta(seconds=time.monotonic() - _CLOCK[1])
 
 
 def _round_metrics() -> dict:
@@ -186,7 +208,8 @@ def _profile_round(store: RoundStore, key: str, current: DataFrame) -> tuple[Dat
 
 
 def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAULT_MAX_ROUNDS,
-              state_dir: str | None = None, profile: bool = False, rounds: list | None = None) -> DataFrame:
+              state_dir: str | None = None, profile: bool = False, timed: bool = False,
+              rounds: list | None = None) -> DataFrame:
     """Per graph and round: ``graph_id, round, new_pairs, pairs``.
 
     Round 1 works on the input bag as given (repeats are not removed); each
@@ -200,7 +223,8 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
     ``nodes`` (nodes with a neighbour), ``emitted`` (pairs before dedup) and
     the driver clock after each step (``map_end``, ``group_end``,
     ``reduce_end``, ``dedup_map_end``, ``dedup_group_end``,
-    ``dedup_reduce_end``).  When ``rounds`` is a list, one ``(round, graphs,
+    ``dedup_reduce_end``).  With ``timed``, it holds the driver clock before and
+    after each round (``started``, ``finished``).  When ``rounds`` is a list, one ``(round, graphs,
     pairs)`` tuple of that round's graphs and written pairs is appended per round.
     """
     store = RoundStore(spark, state_dir, "trace")
@@ -209,7 +233,7 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
     graphs = edges.select(G).distinct()
     traces = []
     for rnd in range(1, max_rounds + 1):
-        key = f"round-{rnd:05d}"
+        key, started = f"round-{rnd:05d}", _now()
         if profile:
             weighted, sizes = _profile_round(store, key, current)
             metrics = weighted.agg(*(c.alias(n) for n, c in _round_metrics().items())).first()
@@ -223,7 +247,8 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
         row = (graphs.join(counters, G, "left")
                .select(G, F.lit(rnd).cast("int").alias("round"),
                        F.coalesce("new_pairs", F.lit(0)).cast("long").alias("new_pairs"),
-                       F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs")))
+                       F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
+                       *([F.lit(started).alias("started"), F.lit(_now()).alias("finished")] if timed else [])))
         traces.append(row.join(sizes, G, "left") if profile else row)
         if not metrics["n"]:
             break

@@ -112,6 +112,15 @@ def dedup_pairs(edges: DataFrame) -> DataFrame:
     return round_weights(edges).select(G, "src", "dst")
 
 
+def group_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with its number of copies, by moving all pairs first and grouping them afterwards.
+
+    Nothing is combined before the shuffle, unlike with ``distinct``, so every copy is moved.
+    """
+    key = [G, "src", "dst"]
+    return pairs.repartition(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def round_counters(weighted: DataFrame) -> DataFrame:
     """Per graph: the round's counter and its distinct pair count."""
     return weighted.groupBy(G).agg(

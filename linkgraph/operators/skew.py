@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_groups(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join of ``rows`` with ``per_group``, which has one row per group of ``keys``."""
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``per_group``, which has at most one row per group of ``keys``."""
     spread = F.xxhash64(*keys)
     return (rows.withColumn("_spread", spread)
-            .join(per_group.withColumn("_spread", spread), [*keys, "_spread"]).drop("_spread"))
+            .join(per_group.withColumn("_spread", spread), [*keys, "_spread"], how).drop("_spread"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linkgraph.operators.indexing import line_block, position_in_group
 from linkgraph.operators.intervals import interval_join
@@ -26,9 +27,19 @@ DEFAULT_FILENAME = "unknown"
 STAGE_BUCKET = 1024
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    """Every event-log line with its parsed event, parsed once and written for all uses in a query."""
-    return saved(ev.parse_events(read_table(spark, root, "listener_events")), "events")
+JOB_PARTS = ("applications", "jobs")
+STAGE_PARTS = ("jobs", "job stages", "stages")
+INPUT_PARTS = (*JOB_PARTS, "job stages", "stages", "rdds")
+
+
+def events(spark: SparkSession, root: str, *parts: str) -> DataFrame:
+    """Parsed events with the fields of ``parts``, for queries that read them once: nothing is written."""
+    return ev.parse_events(read_table(spark, root, "listener_events"), *parts)
+
+
+def stored_events(spark: SparkSession, root: str, *parts: str) -> DataFrame:
+    """Events with the fields of ``parts``, parsed once and written for queries that read them several times."""
+    return ev.store_events(read_table(spark, root, "listener_events"), *parts)
 
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -47,17 +58,17 @@ JOB_COLUMNS = [LP, "app_id", "job_id", "submission_time", "completion_time", "du
 
 def event_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Finished jobs: start joined to end, with duration and result."""
-    return ev.jobs(events(spark, root)).select(*JOB_COLUMNS)
+    return ev.jobs(stored_events(spark, root, *JOB_PARTS)).select(*JOB_COLUMNS)
 
 
 def job_properties(spark: SparkSession, root: str) -> DataFrame:
     """Properties of finished jobs in long form, secret-looking keys dropped."""
-    return ev.properties(ev.jobs(events(spark, root), with_app_id=False))
+    return ev.properties(ev.jobs(stored_events(spark, root, "jobs", "properties"), with_app_id=False))
 
 
 def job_stages(spark: SparkSession, root: str) -> DataFrame:
     """One row per finished job and stage it planned."""
-    return ev.job_stages(ev.jobs(events(spark, root), with_app_id=False))
+    return ev.job_stages(ev.jobs(stored_events(spark, root, "jobs", "job stages"), with_app_id=False))
 
 
 def stages_of(evs: DataFrame) -> DataFrame:
@@ -67,22 +78,22 @@ def stages_of(evs: DataFrame) -> DataFrame:
 
 def event_stages(spark: SparkSession, root: str) -> DataFrame:
     """Completed stage attempts joined to the finished jobs that planned them."""
-    return stages_of(events(spark, root))
+    return stages_of(stored_events(spark, root, *STAGE_PARTS))
 
 
 def event_rdds(spark: SparkSession, root: str) -> DataFrame:
     """The RDDs of every completed stage attempt."""
-    return ev.rdds(ev.completed_stages(events(spark, root)))
+    return ev.rdds(ev.completed_stages(events(spark, root, "stages", "rdds")))
 
 
 def event_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Every finished task attempt."""
-    return ev.task_ends(events(spark, root)).select(*ev.TASK_COLUMNS)
+    return ev.task_ends(events(spark, root, "tasks")).select(*ev.TASK_COLUMNS)
 
 
 def event_accumulables(spark: SparkSession, root: str) -> DataFrame:
     """Every accumulable update reported by a finished task."""
-    return ev.accumulables(ev.task_ends(events(spark, root)))
+    return ev.accumulables(ev.task_ends(events(spark, root, "tasks", "accumulables")))
 
 
 def ranges_of(evs: DataFrame, marker: str = DEFAULT_INPUT_MARKER) -> DataFrame:
@@ -109,7 +120,7 @@ def ranges_of(evs: DataFrame, marker: str = DEFAULT_INPUT_MARKER) -> DataFrame:
 
 def input_stage_ranges(spark: SparkSession, root: str, marker: str = DEFAULT_INPUT_MARKER) -> DataFrame:
     """Per log, the stage-id range attributed to each input file."""
-    return ranges_of(events(spark, root), marker)
+    return ranges_of(stored_events(spark, root, "stages", "rdds"), marker)
 
 
 def job_inputs_of(evs: DataFrame, default: str = DEFAULT_FILENAME,
@@ -139,7 +150,7 @@ JOB_INPUT_COLUMNS = [LP, "job_id", "submission_time", "completion_time", "durati
 
 def job_inputs(spark: SparkSession, root: str, default: str = DEFAULT_FILENAME) -> DataFrame:
     """Each finished job attributed to the input file it processed."""
-    return job_inputs_of(events(spark, root), default).select(*JOB_INPUT_COLUMNS)
+    return job_inputs_of(stored_events(spark, root, *INPUT_PARTS), default).select(*JOB_INPUT_COLUMNS)
 
 
 def event_log_database(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +158,34 @@ def event_log_database(spark: SparkSession, root: str) -> DataFrame:
     return job_inputs(spark, root)
 
 
+TABLES = ("jobs", "stages", "tasks", "rdds", "accumulables")
+
+
+def tables_by_input(evs: DataFrame, default: str = DEFAULT_FILENAME, *, filename: str | None = None,
+                    every_stage: bool = True) -> dict[str, DataFrame]:
+    """Jobs and their stages, tasks, RDDs and accumulables, each with the ``filename`` of its input.
+
+    What a stage shared by jobs of two inputs did is part of both inputs'
+    tables.  Stages of no finished job come under ``default``, or are left out
+    without ``every_stage``.  ``filename`` selects one input.
+    """
+    jobs = job_inputs_of(evs, default).select(*JOB_INPUT_COLUMNS, "app_id")
+    if filename is not None:
+        jobs = jobs.where(F.col("filename") == filename)
+    stages = stages_of(evs).join(jobs.select(LP, "job_id", "filename"), [LP, "job_id"])
+    stage_files = stages.select(LP, "stage_id", "filename").distinct()
+    how = "left" if every_stage else "inner"
+    tasks = ev.task_ends(evs).join(stage_files, [LP, "stage_id"], how)
+    rdds = ev.rdds(ev.completed_stages(evs)).join(stage_files, [LP, "stage_id"], how)
+    tables = jobs, stages, tasks.select(*ev.TASK_COLUMNS, "filename"), rdds, ev.accumulables(tasks, "filename")
+    return {name: table.withColumn("filename", F.coalesce("filename", F.lit(default))) for name, table in zip(TABLES, tables)}
+
+
+def _write_by_input(tables: dict[str, DataFrame], out_dir: str) -> None:
+    for name, table in tables.items():
+        table.write.partitionBy("filename").parquet(join_path(out_dir, name))
+
+
 def write_event_database(spark: SparkSession, root: str, out_dir: str,
                          default: str = DEFAULT_FILENAME) -> dict[str, DataFrame]:
     """Write jobs, stages, tasks, RDDs, accumulables and the quarantine under ``out_dir``.
@@ -154,75 +193,53 @@ def write_event_database(spark: SparkSession, root: str, out_dir: str,
     All five tables carry the input file name of their job and are
     partitioned by it, so one file's tables are read by partition pruning.
     """
-    evs = events(spark, root)
-    jobs = job_inputs_of(evs, default).select(*JOB_INPUT_COLUMNS, "app_id")
-    stage_rows = stages_of(evs).join(jobs.select(LP, "job_id", "filename"), [LP, "job_id"], "inner")
-    # A stage planned by jobs of several inputs is part of each input's tables.
-    stage_files = stage_rows.select(LP, "stage_id", "filename").distinct()
-    tasks = ev.task_ends(evs).join(stage_files, [LP, "stage_id"], "left")
-    task_rows = tasks.select(*ev.TASK_COLUMNS, "filename")
-    rdd_rows = ev.rdds(ev.completed_stages(evs)).join(stage_files, [LP, "stage_id"], "left")
-    acc_rows = ev.accumulables(tasks, "filename")
-    tables = {"jobs": jobs, "stages": stage_rows, "tasks": task_rows, "rdds": rdd_rows,
-              "accumulables": acc_rows}
-    for name, df in tables.items():
-        (df.withColumn("filename", F.coalesce("filename", F.lit(default)))
-         .write.partitionBy("filename").parquet(join_path(out_dir, name)))
-    ev.quarantine(evs).withColumn("value", ev.without_secrets(F.col("value"))).write.parquet(join_path(out_dir, "quarantine"))
-    return {name: read_event_table(spark, out_dir, name) for name in tables}
+    _write_by_input(tables_by_input(stored_events(spark, root, *INPUT_PARTS, "tasks", "accumulables"), default), out_dir)
+    bad = ev.quarantine(events(spark, root))
+    bad.withColumn("value", ev.without_secrets(F.col("value"))).write.parquet(join_path(out_dir, "quarantine"))
+    return {name: read_event_table(spark, out_dir, name) for name in TABLES}
 
 
 def read_event_table(spark: SparkSession, out_dir: str, name: str, filename: str | None = None) -> DataFrame:
     """Read one table of a written event database; with ``filename``, only that input file's partition."""
-    table = spark.read.parquet(join_path(out_dir, name))
-    return table if filename is None else table.where(F.col("filename") == filename)
-
-
-def busiest_input(job_inputs_df: DataFrame, default: str = DEFAULT_FILENAME) -> str | None:
-    """The input file with the most attributed jobs (ties: smallest name)."""
-    top = (job_inputs_df.where(F.col("filename") != F.lit(default)).groupBy("filename")
-           .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "filename").limit(1).collect())
-    return top[0]["filename"] if top else None
+    path = join_path(out_dir, name)
+    found = spark.read.parquet(path).schema
+    # Folder names are text, whatever they look like, and the one for an empty name reads as null.
+    schema = StructType([StructField(f.name, StringType() if f.name == "filename" else f.dataType) for f in found])
+    table = spark.read.schema(schema).parquet(path)
+    if filename is not None:
+        table = table.where(F.col("filename") == filename if filename else F.col("filename").isNull())
+    return table.withColumn("filename", F.coalesce("filename", F.lit("")))
 
 
 def input_tables(spark: SparkSession, root: str, filename: str | None = None) -> DataFrame:
-    """For one input file: its tasks, with job and accumulable count (cascaded from its jobs).
+    """The tasks of every input file, found through its jobs' stages, with their job and number of accumulables.
 
-    Without ``filename`` the input with the most jobs is taken.
+    A stage that jobs of two files share puts its tasks under both.
+    ``filename`` selects one file by its base name.
     """
-    evs = events(spark, root)
-    attributed = job_inputs_of(evs)
-    if filename is None:
-        filename = busiest_input(attributed)
-    jobs = attributed.where(F.col("filename") == F.lit(filename)).select(LP, "job_id")
-    stages = stages_of(evs).join(jobs, [LP, "job_id"], "left_semi")
-    stage_job = stages.groupBy(LP, "stage_id").agg(F.min("job_id").alias("job_id"))
-    tasks = ev.task_ends(evs)
+    evs = stored_events(spark, root, *INPUT_PARTS, "tasks", "accumulables")
+    jobs = job_inputs_of(evs).select(LP, "job_id", "filename")
+    if filename is not None:
+        jobs = jobs.where(F.col("filename") == filename)
+    stage_job = (stages_of(evs).join(jobs, [LP, "job_id"]).groupBy("filename", LP, "stage_id")
+                 .agg(F.min("job_id").alias("job_id")))
     reported = F.when(F.col("accumulables").isNull(), 0).otherwise(F.size("accumulables"))
-    return (tasks.select(LP, "task_id", "stage_id", "duration_s", reported.cast("long").alias("accumulables"))
+    return (ev.task_ends(evs).select(LP, "task_id", "stage_id", "duration_s", reported.cast("long").alias("accumulables"))
             .join(stage_job, [LP, "stage_id"])
-            .select(LP, "task_id", "job_id", "stage_id", "duration_s", "accumulables"))
+            .select("filename", LP, "task_id", "job_id", "stage_id", "duration_s", "accumulables"))
 
 
-def write_input_tables(spark: SparkSession, root: str, filename: str, out_dir: str) -> None:
-    """Write one input file's jobs, stages, tasks, RDDs and accumulables into ``out_dir``."""
-    evs = events(spark, root)
-    jobs = job_inputs_of(evs).where(F.col("filename") == F.lit(filename))
-    keys = jobs.select(LP, "job_id")
-    stages = stages_of(evs).join(keys, [LP, "job_id"], "left_semi")
-    stage_keys = stages.select(LP, "stage_id").distinct()
-    tasks = ev.task_ends(evs).join(stage_keys, [LP, "stage_id"], "left_semi")
-    rdd = ev.rdds(ev.completed_stages(evs)).join(stage_keys, [LP, "stage_id"], "left_semi")
-    acc = ev.accumulables(tasks)
-    for name, df in {"jobs": jobs, "stages": stages, "tasks": tasks.select(*ev.TASK_COLUMNS),
-                     "rdds": rdd, "accumulables": acc}.items():
-        df.write.parquet(join_path(out_dir, name))
+def write_input_tables(spark: SparkSession, root: str, out_dir: str, filename: str | None = None) -> None:
+    """Write the jobs, stages, tasks, RDDs and accumulables of every input file, or of one, each file in its own folder."""
+    evs = stored_events(spark, root, *INPUT_PARTS, "tasks", "accumulables")
+    _write_by_input(tables_by_input(evs, filename=filename, every_stage=False), out_dir)
 
 
 def app_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per application log: jobs, failures, unfinished jobs, tasks and busy time."""
-    evs = events(spark, root)
-    apps = ev.applications(evs)
+    evs = stored_events(spark, root, *JOB_PARTS, "tasks")
+    logs = read_table(spark, root, "listener_events").select(LP).distinct()
+    apps = logs.join(ev.applications(ev.of_parts(evs, "applications")), LP, "left")
     started = ev.job_starts(evs).groupBy(LP).agg(F.count_distinct("job_id").alias("jobs_started"))
     finished = ev.jobs(evs, with_app_id=False).groupBy(LP).agg(
         F.count(F.lit(1)).alias("jobs_finished"),
@@ -287,7 +304,7 @@ def peak_overlap(spans: DataFrame, group: str, block_ms: int = 1 << 16) -> DataF
 
 def core_utilisation(spark: SparkSession, root: str) -> DataFrame:
     """Per application: the cores it was given and how many of them its tasks ever kept busy."""
-    evs = events(spark, root)
+    evs = stored_events(spark, root, "executors", "tasks")
     given = ev.of_type(evs, "SparkListenerExecutorAdded").groupBy(LP).agg(
         F.sum(F.col("e")["Executor Info"]["Total Cores"]).alias("cores"))
     tasks = ev.task_ends(evs).where("launch_time is not null and finish_time is not null").select(
@@ -303,7 +320,7 @@ def core_utilisation(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Every failed or killed task with its end reason."""
-    tasks = ev.task_ends(events(spark, root))
+    tasks = ev.task_ends(events(spark, root, "tasks"))
     return (tasks.where(F.col("failed") | F.col("killed"))
             .select(LP, "task_id", "stage_id", "stage_attempt", "host", "failed", "killed",
                     F.col("end_reason").alias("reason"), "class_name", "detail"))
@@ -311,7 +328,7 @@ def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_retries(spark: SparkSession, root: str) -> DataFrame:
     """Stages that needed more than one attempt, with the first failure reason."""
-    completed = ev.completed_stages(events(spark, root))
+    completed = ev.completed_stages(events(spark, root, "stages"))
     return (completed.groupBy(LP, "stage_id").agg(
         F.count_distinct("stage_attempt").alias("attempts"),
         F.count(F.when(F.col("failure_reason").isNotNull(), 1)).alias("failed_attempts"),
@@ -323,7 +340,7 @@ def stage_retries(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_metric_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per stage attempt and metric name: summed integer accumulable updates."""
-    tasks = ev.task_ends(events(spark, root))
+    tasks = ev.task_ends(events(spark, root, "tasks", "accumulables"))
     acc = (ev.accumulables(tasks, "stage_id", "stage_attempt").where(F.col("update").rlike(r"^-?[0-9]+$"))
            .withColumn("n", F.col("update").try_cast("long")).where(F.col("n").isNotNull()))
     return (acc.groupBy(LP, "stage_id", "stage_attempt", "name")
@@ -340,7 +357,7 @@ def job_time_by_input(spark: SparkSession, root: str) -> DataFrame:
 
 def unfinished_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Jobs that started but never ended, with planned and completed stage counts."""
-    evs = events(spark, root)
+    evs = stored_events(spark, root, "jobs", "stages")
     open_jobs = ev.job_starts(evs).join(ev.job_ends(evs), [LP, "job_id"], "left_anti")
     done = ev.completed_stages(evs).select(LP, "stage_id").distinct()
     planned = open_jobs.select(LP, "job_id", F.explode("stage_ids").alias("stage_id"))
@@ -374,7 +391,7 @@ def variant_labels_of(finished: DataFrame, offset: int = 0, block: int = 6,
 def variant_labels(spark: SparkSession, root: str, offset: int = 0, block: int = 6,
                    variants: tuple[str, ...] = DEFAULT_VARIANTS) -> DataFrame:
     """Jobs labelled with the reducer variant that ran them, by job-id blocks."""
-    return variant_labels_of(ev.jobs(events(spark, root), with_app_id=False), offset, block, variants)
+    return variant_labels_of(ev.jobs(stored_events(spark, root, "jobs"), with_app_id=False), offset, block, variants)
 
 
 def relative_times_of(spark: SparkSession, database: str, filename: str | None = None,
@@ -419,7 +436,7 @@ def variant_relative_times(spark: SparkSession, root: str, filename: str | None
 def variant_tasks(spark: SparkSession, root: str, offset: int = 0, block: int = 6,
                   variants: tuple[str, ...] = DEFAULT_VARIANTS) -> DataFrame:
     """Per log and variant: stages, tasks and task seconds, found through the jobs' stages."""
-    evs = events(spark, root)
+    evs = stored_events(spark, root, *STAGE_PARTS, "tasks")
     labels = variant_labels_of(ev.jobs(evs, with_app_id=False), offset, block, variants)
     stage_variant = (stages_of(evs).join(labels.select(LP, "job_id", "variant"), [LP, "job_id"], "inner")
                      .select(LP, "stage_id", "variant").distinct())
@@ -450,7 +467,7 @@ def task_locality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def round_job_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per application and input file: jobs, completed stage attempts and skipped stages."""
-    evs = events(spark, root)
+    evs = stored_events(spark, root, *INPUT_PARTS)
     jobs = job_inputs_of(evs).select(LP, "job_id", "filename")
     stage_rows = stages_of(evs)
     planned = ev.job_stages(ev.jobs(evs, with_app_id=False))

@@ -7,20 +7,21 @@ a DataFrame.  Every graph of the table is processed at once, keyed by
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph.functions.parsing import seconds_between
 from linkgraph.operators import graph as g
 from linkgraph.operators.components import ccf_trace, connected_components
 from linkgraph.operators.generate import requested_graphs
 from linkgraph.operators.topk import top_k_per_group
 from linkgraph.plans.run_logs import logged_counters
 from linkgraph.plans.text_graphs import edge_text_ingest
-from linkgraph.session import join_path, saved, scratch_dir
+from linkgraph.session import saved, scratch_dir
+from linkgraph.sources.run_log import parse_run_log, read_log_files, write_run_logs
 from linkgraph.sources.tables import read_table
 
 G = g.G
@@ -97,24 +98,20 @@ def component_label_changes(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, changes)
 
 
-STEP_NAMES = ["it_map", "it_groupby", "it_reduce", "ded_map", "ded_groupby", "ded_reduce"]
-
-
 def profile_log(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Run-log rows of a profiled component run: a start row, then six steps per round.
 
     Columns ``graph_id, loop_counter, command, length, accum, end_of_command``.
     ``length`` is the step's row count (symmetrised rows, nodes, pairs before
-    dedup, distinct pairs); ``accum`` is the round's counter on it_reduce and
-    ded_reduce.  Clock readings come from the driver as each step finished.
+    dedup, distinct pairs), 0 on start rows; ``accum`` is the round's counter on
+    it_reduce and ded_reduce.  Clock readings come from the driver as each step
+    finished.
     """
-    start = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    sizes = edges.groupBy(G).agg(F.count(F.lit(1)).alias("length"))
-    trace = ccf_trace(spark, edges, profile=True)
-    start_rows = sizes.select(G, F.lit(0).alias("loop_counter"), F.lit("start").alias("command"),
-                              F.col("length").cast("long"), F.lit(0).cast("long").alias("accum"),
-                              start.alias("end_of_command"))
+    trace = ccf_trace(spark, edges, profile=True, timed=True)
     zero = F.lit(0).cast("long")
+    start_rows = trace.where("round = 1").select(
+        G, F.lit(0).alias("loop_counter"), F.lit("start").alias("command"), zero.alias("length"), zero.alias("accum"),
+        F.col("started").alias("end_of_command"))
     def step(name: str, length: str, accum, clock: str):
         return F.struct(F.lit(name).alias("command"), F.col(length).alias("length"),
                         accum.alias("accum"), F.col(clock).alias("t"))
@@ -270,11 +267,60 @@ def catalog_edges(spark: SparkSession, root: str) -> DataFrame:
     return pairs.unionByName(text)
 
 
+def catalog_names(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "graph_catalog").select(F.col(G).cast("long"), "name")
+
+
+def timed_graph_runs(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`graph_runs` with the clock before and after each round."""
+    return ccf_trace(spark, catalog_edges(spark, root), timed=True).join(catalog_names(spark, root), G)
+
+
 def graph_runs(spark: SparkSession, root: str) -> DataFrame:
     """The round trace of every catalog graph that has edges, as one run log."""
-    catalog = read_table(spark, root, "graph_catalog").select(F.col(G).cast("long"), "name")
-    trace = ccf_trace(spark, catalog_edges(spark, root))
-    return trace.join(catalog, G, "inner").select(G, "name", "round", "new_pairs", "pairs")
+    return timed_graph_runs(spark, root).select(G, "name", "round", "new_pairs", "pairs")
+
+
+ALGORITHM = "dataframe"
+
+
+def trace_log(trace: DataFrame, name: str = "name") -> DataFrame:
+    """Run-log rows of a timed trace: per graph a start row, then one deduplicated round after the other."""
+    zero = F.lit(0).cast("long")
+
+    def row(number: Column, command: str, time: str, accum: Column, length: Column) -> Column:
+        return F.struct(number.cast("int").alias("loop_counter"), F.lit(command).alias("command"),
+                        F.col(time).alias("end_of_command"), accum.alias("accum"), length.alias("length"))
+
+    start = row(F.lit(0), "start", "started", zero, zero)
+    end = row(F.col("round"), "ded_reduce", "finished", F.col("new_pairs"), F.col("pairs"))
+    return trace.select(G, F.col(name).alias("filename"), F.lit(ALGORITHM).alias("algo_type"),
+                        F.inline(F.when(F.col("round") == 1, F.array(start, end)).otherwise(F.array(end))))
+
+
+def write_study(log: DataFrame, out_dir: str, study: str) -> None:
+    """Append the runs of all graphs to the run logs under ``out_dir`` as one file of this study."""
+    write_run_logs(log.withColumn("study", F.lit(study)), out_dir, "study", G)
+
+
+def named_profile_log(spark: SparkSession, root: str, edges: DataFrame) -> DataFrame:
+    """:func:`profile_log` with the fields that written run logs have."""
+    names = F.coalesce("name", F.col(G).cast("string")).alias("filename")
+    return profile_log(spark, edges).join(catalog_names(spark, root), G, "left").select(
+        G, names, F.lit(ALGORITHM).alias("algo_type"), "loop_counter", "command", "end_of_command", "accum", "length")
+
+
+def profiled_run_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Profile every catalog graph, write a CSV run log for each, and return what the files say.
+
+    One row per logged step, with the seconds since the step before.
+    """
+    out_dir = out_dir or scratch_dir(spark, "run-logs")
+    write_run_logs(named_profile_log(spark, root, catalog_edges(spark, root)), out_dir, G, G)
+    log, _ = parse_run_log(read_log_files(spark, out_dir))
+    before = F.lag("end_of_command").over(Window.partitionBy("log_file", "run_no").orderBy("seq"))
+    return log.select(F.regexp_extract("log_file", "/log=(-?[0-9]+)/", 1).cast("long").alias(G), "seq", "filename", "loop_counter",
+                      "command", "accum", "length", seconds_between(before, F.col("end_of_command")).alias("seconds"))
 
 
 def graph_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -286,12 +332,17 @@ def graph_requests(spark: SparkSession, root: str) -> DataFrame:
         F.col("request_id").cast("long"), nodes.alias("nodes"), density.alias("edges_per_node"), reason.alias("reason"))
 
 
+def timed_random_runs(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`random_graph_runs` with the clock before and after each round."""
+    requests = graph_requests(spark, root).where(F.col("reason").isNull()).drop("reason")
+    trace = ccf_trace(spark, saved(requested_graphs(requests), "requested-graphs"), timed=True)
+    return trace.join(requests.withColumnRenamed("request_id", G), G)
+
+
 def random_graph_runs(spark: SparkSession, root: str) -> DataFrame:
     """The round trace of a generated uniform graph for every request that can be made."""
-    requests = graph_requests(spark, root).where(F.col("reason").isNull()).drop("reason")
-    trace = ccf_trace(spark, saved(requested_graphs(requests), "requested-graphs"))
-    return trace.withColumnRenamed(G, "request_id").join(requests, "request_id").select(
-        "request_id", "nodes", "edges_per_node", (F.col("nodes") * F.col("edges_per_node")).alias("edges"),
+    return timed_random_runs(spark, root).select(
+        F.col(G).alias("request_id"), "nodes", "edges_per_node", (F.col("nodes") * F.col("edges_per_node")).alias("edges"),
         "round", "new_pairs", "pairs")
 
 
@@ -312,48 +363,41 @@ def logged_trace_check(spark: SparkSession, root: str) -> DataFrame:
     return trace_check_of(graph_runs(spark, root), logged_counters(spark, root))
 
 
-def write_run_log(log: DataFrame, out_dir: str, study: str = "graph_runs") -> None:
-    """Append a run log to the study's folder, as one CSV file with a header per call."""
-    log.coalesce(1).write.mode("append").option("header", True).csv(join_path(out_dir, study))
-
-
 def component_run_timing(spark: SparkSession, root: str) -> DataFrame:
-    """Wall time of each round and step of the labelling run over all stored graphs.
+    """Wall time of each round of the labelling run over all stored graphs.
 
-    Columns ``round, step, rows, changed, started, finished, seconds``: one
-    row per large-star or small-star step, timed by the driver around the
-    step's write, with the step's pair count and changed pairs.
+    Columns ``round, step, nodes, links, started, finished, seconds``: the nodes
+    still at work and the links left for the next round, timed by the driver
+    around the round's write.  The first round's step is ``join``, as it only
+    joins what each task sees; later ones are ``star`` steps.
     """
     timings: list = []
     connected_components(spark, stored_edges(spark, root), timings=timings)
-    df = spark.createDataFrame(
-        timings, "round int, step string, rows long, changed long, started timestamp, finished timestamp")
-    return df.withColumn("seconds", (F.unix_micros("finished") - F.unix_micros("started")) / 1e6)
+    df = spark.createDataFrame(timings, "round int, nodes long, links long, started timestamp, finished timestamp")
+    return df.select("round", F.when(F.col("round") == 1, "join").otherwise("star").alias("step"), "nodes", "links",
+                     "started", "finished", ((F.unix_micros("finished") - F.unix_micros("started")) / 1e6).alias("seconds"))
+
+
+DEDUP_METHODS = {"distinct": DataFrame.distinct, "group_by": g.group_pairs}
 
 
 def dedup_method_comparison(spark: SparkSession, root: str, repeats: int = 2) -> DataFrame:
     """Run time of deduplicating one round's emitted pairs by ``distinct`` against by grouping.
 
-    Both methods run over the same emitted bag of every stored graph (written
+    ``distinct`` drops copies before and after the shuffle; grouping moves every
+    pair.  Both run over the same emitted bag of every stored graph (written
     once first), each executed to a no-op sink ``repeats`` times; one row per
     method and repeat with the pair counts and seconds.
     """
-    path = scratch_dir(spark, "dedup-compare")
-    g.one_round_pairs(stored_edges(spark, root)).write.parquet(path)
-    bag = spark.read.parquet(path)
-    methods = {
-        "distinct": lambda df: df.distinct(),
-        "group_by": lambda df: df.groupBy(G, "src", "dst").agg(F.count(F.lit(1)).alias("copies")),
-    }
-    rows = []
-    input_pairs = bag.count()
-    for rep in range(1, repeats + 1):
-        for name, method in methods.items():
+    bag = saved(g.one_round_pairs(stored_edges(spark, root)), "emitted-pairs")
+    input_pairs, rows = bag.count(), []
+    for repeat in range(1, repeats + 1):
+        for name, method in DEDUP_METHODS.items():
             out = method(bag)
             start = time.perf_counter()
             out.write.format("noop").mode("overwrite").save()
             seconds = time.perf_counter() - start
-            rows.append((name, rep, input_pairs, out.count(), seconds))
+            rows.append((name, repeat, input_pairs, out.count(), seconds))
     return spark.createDataFrame(rows, "method string, repeat int, input_pairs long, output_pairs long, seconds double")
 
 

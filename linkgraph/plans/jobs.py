@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.operators.components import ccf_trace
 from linkgraph.plans import event_logs, graphs, run_logs, text_graphs
 from linkgraph.session import join_path, saved
 
@@ -59,29 +60,37 @@ def build_event_database(spark: SparkSession, root: str, out_dir: str) -> DataFr
     return event_logs.write_event_database(spark, root, out_dir)["jobs"]
 
 
+def append_convergence_trace(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Trace the stored edge sets, append the trace to the run logs, and return it."""
+    trace = ccf_trace(spark, graphs.stored_edges(spark, root), timed=True).join(graphs.catalog_names(spark, root), "graph_id", "left")
+    trace = saved(trace.withColumn("name", F.coalesce("name", F.col("graph_id").cast("string"))), "trace")
+    graphs.write_study(graphs.trace_log(trace), out_dir, "convergence_trace")
+    return trace.select("graph_id", "round", "new_pairs", "pairs")
+
+
 def append_graph_runs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Append the round traces of all catalog graphs to the run-log folder as CSV."""
-    runs = saved(graphs.graph_runs(spark, root), "graph-runs")
-    graphs.write_run_log(runs, out_dir, "graph_runs")
-    return runs.groupBy("graph_id").agg(F.max("round").alias("rounds"))
+    """Trace all catalog graphs, append the traces to the run logs, and return them."""
+    runs = saved(graphs.timed_graph_runs(spark, root), "graph-runs")
+    graphs.write_study(graphs.trace_log(runs), out_dir, "graph_runs")
+    return runs.select("graph_id", "name", "round", "new_pairs", "pairs")
 
 
 def append_step_profile(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Profile a component run over the stored graphs, append its log as CSV, and return it."""
-    log = saved(graphs.profile_log(spark, graphs.stored_edges(spark, root)), "step-profile")
-    graphs.write_run_log(log, out_dir, "step_profile")
+    """Profile a component run over the stored graphs, append it to the run logs, and return it."""
+    log = saved(graphs.named_profile_log(spark, root, graphs.stored_edges(spark, root)), "step-profile")
+    graphs.write_study(log, out_dir, "step_profile")
     return log
 
 
 def append_random_graph_runs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Append the traces of the requested random graphs as CSV; return the rejected requests with their reason."""
-    graphs.write_run_log(graphs.random_graph_runs(spark, root), out_dir, "random_graph_runs")
+    """Append the traces of the requested random graphs to the run logs; return the rejected requests with their reason."""
+    named = graphs.timed_random_runs(spark, root).withColumn("name", F.concat_ws("_", F.lit("random"), "nodes", "edges_per_node"))
+    graphs.write_study(graphs.trace_log(named), out_dir, "random_graph_runs")
     return graphs.graph_requests(spark, root).where(F.col("reason").isNotNull())
 
 
 def rerun_logged_graphs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Run the stored graphs again, append their traces and step profiles, and check them against the logged runs."""
-    runs = saved(graphs.graph_runs(spark, root), "graph-runs")
-    graphs.write_run_log(runs, out_dir, "graph_runs")
+    runs = append_graph_runs(spark, root, out_dir)
     append_step_profile(spark, root, out_dir)
     return graphs.trace_check_of(runs, run_logs.logged_counters(spark, root))

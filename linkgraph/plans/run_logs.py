@@ -24,7 +24,7 @@ from linkgraph.sources.tables import read_table
 CONFIG = ["filename", "algo_type", "edge_per_node", "nb_cores"]
 RUN = ["log_file", "run_no"]
 # Pipeline order of the six steps of a profiled round.
-STEP_ORDER = ["it_map", "it_groupby", "it_reduce", "ded_map", "ded_groupby", "ded_reduce"]
+STEP_ORDER = rl.STEPS[1:]
 # The three reducer variants compared by the study, in report order.
 VARIANTS = ["sorted", "min", "zip"]
 # Graph size table of the study: size in MiB -> (node id range, estimated edges).

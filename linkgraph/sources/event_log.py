@@ -9,6 +9,10 @@ job properties are a string map (keys contain dots); accumulable
 text, a number's literal, a list or object as compact JSON).  A field of an
 unexpected type is null and leaves the others as they are.  Whether a line is
 one JSON object, with nothing after it, is judged apart from those types.
+
+A query that reads events once parses them on the way.  One that reads them
+several times has them stored first (:func:`store_events`): split by type, with
+the fields of the parts it names, and never with the raw lines.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
 
 from linkgraph.functions.parsing import epoch_millis_to_timestamp, millis_diff_seconds
 from linkgraph.operators.skew import join_groups
+from linkgraph.session import scratch_dir
 
 # Listener event types the tables are built from, as written in the logs.
 KNOWN_EVENTS = [
@@ -92,24 +97,80 @@ EVENT_SCHEMA = StructType([
 LP = "log_path"
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """``log_path, line_no, value, is_object, event, e``.
+def _inside(name: str, *fields: str) -> list[str]:
+    return [f"{name}.{field}" for field in fields]
+
+
+_STAGE_NAMES = ("Stage ID", "Stage Attempt ID", "Stage Name", "Number of Tasks")
+
+# What a query can ask for: event types, and the fields that are read from them.
+PARTS = {
+    "applications": (["SparkListenerApplicationStart", "SparkListenerApplicationEnd"], ["App ID", "Timestamp"]),
+    "executors": (["SparkListenerExecutorAdded"], ["Executor Info"]),
+    "jobs": (["SparkListenerJobStart", "SparkListenerJobEnd"],
+             ["Job ID", "Submission Time", "Completion Time", "Stage IDs", "Job Result"]),
+    "job stages": (["SparkListenerJobStart"], _inside("Stage Infos", *_STAGE_NAMES)),
+    "properties": (["SparkListenerJobStart"], ["Properties"]),
+    "stages": (["SparkListenerStageCompleted"],
+               _inside("Stage Info", *_STAGE_NAMES, "Submission Time", "Completion Time", "Failure Reason", "Parent IDs")),
+    "rdds": (["SparkListenerStageCompleted"],
+             _inside("Stage Info.RDD Info", "RDD ID", "Name", "Callsite", "Number of Partitions", "Parent IDs")),
+    "tasks": (["SparkListenerTaskEnd"],
+              ["Stage ID", "Stage Attempt ID", "Task End Reason",
+               *_inside("Task Info", *(f for f in TASK_INFO.names if f != "Accumulables"))]),
+    "accumulables": (["SparkListenerTaskEnd"], ["Task Info.Accumulables"]),
+}
+
+
+def _pick(schema: StructType, paths: list[str]) -> StructType:
+    """The fields of a schema that dotted paths name, also inside arrays of structs."""
+    picked = []
+    for field in schema:
+        inner = [path.partition(".")[2] for path in paths if path.partition(".")[0] == field.name]
+        if inner and all(inner):
+            nested = field.dataType.elementType if isinstance(field.dataType, ArrayType) else field.dataType
+            nested = _pick(nested, inner)
+            picked.append(_f(field.name, ArrayType(nested) if isinstance(field.dataType, ArrayType) else nested))
+        elif inner:
+            picked.append(field)
+    return StructType(picked)
+
+
+def parse_events(lines: DataFrame, *parts: str) -> DataFrame:
+    """``log_path, line_no, value, is_object, event, e`` of every line.
 
     ``is_object`` tells whether the line is one JSON object, ``event`` is its
     type if that is a string, and ``e`` the parsed event struct without
-    properties that look like credentials.
+    properties that look like credentials.  With :data:`PARTS` named, ``e``
+    has only their fields.
     """
     # In brackets, anything after the object is an error or a second element.
     whole = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<Event variant>>")
     kind = F.get(F.col("whole"), F.lit(0))["Event"]
     is_string = F.schema_of_variant(kind) == "STRING"
-    parsed = F.from_json("value", EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    public = F.map_filter(F.col("e")["Properties"], lambda key, _: ~key.rlike(SECRET_KEY_PATTERN))
+    paths = [path for part in parts for path in PARTS[part][1]]
+    schema = _pick(EVENT_SCHEMA, ["Event", "_corrupt", *paths]) if parts else EVENT_SCHEMA
+    e = F.col("e")
+    if "Properties" in schema.names:
+        e = e.withField("Properties", F.map_filter(e["Properties"], lambda key, _: ~key.rlike(SECRET_KEY_PATTERN)))
+    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     return (lines.select(LP, "line_no", "value", whole.alias("whole"), parsed.alias("e"))
             .withColumn("is_object", F.coalesce((F.size("whole") == 1) & F.get("whole", F.lit(0)).isNotNull(), F.lit(False)))
             .select(LP, "line_no", "value", "is_object",
                     F.when(F.col("is_object") & is_string, F.try_variant_get(kind, "$", "string")).alias("event"),
-                    F.col("e").withField("Properties", public).dropFields("_corrupt").alias("e")))
+                    e.dropFields("_corrupt").alias("e")))
+
+
+def store_events(lines: DataFrame, *parts: str) -> DataFrame:
+    """``log_path, line_no, event, e`` of the events that :data:`PARTS` need, written to the scratch folder.
+
+    There is one folder per event type, so each later use reads its own events
+    only.  Raw lines and properties that look like credentials are not written.
+    """
+    events = of_parts(parse_events(lines, *parts), *parts).select(LP, "line_no", "e", "event")
+    path = scratch_dir(lines.sparkSession, "events")
+    events.write.partitionBy("event").parquet(path)
+    return lines.sparkSession.read.schema(events.schema).parquet(path)
 
 
 def without_secrets(text: Column) -> Column:
@@ -127,6 +188,11 @@ def of_type(events: DataFrame, name: str) -> DataFrame:
     return events.where(F.col("event") == F.lit(name))
 
 
+def of_parts(events: DataFrame, *parts: str) -> DataFrame:
+    """Readable events of the types that :data:`PARTS` need."""
+    return events.where(F.col("event").isin(sorted({name for part in parts for name in PARTS[part][0]})))
+
+
 def quarantine(events: DataFrame) -> DataFrame:
     """Unusable lines: ``log_path, line_no, reason, value``."""
     reason = (F.when(~is_json(), F.lit("not_json"))
@@ -152,12 +218,18 @@ def applications(events: DataFrame) -> DataFrame:
         F.min_by(F.when(end, e["Timestamp"]), F.when(end, F.col("line_no"))).alias("end_ms"))
 
 
+def _parsed(struct: Column, fields: StructType, names: dict[str, str]) -> list[Column]:
+    """Fields of a parsed struct under other names, as far as they were parsed."""
+    return [struct[name].alias(alias) for name, alias in names.items() if name in fields.names]
+
+
 def job_starts(events: DataFrame) -> DataFrame:
+    """Every job start; planned stages and properties only if they were parsed."""
     e = F.col("e")
+    more = {"Stage Infos": "stage_infos", "Properties": "properties"}
     return of_type(events, "SparkListenerJobStart").select(
-        LP, e["Job ID"].alias("job_id"), e["Submission Time"].alias("submission_ms"),
-        e["Stage IDs"].alias("stage_ids"), e["Stage Infos"].alias("stage_infos"),
-        e["Properties"].alias("properties"))
+        LP, e["Job ID"].alias("job_id"), e["Submission Time"].alias("submission_ms"), e["Stage IDs"].alias("stage_ids"),
+        *_parsed(e, events.schema["e"].dataType, more))
 
 
 def job_ends(events: DataFrame) -> DataFrame:
@@ -169,19 +241,18 @@ def job_ends(events: DataFrame) -> DataFrame:
 
 def jobs(events: DataFrame, with_app_id: bool = True) -> DataFrame:
     """Finished jobs: start joined to end on (log_path, job_id)."""
-    joined = job_starts(events).join(job_ends(events), [LP, "job_id"], "inner")
-    out = joined.select(
+    starts = job_starts(events)
+    out = starts.join(job_ends(events), [LP, "job_id"], "inner").select(
         LP, "job_id",
         epoch_millis_to_timestamp(F.col("submission_ms")).alias("submission_time"),
         epoch_millis_to_timestamp(F.col("completion_ms")).alias("completion_time"),
         millis_diff_seconds(F.col("submission_ms"), F.col("completion_ms")).alias("duration_s"),
-        "result", F.col("stage_ids"), "stage_infos", "properties")
+        "result", "stage_ids", *(c for c in ("stage_infos", "properties") if c in starts.columns))
     if not with_app_id:
         return out
-    apps = applications(events).select(LP, "app_id")
-    with_app = join_groups(out, apps, [LP])
-    missing = out.join(apps.select(LP), LP, "left_anti").withColumn("app_id", F.lit(None).cast("string"))
-    return with_app.unionByName(missing)
+    # Every log of a finished job has a job start, so each of them gets a row here.
+    logs = events.where(F.col("event").isin("SparkListenerApplicationStart", "SparkListenerJobStart"))
+    return join_groups(out, applications(logs).select(LP, "app_id"), [LP])
 
 
 def job_stages(finished_jobs: DataFrame) -> DataFrame:
@@ -194,7 +265,7 @@ def job_stages(finished_jobs: DataFrame) -> DataFrame:
 
 
 def completed_stages(events: DataFrame) -> DataFrame:
-    """Every completed stage attempt with its timing and RDD list."""
+    """Every completed stage attempt with its timing, and its RDD list if that was parsed."""
     s = F.col("e")["Stage Info"]
     return of_type(events, "SparkListenerStageCompleted").select(
         LP, s["Stage ID"].alias("stage_id"), s["Stage Attempt ID"].alias("stage_attempt"),
@@ -203,7 +274,7 @@ def completed_stages(events: DataFrame) -> DataFrame:
         epoch_millis_to_timestamp(s["Completion Time"]).alias("completion_time"),
         millis_diff_seconds(s["Submission Time"], s["Completion Time"]).alias("duration_s"),
         s["Failure Reason"].alias("failure_reason"), s["Parent IDs"].alias("parent_ids"),
-        s["RDD Info"].alias("rdd_info"))
+        *_parsed(s, events.schema["e"].dataType["Stage Info"].dataType, {"RDD Info": "rdd_info"}))
 
 
 def stages(completed: DataFrame, planned: DataFrame) -> DataFrame:
@@ -224,7 +295,7 @@ def rdds(completed: DataFrame) -> DataFrame:
 
 
 def task_ends(events: DataFrame) -> DataFrame:
-    """Every task-end event, flattened, with the accumulable list kept."""
+    """Every task-end event, flattened, with its list of accumulables if that was parsed."""
     e = F.col("e")
     t = e["Task Info"]
     r = e["Task End Reason"]
@@ -239,7 +310,7 @@ def task_ends(events: DataFrame) -> DataFrame:
         millis_diff_seconds(t["Launch Time"], t["Finish Time"]).alias("duration_s"),
         r["Reason"].alias("end_reason"), r["Class Name"].alias("class_name"),
         F.coalesce(r["Description"], r["Kill Reason"]).alias("detail"),
-        t["Accumulables"].alias("accumulables"))
+        *_parsed(t, events.schema["e"].dataType["Task Info"].dataType, {"Accumulables": "accumulables"}))
 
 
 TASK_COLUMNS = [LP, "task_id", "stage_id", "stage_attempt", "index", "attempt", "executor_id", "host",

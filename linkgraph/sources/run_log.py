@@ -17,11 +17,14 @@ line (from 1) and ``seq`` is the 0-based position of the line in its run,
 both over valid lines in ``line_no`` order.  Positions are computed in
 blocks of lines (:mod:`linkgraph.operators.indexing`), so a huge file is not
 numbered by a single task.
+
+Logs are written in the same layout (:func:`write_run_logs`), so later runs can
+be analysed beside earlier ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions.parsing import INTEGER_PATTERN
@@ -38,6 +41,11 @@ RUN_LOG_COLUMNS = ["log_file", "run_no", "seq", "path", "filename", "algo_type",
                    "nb_cores", "loop_counter", "command", "end_of_command", "accum", "length"]
 
 
+# The layout that logs are written in, and the steps of a round in order.
+WRITTEN_FIELDS = ["filename", "algo_type", "loop_counter", "command", "end_of_command", "accum", "length"]
+STEPS = ["start", "it_map", "it_groupby", "it_reduce", "ded_map", "ded_groupby", "ded_reduce"]
+
+
 def parse_time(col) -> F.Column:
     """end_of_command in either layout as a timestamp, else null."""
     return (F.when(col.rlike(PLAIN_TIME_PATTERN), F.try_to_timestamp(col, F.lit(PLAIN_TIME_FORMAT)))
@@ -94,3 +102,28 @@ def parse_run_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "path", F.substring_index("path", "/", -1).alias("filename"), "algo_type", "edge_per_node",
         "nb_cores", "loop_counter", "command", "end_of_command", "accum", "length")
     return run_log, quarantine
+
+
+def write_run_logs(log: DataFrame, out_dir: str, file_key: str, run_key: str) -> None:
+    """Append run-log rows to ``out_dir`` as CSV files with a header, one for each value of ``file_key``.
+
+    ``log`` holds :data:`WRITTEN_FIELDS`; the rows with one ``run_key`` are a
+    run and stay together, in the order of rounds and steps.  Characters of a
+    file name that the layout has no room for become underscores.
+    """
+    step = F.array_position(F.array(*map(F.lit, STEPS)), F.col("command"))
+    text = {"filename": F.regexp_replace("filename", r"[,/\r\n]", "_"),
+            "end_of_command": F.date_format("end_of_command", PLAIN_TIME_FORMAT)}
+    order = [file_key, run_key, "loop_counter", step]
+    (log.repartition(file_key).sortWithinPartitions(*order)
+     .select(F.col(file_key).alias("_file"), *(text.get(name, F.col(name)).alias(name) for name in WRITTEN_FIELDS))
+     .withColumnRenamed("_file", "log").write.mode("append").partitionBy("log")
+     .csv(out_dir, header=True, quote="\0", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all log files under ``path``: ``log_file, line_no, value``."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("log_file"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("order"))
+    return position_in_group(lines, ["log_file"], ["order"], F.col("start"), "line_no").select("log_file", "line_no", "value")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.session import join_path, saved
+from linkgraph.session import join_path
 from linkgraph.sources import event_log as ev
 from linkgraph.streaming.feed import read_batches, run_stream, write_batch
 
@@ -71,7 +71,7 @@ def run_monitor(spark: SparkSession, source: str, out_dir: str, files_per_batch:
     facts_dir = join_path(out_dir, "facts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(job_facts(saved(ev.parse_events(batch), "monitor-events")), facts_dir, batch_id)
+        write_batch(job_facts(ev.store_events(batch, "applications", "jobs", "stages", "tasks")), facts_dir, batch_id)
         facts = read_batches(spark, facts_dir, FACTS).where(F.col("batch") <= batch_id)
         news = facts.where(F.col("batch") == batch_id).select(LP).distinct()
         write_batch(job_progress(facts.join(news, LP, "left_semi")), join_path(out_dir, "monitor"), batch_id)
