@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from linkgraph.operators.indexing import line_block, position_in_group
 from linkgraph.operators.intervals import interval_join
@@ -201,11 +200,11 @@ def write_event_database(spark: SparkSession, root: str, out_dir: str,
 
 def read_event_table(spark: SparkSession, out_dir: str, name: str, filename: str | None = None) -> DataFrame:
     """Read one table of a written event database; with ``filename``, only that input file's partition."""
-    path = join_path(out_dir, name)
-    found = spark.read.parquet(path).schema
-    # Folder names are text, whatever they look like, and the one for an empty name reads as null.
-    schema = StructType([StructField(f.name, StringType() if f.name == "filename" else f.dataType) for f in found])
-    table = spark.read.schema(schema).parquet(path)
+    # The columns follow from the queries, so a table without rows can be read as well,
+    # and names of input files stay text whatever they look like.
+    no_lines = spark.createDataFrame([], "log_path string, line_no long, value string")
+    table = spark.read.schema(tables_by_input(ev.parse_events(no_lines))[name].schema).parquet(join_path(out_dir, name))
+    # The folder for an empty name reads as null.
     if filename is not None:
         table = table.where(F.col("filename") == filename if filename else F.col("filename").isNull())
     return table.withColumn("filename", F.coalesce("filename", F.lit("")))

@@ -53,8 +53,27 @@ def test_jobs_meet_every_run_whose_span_holds_them(spark, made_up):
     assert sorted(map(tuple, got)) == [(1, 1, "min"), (1, 2, "zip"), (2, 2, "zip"), (3, 2, "zip")]
 
 
-def test_tables_of_one_input(spark, made_up):
-    rows = event_logs.input_tables(spark, made_up).select("task_id", "job_id", "stage_id", "duration_s", "accumulables")
-    assert sorted(map(tuple, rows.collect())) == [(10 + job, job, job, 0.5, job) for job in range(1, 5)]
+def test_tables_of_every_input(spark, made_up, tmp_dir):
+    rows = event_logs.input_tables(spark, made_up).select("filename", "task_id", "job_id", "stage_id", "duration_s", "accumulables")
+    want = [("a.txt" if job == 0 else "b.txt", 10 + job, job, job, 0.5, job) for job in range(5)]
+    assert sorted(map(tuple, rows.collect())) == want
     only = event_logs.input_tables(spark, made_up, "a.txt").collect()
     assert [(r.task_id, r.accumulables) for r in only] == [(10, 0)]
+    out = os.path.join(tmp_dir, "tables")
+    event_logs.write_input_tables(spark, made_up, out)
+    counts = {name: len(want) for name in ("jobs", "stages", "tasks", "rdds")} | {"accumulables": sum(range(5))}
+    for name, count in counts.items():
+        # The first job's task has no accumulables.
+        folders = {d for d in os.listdir(os.path.join(out, name)) if d.startswith("filename=")}
+        assert folders == {"filename=b.txt"} | ({"filename=a.txt"} if name != "accumulables" else set())
+        assert event_logs.read_event_table(spark, out, name).count() == count
+
+
+def test_written_tables_keep_odd_input_names(spark, tmp_dir):
+    # Made-up names: one like a number, an empty one (its path ends in a slash), and one with a blank.
+    names = ["007", "", "my file"]
+    spark.createDataFrame([(k, n) for k, n in enumerate(names)], "job_id long, filename string").write.partitionBy(
+        "filename").parquet(os.path.join(tmp_dir, "jobs"))
+    assert {r.job_id: r.filename for r in event_logs.read_event_table(spark, tmp_dir, "jobs").collect()} == dict(enumerate(names))
+    for job, name in enumerate(names):
+        assert [r.job_id for r in event_logs.read_event_table(spark, tmp_dir, "jobs", name).collect()] == [job]

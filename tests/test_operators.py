@@ -1,12 +1,14 @@
 """Skew-safe operators against their plain Spark equivalents."""
 
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.indexing import position_in_group
 from linkgraph.operators.intervals import interval_join
+from linkgraph.operators.graph import group_pairs
 from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
 
@@ -64,3 +66,15 @@ def test_interval_join_equals_brute_force(spark):
                      .select("k", "x", "n").collect()))
     want = sorted((k, x, n) for k, x in points for n, (k2, a, b) in enumerate(ivals) if k == k2 and a <= x <= b)
     assert got == want
+
+
+def test_grouping_moves_every_pair(spark):
+    pairs = spark.createDataFrame([(1, 2, 1), (1, 2, 1), (1, 3, 1)], "graph_id long, src long, dst long")
+    assert sorted(map(tuple, group_pairs(pairs).collect())) == [(1, 2, 1, 2), (1, 3, 1, 1)]
+
+    def steps(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return re.findall("HashAggregate|Exchange", plan)[::-1]
+
+    # From the scan upwards: grouping moves the pairs first, distinct combines them first.
+    assert steps(group_pairs(pairs))[0] == "Exchange" and steps(pairs.distinct())[0] == "HashAggregate"
