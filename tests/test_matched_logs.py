@@ -77,3 +77,10 @@ def test_written_tables_keep_odd_input_names(spark, tmp_dir):
     assert {r.job_id: r.filename for r in event_logs.read_event_table(spark, tmp_dir, "jobs").collect()} == dict(enumerate(names))
     for job, name in enumerate(names):
         assert [r.job_id for r in event_logs.read_event_table(spark, tmp_dir, "jobs", name).collect()] == [job]
+
+
+def test_variants_by_blocks_of_jobs(spark, made_up):
+    totals = event_logs.variant_job_totals(spark, made_up, block=2).select("variant", "jobs", "job_s")
+    assert sorted(map(tuple, totals.collect())) == [("min", 2, 2.0), ("sorted", 2, 2.0), ("zip", 1, 1.0)]
+    tasks = event_logs.variant_tasks(spark, made_up, offset=1, block=2).select("variant", "stages", "tasks", "task_s")
+    assert sorted(map(tuple, tasks.collect())) == [("min", 2, 2, 1.0), ("sorted", 2, 2, 1.0)]

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from brute import ccf_trace
 from linkgraph.plans import event_logs, graphs, jobs
 from linkgraph.session import checkpoint_root, find_paths
 from linkgraph.sources.run_log import parse_run_log, read_log_files
@@ -47,6 +48,8 @@ def test_traces_are_appended_and_read_back(spark, few_graphs):
     out = os.path.join(few_graphs, "logs")
     trace = jobs.append_convergence_trace(spark, few_graphs, out).collect()
     runs = jobs.append_graph_runs(spark, few_graphs, out).collect()
+    stored = [(1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 9, 9), (3, 5, 6), (3, 6, 5)]
+    assert sorted((r.graph_id, r["round"], r.new_pairs, r.pairs) for r in runs) == sorted(ccf_trace(stored))
     jobs.append_step_profile(spark, few_graphs, out)
     log = written(spark, out)
     per_study = log.where("command = 'ded_reduce'").groupBy(F.regexp_extract("log_file", "log=([a-z_]+)", 1).alias("study")).agg(
