@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from linkgraph.llm.words import find_words, text_chunks
 from linkgraph.session import join_path, scratch_dir
 
-# Characters of test items that one automaton may hold.  More items are worked
-# off in several passes over the documents, one automaton at a time.
-MAX_ITEM_CHARS = 20_000_000
+# Characters of test items that one automaton may hold; so many take about 250 MB
+# and 3 seconds in every Python worker.  More items are worked off in several
+# passes over the documents, one automaton at a time.
+MAX_ITEM_CHARS = 2_000_000
 
 _RESULT = {"n_words": "long", "n_hit": "long", "item_ids": "array<string>",
            "spans": "array<struct<start:long,end:long>>"}
@@ -30,7 +31,7 @@ _RESULT = {"n_words": "long", "n_hit": "long", "item_ids": "array<string>",
 class ItemAutomaton:
     """Suffix automaton over several word sequences, with what each state tells of the items."""
 
-    def __init__(self, items: list[tuple[str | None, list[int]]], window: int):
+    def __init__(self, items: list[tuple[int, list[int]]], window: int):
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link = [-1]
@@ -120,7 +121,7 @@ class ItemAutomaton:
         return items
 
 
-def _numbered(items: list[tuple[str | None, str]]) -> tuple[np.ndarray, list[tuple[str | None, list[int]]]]:
+def _numbered(items: list[tuple[int, str]]) -> tuple[np.ndarray, list[tuple[int, list[int]]]]:
     """The sorted vocabulary of the items, and each item as places in it."""
     words = [(item_id, find_words(data, offsets).hashes) for item_id, text in items
              for _, data, offsets in text_chunks(pa.array([text], pa.string()))]
@@ -158,7 +159,7 @@ def _merge(old: list[dict], hit: np.ndarray, starts: np.ndarray, ends: np.ndarra
 
 
 def _pass(documents: DataFrame, items: list, text: str, window: int) -> DataFrame:
-    """One pass of the documents through the automaton of ``items``."""
+    """One pass of the documents through the automaton of ``items``, each a text and the ids that have it."""
     shared = documents.sparkSession.sparkContext.broadcast(items)
     again = "spans" in documents.columns
     keep = [f for f in documents.schema if f.name not in _RESULT]
@@ -166,20 +167,21 @@ def _pass(documents: DataFrame, items: list, text: str, window: int) -> DataFram
     schema = T.StructType([*keep, *added])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, numbered = _numbered(shared.value)
+        names = [ids for _, ids in shared.value]
+        vocabulary, numbered = _numbered([(k, said) for k, (said, _) in enumerate(shared.value)])
         automaton = ItemAutomaton(numbered, window)
         for batch in batches:
             texts = batch.column(text)
             before = batch.select(list(_RESULT)).to_pylist() if again else None
             out = {name: [] for name in _RESULT}
-            for row, (n_words, found, ids) in enumerate(_scan_documents(texts, vocabulary, automaton)):
+            for row, (n_words, found, places) in enumerate(_scan_documents(texts, vocabulary, automaton)):
                 old = before[row] if again else {"n_hit": 0, "item_ids": [], "spans": []}
                 n_hit, spans = old["n_hit"], old["spans"]
                 if found:
                     n_hit, spans = _merge(old["spans"], *found)
                 out["n_words"].append(n_words)
                 out["n_hit"].append(n_hit)
-                out["item_ids"].append(sorted({*old["item_ids"], *(i for i in ids if i is not None)}))
+                out["item_ids"].append(sorted({*old["item_ids"], *(i for k in places for i in names[k])}))
                 out["spans"].append(spans)
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             types = [pa.int64(), pa.int64(), pa.list_(pa.string()), span]
@@ -204,7 +206,9 @@ def find_overlaps(spark: SparkSession, documents: DataFrame, items: DataFrame, *
     words.  Every document row comes back once, repeated rows included.
     """
     documents = documents.drop(*_RESULT)
-    wanted = items.select(F.col(item_id).cast("string").alias("i"), F.col(item_text).alias("t")).where("t is not null")
+    # Repeated texts are one item with several ids; null ids are left out of the lists.
+    wanted = (items.where(F.col(item_text).isNotNull()).groupBy(F.col(item_text).alias("t"))
+              .agg(F.collect_set(F.col(item_id).cast("string")).alias("ids")))
     total = wanted.agg(F.sum(F.length("t"))).first()[0] or 0
     passes = max(1, -(-total // max_item_chars))
     for k in range(passes):

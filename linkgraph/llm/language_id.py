@@ -22,7 +22,7 @@ from linkgraph.session import join_path
 BUCKETS = 1 << 15
 NGRAMS = (1, 2, 3)
 UNDETERMINED = "und"
-# About so many labelled documents per language are used for training.
+# About so many different labelled texts per language are used for training.
 TRAINING_DOCUMENTS = 2000
 
 _FACTORS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
@@ -78,18 +78,18 @@ def train_language_model(documents: DataFrame, text: str = "text", language: str
                          per_language: int = TRAINING_DOCUMENTS, smoothing: float = 0.5) -> LanguageModel:
     """Learn from labelled rows; those without a text or a language don't count.
 
-    Each language contributes about ``per_language`` documents, chosen by a
-    hash of their text.  The driver receives at most BUCKETS counts per
+    Each language contributes about ``per_language`` different texts, chosen by
+    a hash; copies count once.  The driver receives at most BUCKETS counts per
     language.  Without any labelled row the model knows no language.
     """
     labelled = documents.select(F.col(text).alias("t"), F.col(language).alias("l")).where("t is not null and l is not null")
-    sizes = {r["l"]: r["n"] for r in labelled.groupBy("l").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["l"]: r["n"] for r in labelled.groupBy("l").agg(F.count_distinct(F.xxhash64("t")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.empty(0), np.empty((BUCKETS + 1, 0), np.float32))
     shares = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))))
     draw = F.shiftrightunsigned(F.xxhash64("t"), 11) / F.lit(float(1 << 53))
-    sample = labelled.where(draw < shares[F.col("l")])
+    sample = labelled.where(draw < shares[F.col("l")]).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), BUCKETS + 1), np.int64)
@@ -138,13 +138,16 @@ def predict_language(documents: DataFrame, model: LanguageModel, text: str = "te
         languages, priors, weights = shared.value
         names = np.array([*languages, UNDETERMINED], object)
         tables = letter_table()
+        by_language = np.ascontiguousarray(weights.T)
         for batch in batches:
             best, sure, mean = [], [], []
             for grams, bounds, has_letter in _documents(batch.column(text), tables):
                 some = np.flatnonzero(np.diff(bounds))
                 logs = np.zeros((len(has_letter), len(languages)))
-                for bucket in grams if languages else []:
-                    logs[some] += np.add.reduceat(weights[bucket], bounds[some], axis=0)
+                # One language at a time, so that a long text needs room for one number per letter.
+                for bucket in grams if len(some) else []:
+                    for k, column in enumerate(by_language):
+                        logs[some, k] += np.add.reduceat(column[bucket], bounds[some], dtype=np.float64)
                 n = sum(np.add.reduceat((b < BUCKETS).astype(np.int64), bounds[some]) for b in grams) if len(some) else 0
                 sizes = np.ones(len(has_letter))
                 sizes[some] = n

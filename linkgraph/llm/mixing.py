@@ -98,12 +98,14 @@ def mix_sources(spark: SparkSession, rows: DataFrame, tokens: Column, *, source:
     last = (measured.join(ends, ["_source", "_block"]).withColumn("running", running)
             .where("running >= left").groupBy("_source").agg(F.min("_draw").alias("last")))
     wanted.join(last, "_source", "left").select("_source", "weight", "whole", "last").write.parquet(join_path(folder, "mixture"))
-    mixture = spark.read.parquet(join_path(folder, "mixture"))
-    partial = F.when(F.col("_draw") <= F.col("last"), 1).otherwise(0)
+    # The rows' own columns may have the same names.
+    helpers = {name: f"_mixture_{name}" for name in ("weight", "whole", "last")}
+    mixture = spark.read.parquet(join_path(folder, "mixture")).withColumnsRenamed(helpers)
+    partial = F.when(F.col("_draw") <= F.col("_mixture_last"), 1).otherwise(0)
     return (rows.join(mixture, "_source", "left")
-            .withColumns({"weight": F.coalesce("weight", F.lit(0.0)), "place": F.col("_draw"),
-                          "copies": F.coalesce(F.col("whole") + partial, F.lit(1)).cast("int")})
-            .drop("_source", "_draw", "_block", "whole", "last"))
+            .withColumns({"weight": F.coalesce("_mixture_weight", F.lit(0.0)), "place": F.col("_draw"),
+                          "copies": F.coalesce(F.col("_mixture_whole") + partial, F.lit(1)).cast("int")})
+            .drop("_source", "_draw", "_block", *helpers.values()))
 
 
 def word_count(text: str = "text") -> Column:

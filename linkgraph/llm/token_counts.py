@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgraph.session import join_path
+from linkgraph.session import join_path, saved
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's makers split a text before merging bytes.
@@ -60,9 +60,10 @@ def length_histogram(counted: DataFrame, tokens: str = "n_tokens", block: int =
     Lengths are summed in blocks, then the blocks' sums are added up.  An empty
     table gives no rows; rows with a null length don't count.
     """
-    lengths = (counted.where(F.col(tokens).isNotNull()).groupBy(F.col(tokens).alias("length"))
-               .agg(F.count(F.lit(1)).alias("documents"))
-               .withColumn("part", F.floor(F.col("length") / block)))
+    # Written, since it is read twice and the texts should be encoded only once.
+    lengths = saved(counted.where(F.col(tokens).isNotNull()).groupBy(F.col(tokens).alias("length"))
+                    .agg(F.count(F.lit(1)).alias("documents"))
+                    .withColumn("part", F.floor(F.col("length") / block)), "length-histogram")
     size = F.col("length") * F.col("documents")
     longer = Window.orderBy(F.col("part").desc()).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (lengths.groupBy("part").agg(F.sum("documents").alias("d"), F.sum(size).alias("t"))

@@ -48,6 +48,11 @@ def test_mixture_meets_its_target(spark):
     weights = {r.source: r.weight for r in got}
     total = sum(taken.values())
     assert all(taken[s] / total == pytest.approx(weights[s], abs=0.01) for s in repeats)
+    # Columns that the documents have already don't get in the way.
+    clashing = documents.selectExpr("*", "1 as whole", "2 as last", "3 as weight", "4 as tokens")
+    again = mix_sources(spark, clashing, word_count(), max_repeats=3.0).collect()
+    assert {r.doc_id: (r.copies, r.weight) for r in again} == {r.doc_id: (r.copies, r.weight) for r in got}
+    assert {(r.whole, r.last, r.tokens) for r in again} == {(1, 2, 4)}
     flat = mix_sources(spark, documents.where("source != 'blank'"), word_count(), entropy=1.0)
     assert {round(r.weight, 3) for r in flat.collect()} == {0.5}
     assert mix_sources(spark, documents.limit(0), word_count(), entropy=0.9).count() == 0
