@@ -1,36 +1,16 @@
 """Uniform random edge lists, generated in parallel.
 
-Endpoints are uniform on 1..n and never equal; duplicate and reciprocal
-edges are allowed, and about ``num_nodes * edges_per_node`` rows are made.
-Each row's endpoints are hashes of its row id and the seed, so the output
-does not depend on how many partitions or tasks produce it, and a lost task
-recomputes exactly the same rows.
+Endpoints are uniform on 1..n and never equal; repeated and reciprocal edges
+are allowed.  Edges follow from digests of their numbers, so the output does
+not depend on how many tasks make it, and a lost task makes the same rows again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def random_graph(spark: SparkSession, num_nodes: int, edges_per_node: int, seed: int = 1,
-                 graph_id: int = 0, partitions: int | None = None) -> DataFrame:
-    """``graph_id, src, dst`` with ``num_nodes * edges_per_node`` uniform random edges."""
-    if num_nodes < 2:
-        raise ValueError("a graph without self-loops needs at least two nodes")
-    if edges_per_node < 0:
-        raise ValueError("edges_per_node must not be negative")
-    rows = num_nodes * edges_per_node
-    ids = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(0, rows)
-    h1 = F.xxhash64(F.col("id"), F.lit(seed))
-    h2 = F.xxhash64(F.col("id"), F.lit(seed + 1))
-    src = F.pmod(h1, F.lit(num_nodes)) + 1
-    # An offset in 1..n-1 from src, wrapped around, is never src itself.
-    dst = F.pmod(src - 1 + 1 + F.pmod(h2, F.lit(num_nodes - 1)), F.lit(num_nodes)) + 1
-    return ids.select(F.lit(graph_id).cast("long").alias("graph_id"), src.cast("long").alias("src"),
-                      dst.cast("long").alias("dst"))
-
-
 def requested_graphs(requests: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Edges of one uniform random graph per request: ``graph_id, src, dst``.
 
