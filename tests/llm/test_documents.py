@@ -14,8 +14,9 @@ from linkgraph.llm.fingerprints import PrefixHashes, fingerprint_texts
 from linkgraph.llm.language_id import keep_known_languages, predict_language, train_language_model
 from linkgraph.llm.license_scan import scan_licenses
 from linkgraph.llm.near_duplicates import drop_near_duplicates, group_duplicates
-from linkgraph.llm.ngram_lm import RisingSequence, score_texts
+from linkgraph.llm.ngram_lm import RisingSequence, score_texts, word_endings
 from linkgraph.llm.token_counts import length_histogram
+from linkgraph.llm.words import NOT_SPACE, Words, find_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ODD = [None, "", "  \n", "!!! ???", "one", "É À ü", "İK k 漢字 😀", "x" * 5000, "one"]
@@ -142,8 +143,14 @@ def test_rising_sequences_find_their_members():
         assert (RisingSequence.encode(values, limit).find(asked) == want).all()
 
 
-def test_scores_match_counts(spark, monkeypatch):
-    monkeypatch.setattr("linkgraph.llm.ngram_lm.FREQUENT_WORDS", 5)
+def ending(word):
+    data = np.frombuffer(word, np.uint8)
+    return int(word_endings(data, Words(np.array([0]), np.array([len(word)]), None, None))[0])
+
+
+def test_scores_match_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr("linkgraph.llm.ngram_lm.FREQUENT_WORDS", 9)
+    monkeypatch.setattr("linkgraph.llm.ngram_lm.OWN_CLASSES", 5)
     rnd = random.Random(6)
     texts = ODD + [prose(rnd, rnd.randint(1, 40), "abc") for _ in range(60)]
     split = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -151,13 +158,53 @@ def test_scores_match_counts(spark, monkeypatch):
     counts = collections.Counter(w for k, t in enumerate(tokens) if k % 4 for w in t)
     n, v = sum(counts.values()), len(counts)
     got = {r.doc_id: r for r in score_texts(spark, frame(spark, texts), F.col("doc_id") % 4 != 0).collect()}
+    # Ties among the most frequent words are broken by their hashes.
+    def hashed(word):
+        return int(find_words(np.frombuffer(word, np.uint8), np.array([0, len(word)]), NOT_SPACE).hashes.view(np.int64)[0])
+
+    own = sorted(set(counts) - {b"\n"}, key=lambda w: (-counts[w], hashed(w)))[:5]
+
+    def kind(word):
+        return word if word in own or word == b"\n" else ending(word)
+
+    sizes = collections.Counter()
+    for word in counts:
+        sizes[kind(word)] += counts[word] + 1
+    pairs = collections.Counter((kind(a), kind(b)) for k, t in enumerate(tokens) if k % 4 for a, b in zip([b"\n", *t], t))
+    after, singles, following = collections.Counter(), collections.Counter(), collections.Counter()
+    for (a, b), c in pairs.items():
+        after[a] += c
+        following[a] += 1
+        singles[b] += c
+
+    def probability(a, b):
+        low = (singles[b] + len(singles) / 2048) / (n + len(singles))
+        return (pairs[a, b] + following[a] * low) / (after[a] + following[a]) if after[a] else low
+
     for k, said in enumerate(tokens):
         assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(said), sum(w in counts for w in said), n)
         assert got[k].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in said))
-        assert -1e6 < got[k].score < 0
+        want = sum(math.log10(probability(kind(a), kind(b))) for a, b in zip([b"\n", *said], said))
+        want += sum(math.log10((counts[w] + 1) / (sizes[kind(w)] + 1)) for w in said if not isinstance(kind(w), bytes))
+        assert got[k].score == pytest.approx(want, rel=0.01)
     assert score_texts(spark, frame(spark, texts), F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_words_out_of_order_score_lower(spark):
+    rnd = random.Random(11)
+    follow = {w: rnd.sample("abcdefghijklmnop", 3) for w in "abcdefghijklmnop"}
+    texts = []
+    for _ in range(300):
+        said = [rnd.choice("abcdefghijklmnop")]
+        while len(said) < 40:
+            said.append(rnd.choice(follow[said[-1]]))
+        texts.append(" ".join(said))
+    texts += [" ".join(rnd.sample(t.split(), 40)) for t in texts[:100]]
+    got = {r.doc_id: r for r in score_texts(spark, frame(spark, texts), F.col("doc_id").between(100, 299)).collect()}
+    assert all(got[k].score > got[300 + k].score + 5 for k in range(100))
+    assert all(got[k].base_score == pytest.approx(got[300 + k].base_score) for k in range(100))
+
+
 def test_license_phrases_match_brute_force(spark):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     texts = ODD + ["Under the MIT License. Under THE mit-license!", "Apache License, Version 2.0", "CC BY-NC 4.0 cc by nc",
