@@ -9,7 +9,7 @@ the first-appearance rule of :func:`input_stage_ranges`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.indexing import line_block, position_in_group
@@ -36,9 +36,9 @@ def events(spark: SparkSession, root: str, *parts: str) -> DataFrame:
     return ev.parse_events(read_table(spark, root, "listener_events"), *parts)
 
 
-def stored_events(spark: SparkSession, root: str, *parts: str) -> DataFrame:
+def stored_events(spark: SparkSession, root: str, *parts: str, table: str = "listener_events") -> DataFrame:
     """Events with the fields of ``parts``, parsed once and written for queries that read them several times."""
-    return ev.store_events(read_table(spark, root, "listener_events"), *parts)
+    return ev.store_events(read_table(spark, root, table), *parts)
 
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +317,66 @@ def core_utilisation(spark: SparkSession, root: str) -> DataFrame:
                     F.when(room != 0, F.col("task_s") / room).alias("busy_share")))
 
 
+def charge_time(tasks: DataFrame, group: str, block_ms: int = 1 << 16) -> DataFrame:
+    """``group, file, wall_s, alone_s``: each group's busy time, shared out among the files of its tasks.
+
+    ``tasks`` holds ``group, files, start_ms, end_ms``; ``files`` is an array of
+    different names.  Every instant is shared equally among the tasks running
+    then, and a task's share equally among its files.  ``alone_s`` is the time
+    in which all running tasks had this one file only.
+
+    The time between two changes counts ``1 / running tasks`` for each of them,
+    so a task's share is the difference of two running sums.  These are made
+    block by block, and no task holds more than the changes of one block.
+    """
+    tasks = tasks.where("end_ms > start_ms")
+    names = tasks.select(group, F.explode("files").alias("file")).distinct()
+    numbers = names.withColumn("number", F.row_number().over(Window.partitionBy(group).orderBy("file")).cast("long"))
+    single = F.when(F.size("files") == 1, F.col("files")[0]).alias("file")
+    marked = tasks.select(group, "start_ms", "end_ms", single).join(numbers, [group, "file"], "left").fillna(0, "number")
+    # All running tasks have the same number if the sum of squares is as small as it can be.
+    def change(time: str, sign: int) -> Column:
+        number = F.col("number")
+        return F.struct(F.col(time).alias("at"), F.lit(sign).alias("tasks"), (number * sign).alias("sum"), (number * number * sign).alias("squares"))
+
+    counts = ["tasks", "sum", "squares"]
+    changes = saved(marked.select(group, F.inline(F.array(change("start_ms", 1), change("end_ms", -1)))).groupBy(group, "at").agg(
+        *(F.sum(c).alias(c) for c in counts)).withColumn("block", F.floor(F.col("at") / block_ms)), "task-changes")
+    before = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = changes.groupBy(group, "block").agg(F.min("at").alias("begin"), *(F.sum(c).alias(c) for c in counts)).select(
+        group, "block", F.lead("begin").over(Window.partitionBy(group).orderBy("block")).alias("following"),
+        *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"before_{c}") for c in counts))
+    inside = Window.partitionBy(group, "block").orderBy("at")
+    running = changes.join(blocks, [group, "block"]).select(
+        group, "block", "at", *((F.col(f"before_{c}") + F.sum(c).over(inside)).alias(c) for c in counts),
+        (F.coalesce(F.lead("at").over(inside), F.col("following"), F.col("at")) - F.col("at")).alias("length"))
+    running = saved(running.withColumn("part", F.when(F.col("tasks") > 0, F.col("length") / F.col("tasks")).otherwise(0.0)), "task-times")
+    sums = running.groupBy(group, "block").agg(F.sum("part").alias("part")).select(
+        group, "block", F.coalesce(F.sum("part").over(before), F.lit(0.0)).alias("earlier"))
+    upto = inside.rowsBetween(Window.unboundedPreceding, -1)
+    clock = saved(running.join(sums, [group, "block"]).select(
+        group, "at", (F.col("earlier") + F.coalesce(F.sum("part").over(upto), F.lit(0.0))).alias("charged")), "charged-times")
+    share = tasks.join(clock.withColumnsRenamed({"at": "start_ms", "charged": "from"}), [group, "start_ms"]).join(
+        clock.withColumnsRenamed({"at": "end_ms", "charged": "to"}), [group, "end_ms"])
+    wall = share.select(group, F.explode("files").alias("file"), ((F.col("to") - F.col("from")) / F.size("files")).alias("ms")).groupBy(
+        group, "file").agg((F.sum("ms") / 1000).alias("wall_s"))
+    alike = (F.col("tasks") > 0) & (F.col("sum") > 0) & (F.col("tasks") * F.col("squares") == F.col("sum") * F.col("sum"))
+    alone = running.where(alike).groupBy(group, (F.col("sum") / F.col("tasks")).cast("long").alias("number")).agg(
+        (F.sum("length") / 1000).alias("alone_s")).join(numbers, [group, "number"]).drop("number")
+    return wall.join(alone, [group, "file"], "left").fillna(0.0, "alone_s")
+
+
+def input_wall_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each application's running time charged to its input files, also where jobs of several files run side by side."""
+    evs = stored_events(spark, root, *INPUT_PARTS, "tasks", table="shared_cluster_events")
+    jobs = job_inputs_of(evs).select(LP, "job_id", "filename")
+    planned = ev.job_stages(ev.jobs(evs, with_app_id=False)).select(LP, "job_id", "stage_id")
+    files = planned.join(jobs, [LP, "job_id"]).groupBy(LP, "stage_id").agg(F.collect_set("filename").alias("files"))
+    tasks = ev.task_ends(evs).select(LP, "stage_id", F.unix_millis("launch_time").alias("start_ms"), F.unix_millis("finish_time").alias("end_ms"))
+    with_files = tasks.join(files, [LP, "stage_id"], "left").withColumn("files", F.coalesce("files", F.array(F.lit(DEFAULT_FILENAME))))
+    return charge_time(saved(with_files, "task-files"), LP).withColumnRenamed("file", "filename")
+
+
 def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Every failed or killed task with its end reason."""
     tasks = ev.task_ends(events(spark, root, "tasks"))

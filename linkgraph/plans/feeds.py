@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph.operators.components import connected_components
+from linkgraph.operators.graph import G
 from linkgraph.operators.growth import component_growth, merging_edges
 from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
@@ -91,6 +93,28 @@ def feed_merge_events(spark: SparkSession, root: str) -> DataFrame:
                          (F.greatest("src_first", "dst_first") < F.col("position")).alias("both_known"))
 
 
+def feed_group_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How the feed's connected groups change from week to week.
+
+    Each week's edges are a graph of their own, and a group is named by its
+    smallest node.  One row per week (by its Monday), group of the week before
+    and group of this week, with the number of nodes that went from the one to
+    the other; null where a node has no edge in that week.
+    """
+    edges = saved(feed_edges(spark, root).select(
+        F.floor((F.unix_date(F.to_date("event_time")) + 3) / 7).alias(G), "src", "dst"), "weekly-edges")  # day 0 was a Thursday
+    first, last = edges.agg(F.min(G), F.max(G)).first()
+    groups = connected_components(spark, edges, include_roots=True)
+    none = F.lit(None).cast("long")
+    # Each group counts as this week's and as the one before next week's.
+    sides = F.array(F.struct(F.col(G).alias("number"), none.alias("before"), F.col("component").alias("after")),
+                    F.struct((F.col(G) + 1).alias("number"), F.col("component").alias("before"), none.alias("after")))
+    nodes = (groups.select("node", F.inline(sides)).where(F.col("number").between((first or 0) + 1, last or 0))
+             .groupBy("number", "node").agg(F.max("before").alias("group_before"), F.max("after").alias("group_after")))
+    return nodes.groupBy(F.date_from_unix_date((F.col("number") * 7 - 3).cast("int")).alias("week"), "group_before", "group_after").agg(
+        F.count(F.lit(1)).alias("nodes"))
+
+
 def feed_daily_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per event day: cumulative nodes, components and largest component of the feed graph.
 

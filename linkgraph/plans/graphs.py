@@ -17,6 +17,8 @@ from linkgraph.functions.parsing import seconds_between
 from linkgraph.operators import graph as g
 from linkgraph.operators.components import ccf_trace, connected_components
 from linkgraph.operators.generate import requested_graphs
+from linkgraph.operators.indexing import position_in_group
+from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
 from linkgraph.plans.run_logs import logged_counters
 from linkgraph.plans.text_graphs import edge_text_ingest
@@ -258,6 +260,36 @@ def heavy_hitter_nodes(spark: SparkSession, root: str, share: float = 0.01) -> D
             .select("node", (F.col("n") / F.lit(float(max(rows, 1)))).alias("share")))
 
 
+MAX_NODES = 2 ** 31 - 1
+
+
+def node_numbers(edges: DataFrame) -> DataFrame:
+    """``graph_id, node, number``: the nodes of each graph from 1 without gaps, in the order of their ids.
+
+    Ids are put into ranges over all tasks; each range is numbered by itself
+    from the number of nodes before it.
+    """
+    ids = edges.select(G, F.explode(F.array("src", "dst")).alias("node")).distinct()
+    ranges = saved(ids.repartitionByRange(G, "node").withColumn("range", F.spark_partition_id().cast("long")), "node-ranges")
+    numbered = position_in_group(ranges, [G], ["node"], F.col("range"), "number")
+    too_many = F.raise_error(F.concat(F.lit("too many nodes for 32-bit numbers in graph "), F.col(G).cast("string")))
+    return numbered.select(G, "node", F.when(F.col("number") > MAX_NODES, too_many.cast("int"))
+                           .otherwise(F.col("number").cast("int")).alias("number"))
+
+
+def with_numbers(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Edge rows with the numbers of their ends in place of the ids."""
+    for end in ("src", "dst"):
+        edges = join_groups(edges, numbers.withColumnsRenamed({"node": end, "number": f"{end}_number"}), [G, end])
+    return edges.select(G, F.col("src_number").alias("src"), F.col("dst_number").alias("dst"))
+
+
+def renumbered_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored edge with its graph's nodes numbered from 1, for readers that are limited to 32-bit ids."""
+    edges = stored_edges(spark, root)
+    return with_numbers(edges, saved(node_numbers(edges), "node-numbers"))
+
+
 def catalog_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges of every catalog graph from its own storage: stored pairs or text lines."""
     catalog = read_table(spark, root, "graph_catalog").select(F.col(G).cast("long"), "storage_format")

@@ -48,6 +48,16 @@ def write_canonical_edges(spark: SparkSession, root: str, out_dir: str) -> DataF
     return spark.read.parquet(join_path(out_dir, "canonical_edges"))
 
 
+def write_renumbered_edges(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the edges with 32-bit node numbers, and the table that translates them back; return that table."""
+    edges = graphs.stored_edges(spark, root)
+    numbers = join_path(out_dir, "node_numbers")
+    graphs.node_numbers(edges).write.partitionBy("graph_id").parquet(numbers)
+    table = spark.read.parquet(numbers).withColumn("graph_id", F.col("graph_id").cast("long"))
+    graphs.with_numbers(edges, table).write.partitionBy("graph_id").parquet(join_path(out_dir, "edges"))
+    return table
+
+
 def ingest_run_logs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the typed run log and its quarantined lines; return the quarantine."""
     run_logs.run_log_ingest(spark, root).write.parquet(join_path(out_dir, "run_log"))

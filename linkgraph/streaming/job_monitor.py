@@ -2,8 +2,9 @@
 
 Each batch of log lines is reduced to facts: jobs that started or ended,
 completed stages, finished tasks counted per stage, and ended applications.
-The facts are kept per batch, and each batch writes the monitor rows of the
-applications that it brought news of.  A batch that is replayed after a stop
+The facts are kept per batch and bucket of applications, and each batch writes
+the monitor rows of the applications that it brought news of, from the facts in
+their buckets.  A batch that is replayed after a stop
 replaces its own facts, so nothing counts twice.
 """
 
@@ -19,6 +20,7 @@ from linkgraph.streaming.feed import read_batches, run_stream, write_batch
 LP = ev.LP
 FACTS = ("log_path string, kind string, id long, time timestamp, result string, stage_ids array<long>, "
          "done boolean, tasks long")
+BUCKETS = 64
 MONITOR = ("log_path string, job_id long, state string, submission_time timestamp, completion_time timestamp, "
            "planned_stages long, done_stages long, done_tasks long")
 
@@ -71,8 +73,11 @@ def run_monitor(spark: SparkSession, source: str, out_dir: str, files_per_batch:
     facts_dir = join_path(out_dir, "facts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(job_facts(ev.store_events(batch, "applications", "jobs", "stages", "tasks")), facts_dir, batch_id)
-        facts = read_batches(spark, facts_dir, FACTS).where(F.col("batch") <= batch_id)
+        events = ev.store_events(batch, "applications", "jobs", "stages", "tasks")
+        bucket = F.pmod(F.xxhash64(LP), F.lit(BUCKETS)).cast("int").alias("bucket")
+        write_batch(job_facts(events).select("*", bucket), facts_dir, batch_id, ("bucket",))
+        touched = [row["bucket"] for row in events.select(bucket).distinct().collect()]
+        facts = read_batches(spark, facts_dir, f"{FACTS}, bucket int").where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched))
         news = facts.where(F.col("batch") == batch_id).select(LP).distinct()
         write_batch(job_progress(facts.join(news, LP, "left_semi")), join_path(out_dir, "monitor"), batch_id)
 
