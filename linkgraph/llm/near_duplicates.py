@@ -196,7 +196,7 @@ def crowd_buckets(texts: DataFrame, rare: np.ndarray) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(SHINGLE_BUCKETS, np.int64)
         for batch in batches:
-            for keys, _, _ in weighted_shingles(batch.column(0), shared.value):
+            for keys, _, _ in weighted_shingles(batch.column(0), rarities.value):
                 totals += np.bincount((keys % np.uint64(SHINGLE_BUCKETS)).astype(np.int64), minlength=SHINGLE_BUCKETS)
         found = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], names=["place", "n"])
@@ -212,10 +212,10 @@ def crowd_buckets(texts: DataFrame, rare: np.ndarray) -> DataFrame:
             done = 0
             for keys, weights, bounds in weighted_shingles(batch.column(1), rare):
                 n = texts_with[(keys % np.uint64(SHINGLE_BUCKETS)).astype(np.int64)]
-                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[n > 1]
-                some, heads = np.unique(owner, return_index=True)
+                shared = n > 1
+                some, heads = np.unique(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[shared], return_index=True)
                 if len(some):
-                    samples = _samples(keys[n > 1], (weights / n)[n > 1], heads, numbers, gamma, log_gamma)
+                    samples = _samples(keys[shared], weights[shared] / n[shared], heads, numbers, gamma, log_gamma)
                     buckets = mix(samples + (np.array(numbers, np.uint64) << np.uint64(32)))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(np.repeat(some + done, len(numbers)))), pa.array(buckets.ravel().view(np.int64))],
@@ -223,7 +223,7 @@ def crowd_buckets(texts: DataFrame, rare: np.ndarray) -> DataFrame:
                 done += len(bounds) - 1
 
     context = texts.sparkSession.sparkContext
-    shared = context.broadcast(rare)
+    rarities = context.broadcast(rare)
     counted = (texts.select("said").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
                .where("n > 1").select(F.col("place").cast("int"), F.col("n").cast("float")).toArrow())
     again = context.broadcast((rare, *(counted.column(c).to_numpy() for c in ("place", "n"))))
