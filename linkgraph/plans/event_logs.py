@@ -9,8 +9,11 @@ the first-appearance rule of :func:`input_stage_ranges`.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkgraph.operators.indexing import line_block, position_in_group
 from linkgraph.operators.intervals import interval_join
@@ -160,18 +163,22 @@ def event_log_database(spark: SparkSession, root: str) -> DataFrame:
 TABLES = ("jobs", "stages", "tasks", "rdds", "accumulables")
 
 
-def tables_by_input(evs: DataFrame, default: str = DEFAULT_FILENAME, *, filename: str | None = None,
+def attributed_jobs(evs: DataFrame, default: str = DEFAULT_FILENAME, filename: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Finished jobs and their completed stages, both with the ``filename`` of the job's input; one input's if given."""
+    jobs = job_inputs_of(evs, default).select(*JOB_INPUT_COLUMNS, "app_id")
+    if filename is not None:
+        jobs = jobs.where(F.col("filename") == filename)
+    return jobs, stages_of(evs).join(jobs.select(LP, "job_id", "filename"), [LP, "job_id"])
+
+
+def tables_by_input(evs: DataFrame, jobs: DataFrame, stages: DataFrame, default: str = DEFAULT_FILENAME, *,
                     every_stage: bool = True) -> dict[str, DataFrame]:
     """Jobs and their stages, tasks, RDDs and accumulables, each with the ``filename`` of its input.
 
     What a stage shared by jobs of two inputs did is part of both inputs'
     tables.  Stages of no finished job come under ``default``, or are left out
-    without ``every_stage``.  ``filename`` selects one input.
+    without ``every_stage``.
     """
-    jobs = job_inputs_of(evs, default).select(*JOB_INPUT_COLUMNS, "app_id")
-    if filename is not None:
-        jobs = jobs.where(F.col("filename") == filename)
-    stages = stages_of(evs).join(jobs.select(LP, "job_id", "filename"), [LP, "job_id"])
     stage_files = stages.select(LP, "stage_id", "filename").distinct()
     how = "left" if every_stage else "inner"
     tasks = ev.task_ends(evs).join(stage_files, [LP, "stage_id"], how)
@@ -180,8 +187,13 @@ def tables_by_input(evs: DataFrame, default: str = DEFAULT_FILENAME, *, filename
     return {name: table.withColumn("filename", F.coalesce("filename", F.lit(default))) for name, table in zip(TABLES, tables)}
 
 
-def _write_by_input(tables: dict[str, DataFrame], out_dir: str) -> None:
-    for name, table in tables.items():
+def _write_by_input(spark: SparkSession, root: str, out_dir: str, *, default: str = DEFAULT_FILENAME,
+                    filename: str | None = None, every_stage: bool = True) -> None:
+    """Write :func:`tables_by_input`, each table partitioned by input file."""
+    evs = stored_events(spark, root, *INPUT_PARTS, "tasks", "accumulables")
+    # All tables need these two, so they are made once.
+    jobs, stages = (saved(table, "attributed") for table in attributed_jobs(evs, default, filename))
+    for name, table in tables_by_input(evs, jobs, stages, default, every_stage=every_stage).items():
         table.write.partitionBy("filename").parquet(join_path(out_dir, name))
 
 
@@ -192,18 +204,26 @@ def write_event_database(spark: SparkSession, root: str, out_dir: str,
     All five tables carry the input file name of their job and are
     partitioned by it, so one file's tables are read by partition pruning.
     """
-    _write_by_input(tables_by_input(stored_events(spark, root, *INPUT_PARTS, "tasks", "accumulables"), default), out_dir)
+    _write_by_input(spark, root, out_dir, default=default)
     bad = ev.quarantine(events(spark, root))
     bad.withColumn("value", ev.without_secrets(F.col("value"))).write.parquet(join_path(out_dir, "quarantine"))
     return {name: read_event_table(spark, out_dir, name) for name in TABLES}
 
 
+@cache
+def _table_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The columns of the written tables, as they follow from the queries.
+
+    So a table without rows can be read as well, and names of input files stay
+    text whatever they look like.
+    """
+    evs = ev.parse_events(spark.createDataFrame([], "log_path string, line_no long, value string"))
+    return {name: table.schema for name, table in tables_by_input(evs, *attributed_jobs(evs)).items()}
+
+
 def read_event_table(spark: SparkSession, out_dir: str, name: str, filename: str | None = None) -> DataFrame:
     """Read one table of a written event database; with ``filename``, only that input file's partition."""
-    # The columns follow from the queries, so a table without rows can be read as well,
-    # and names of input files stay text whatever they look like.
-    no_lines = spark.createDataFrame([], "log_path string, line_no long, value string")
-    table = spark.read.schema(tables_by_input(ev.parse_events(no_lines))[name].schema).parquet(join_path(out_dir, name))
+    table = spark.read.schema(_table_schemas(spark)[name]).parquet(join_path(out_dir, name))
     # The folder for an empty name reads as null.
     if filename is not None:
         table = table.where(F.col("filename") == filename if filename else F.col("filename").isNull())
@@ -230,8 +250,7 @@ def input_tables(spark: SparkSession, root: str, filename: str | None = None) ->
 
 def write_input_tables(spark: SparkSession, root: str, out_dir: str, filename: str | None = None) -> None:
     """Write the jobs, stages, tasks, RDDs and accumulables of every input file, or of one, each file in its own folder."""
-    evs = stored_events(spark, root, *INPUT_PARTS, "tasks", "accumulables")
-    _write_by_input(tables_by_input(evs, filename=filename, every_stage=False), out_dir)
+    _write_by_input(spark, root, out_dir, filename=filename, every_stage=False)
 
 
 def app_summary(spark: SparkSession, root: str) -> DataFrame:

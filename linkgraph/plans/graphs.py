@@ -17,6 +17,7 @@ from linkgraph.functions.parsing import seconds_between
 from linkgraph.operators import graph as g
 from linkgraph.operators.components import ccf_trace, connected_components
 from linkgraph.operators.generate import requested_graphs
+from linkgraph.operators.growth import bridges
 from linkgraph.operators.indexing import position_in_group
 from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
@@ -260,6 +261,11 @@ def heavy_hitter_nodes(spark: SparkSession, root: str, share: float = 0.01) -> D
             .select("node", (F.col("n") / F.lit(float(max(rows, 1)))).alias("share")))
 
 
+def bridge_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Stored edges that alone tie two parts of a component together, with the sizes of both."""
+    return bridges(spark, stored_edges(spark, root))
+
+
 MAX_NODES = 2 ** 31 - 1
 
 

@@ -1,4 +1,4 @@
-"""Weekly groups, node numbers and charged times against plain-Python answers on small made-up data."""
+"""Weekly groups, node numbers, bridges and charged times against plain-Python answers on small made-up data."""
 
 import collections
 import datetime as dt
@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from brute import union_find_labels
+from linkgraph.operators.growth import bridges
 from linkgraph.plans import event_logs, feeds, graphs, jobs
 
 
@@ -54,6 +55,22 @@ def test_numbered_nodes_keep_their_order(spark, tmp_dir, monkeypatch):
         graphs.renumbered_edges(spark, tmp_dir).collect()
 
 
+def test_bridges_match_removing_each_edge(spark):
+    rnd = random.Random(7)
+    edges = [(1, 1, 2), (1, 2, 3), (1, 2, 4), (1, 4, 5), (1, 6, 7), (1, 7, 8), (2, 1, 2), (2, 2, 3), (2, 3, 1), (3, 5, 5), (3, 5, 6), (3, 6, 5)]
+    edges += [(4, rnd.randrange(40), rnd.randrange(40)) for _ in range(38)] + [(5, k, k + 1) for k in range(-20, 10)]
+    want = set()
+    for graph, a, b in {(g, min(e), max(e)) for g, *e in edges if e[0] != e[1]}:
+        whole = [e for e in edges if e[0] == graph]
+        rest = union_find_labels([e for e in whole if {*e[1:]} != {a, b}] + [(graph, a, a), (graph, b, b)])
+        if rest[graph, a] != rest[graph, b]:
+            parts = [sum(label == rest[graph, end] for label in rest.values()) for end in (a, b)]
+            want.add((graph, a, b, sum(parts), min(parts)))
+    got = bridges(spark, spark.createDataFrame(edges, "graph_id long, src long, dst long")).collect()
+    assert sorted(map(tuple, got)) == sorted(want) and (1, 2, 4, 5, 2) in want
+    assert not {2} & {g for g, *_ in want}
+
+
 def test_times_are_shared_among_files(spark):
     rnd = random.Random(6)
     tasks = []

@@ -81,7 +81,7 @@ def test_scratch_folders_hold_no_credentials(spark, tmp_dir):
     assert [(r.key, r.value) for r in event_logs.job_properties(spark, tmp_dir).collect()] == [("spark.x", "kept")]
     event_logs.write_event_database(spark, tmp_dir, os.path.join(tmp_dir, "database"))
     new = folders() - before
-    assert len(new) == 2
-    for path in [*new, os.path.join(tmp_dir, "database", "jobs"), os.path.join(tmp_dir, "database", "quarantine")]:
-        text = spark.read.parquet(path).select(F.to_json(F.struct("*"))).collect()
-        assert text and not any("made-up" in row[0] for row in text)
+    assert len(new) == 4
+    texts = [row[0] for path in [*new, os.path.join(tmp_dir, "database", "jobs"), os.path.join(tmp_dir, "database", "quarantine")]
+             for row in spark.read.parquet(path).select(F.to_json(F.struct("*"))).collect()]
+    assert len(texts) > 4 and not any("made-up" in text for text in texts)
