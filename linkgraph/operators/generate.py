@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+BLOCKS_PER_TASK = 4
+
+
 def requested_graphs(requests: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Edges of one uniform random graph per request: ``graph_id, src, dst``.
 
@@ -22,7 +25,8 @@ def requested_graphs(requests: DataFrame, block: int = 1 << 16) -> DataFrame:
     edges = F.col("nodes") * F.col("edges_per_node")
     blocks = requests.select("request_id", "nodes", edges.alias("edges"), F.explode(
         F.sequence(F.lit(0).cast("long"), edges - 1, F.lit(block).cast("long"))).alias("first"))
-    spread = blocks.repartition("request_id", "first")
+    # The blocks are few bytes but much work, so their number of tasks follows from their count, not from their size.
+    spread = blocks.repartition(blocks.count() // BLOCKS_PER_TASK + 1, "request_id", "first")
     last = F.least(F.col("first") + block, F.col("edges")) - 1
     digest = F.md5(F.concat_ws(":", "request_id", "i").cast("binary"))
     numbered = spread.select("request_id", "nodes", F.explode(F.sequence("first", last)).alias("i")).select(
