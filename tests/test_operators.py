@@ -6,9 +6,10 @@ import re
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linkgraph.operators.generate import requested_graphs
+from linkgraph.operators.graph import adjacency, canonical_edges, degrees, group_pairs
 from linkgraph.operators.indexing import position_in_group
 from linkgraph.operators.intervals import interval_join
-from linkgraph.operators.graph import group_pairs
 from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
 
@@ -78,3 +79,18 @@ def test_grouping_moves_every_pair(spark):
 
     # From the scan upwards: grouping moves the pairs first, distinct combines them first.
     assert steps(group_pairs(pairs))[0] == "Exchange" and steps(pairs.distinct())[0] == "HashAggregate"
+
+
+def test_pairs_are_counted_in_shares_of_bounded_size(spark):
+    rows = [(1, n % 5000, n) for n in range(20000)]
+    df = spark.createDataFrame(rows, "graph_id long, src long, dst long").coalesce(1)
+    for counted in (canonical_edges(df), degrees(df), adjacency(df)):
+        assert "RebalancePartitions" in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert canonical_edges(df).count() == 20000
+
+
+def test_requested_graphs_are_made_by_many_tasks(spark):
+    requests = spark.createDataFrame([(1, 50_000, 20)], "request_id long, nodes long, edges_per_node int")
+    made = requested_graphs(requests, block=1 << 14)
+    assert made.select(F.spark_partition_id()).distinct().count() > 4
+    assert made.count() == 1_000_000
