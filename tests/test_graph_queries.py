@@ -97,3 +97,18 @@ def test_label_changes_per_round(spark, tmp_dir):
     spark.createDataFrame(rows, "graph_id long, src long, dst long").write.parquet(os.path.join(tmp_dir, "edge_pairs.parquet"))
     got = sorted(map(tuple, graphs.component_label_changes(spark, tmp_dir).collect()))
     assert got == [(1, 1, 6), (1, 2, 1), (1, 3, 0), (1, 4, 0), (2, 1, 0)]
+
+
+def test_dedup_comparison_runs_a_method_once_per_repeat(spark, small, monkeypatch):
+    moved = spark.sparkContext.accumulator(0)
+
+    def counted(bag):
+        def pass_on(batches):
+            for batch in batches:
+                moved.add(batch.num_rows)
+                yield batch
+        return bag.mapInArrow(pass_on, bag.schema)
+
+    monkeypatch.setattr(graphs, "DEDUP_METHODS", {"counted": counted})
+    row = graphs.dedup_method_comparison(spark, small, repeats=1).first()
+    assert moved.value == row.input_pairs == row.output_pairs
