@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators.graph import G, symmetrize
-from linkgraph.operators.pair_blocks import answer, ask, emit, merge, pack, parts, totals
+from linkgraph.operators.pair_blocks import answer, ask, deal, emit, merge, pack, parts, totals
 from linkgraph.operators.rounds import RoundStore
 from linkgraph.operators.skew import join_groups
 
@@ -163,30 +163,28 @@ def _now() -> _dt.datetime:
     return _CLOCK[0] + _dt.timedelta(seconds=time.monotonic() - _CLOCK[1])
 
 
-def _round_metrics() -> dict:
-    return {"n": F.sum("new_pairs"), "rows": F.sum("pairs")}
-
-
 def _profile_round(store: RoundStore, key: str, current: DataFrame) -> tuple[DataFrame, dict[str, _dt.datetime]]:
     """Run one round step by step, each written on its own.
 
     Returns the round's pairs and the time at which each step finished.  The
     steps are: map pairs to their ends; group these by node; emit pairs; deal
     them out for deduplication; group equal ones; and reduce them to the
-    round's totals.
+    round's totals.  What no later step reads is removed at once.
     """
     clocks = {}
 
-    def timed(name: str, df: DataFrame) -> DataFrame:
-        done = store.load_or_save(f"{key}-{name}", lambda: df)
+    def timed(name: str, df: DataFrame, *done: str) -> DataFrame:
+        out = store.load_or_save(f"{key}-{name}", lambda: df)
         clocks[f"{name}_end"] = _now()
-        return done
+        for step in done:
+            store.drop(f"{key}-{step}")
+        return out
 
     asked = timed("map", ask(current))
-    answered = timed("group", answer(asked))
-    emitted = timed("reduce", emit(current, answered))
-    dealt = timed("dedup_map", emitted.repartition(G, "part"))
-    merged = timed("dedup_group", merge(dealt))
+    answered = timed("group", answer(asked), "map")
+    emitted = timed("reduce", emit(current, answered), "group")
+    dealt = timed("dedup_map", deal(emitted), "reduce")
+    merged = timed("dedup_group", merge(dealt), "dedup_map")
     timed("dedup_reduce", totals(merged))
     return merged, clocks
 
@@ -200,8 +198,9 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
     later round on the distinct pairs of the one before, for the graphs whose
     counter was still positive.  A graph's rows stop after its first round
     with a zero counter.  Each round is one written table of pair blocks (see
-    :mod:`linkgraph.operators.pair_blocks`); the loop reads back only the
-    round's total counter.
+    :mod:`linkgraph.operators.pair_blocks`), removed after the next round unless
+    ``state_dir`` is given, and a small one of totals per graph; the loop reads
+    back only the round's total counter.
 
     With ``profile`` every step of a round is written on its own, and the
     result also holds per graph and round ``sym_rows`` (symmetrised rows),
@@ -216,30 +215,35 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
     store = RoundStore(spark, state_dir, "trace")
     edges = edges.select(G, "src", "dst")
     store.claim(edges)
-    blocks = store.load_or_save("pairs", lambda: pack(edges.join(
-        F.broadcast(edges.groupBy(G).agg(parts(F.count(F.lit(1))))), G)))
-    going = totals(blocks)
+    packed = store.load_or_save("edges", lambda: pack(edges))
+    last = "pairs"
+    blocks = store.load_or_save(last, lambda: merge(deal(packed.drop("parts").join(
+        F.broadcast(packed.groupBy(G).agg(parts(F.sum("pairs")))), G))))
+    store.drop("edges")
+    going, metrics = totals(blocks), {"n": F.sum("new_pairs")}
     traces = []
     for rnd in range(1, max_rounds + 1):
-        key, started, clocks = f"round-{rnd:05d}", _now(), {}
+        key, started, clocks = f"round-{rnd:05d}" + ("-labels" if changes else ""), _now(), {}
         current = blocks.join(F.broadcast(going.select(G, parts(F.col("pairs")))), G)
         if profile:
             blocks, clocks = _profile_round(store, key, current)
-            metrics = blocks.agg(*(c.alias(n) for n, c in _round_metrics().items())).first()
+            done = f"{key}-dedup_group"
         else:
-            done = store.load_observed(key, _round_metrics())
-            blocks, metrics = done if done is not None else store.save_observed(
-                merge(emit(current, answer(ask(current)))), key, _round_metrics())
+            blocks = store.load_or_save(key, lambda: merge(deal(emit(current, answer(ask(current)), changes))))
+            done = key
         if timed:
             clocks |= {"started": started, "finished": _now()}
-        sizes = totals(blocks)
+        store.drop(last)
+        last = done
+        sizes, seen = store.load_observed(f"{key}-totals", metrics) or store.save_observed(totals(blocks), f"{key}-totals", metrics)
         traces.append(sizes.select(
             G, F.lit(rnd).cast("int").alias("round"), "new_pairs", "pairs", *(["changed"] if changes else []),
             *(["sym_rows", F.col("all_nodes").alias("nodes"), (F.col("new_pairs") + F.col("active")).alias("emitted")] if profile else []),
             *(F.lit(clock).alias(name) for name, clock in clocks.items())))
-        if not metrics["n"]:
+        if not seen["n"]:
             break
         going = sizes.where("new_pairs > 0")
     else:
         raise NoFixpointError(f"no fixpoint within {max_rounds} rounds")
+    store.drop(last)
     return reduce(DataFrame.unionByName, traces)

@@ -1,16 +1,19 @@
 """Label-propagation rounds over blocks of pairs.
 
 A round makes several short rows of every pair if each pair is a row of its own.
-Here a row holds a block of one graph's pairs as arrays, and a task works on a
-block at a time.  The larger end of a pair is its node, the smaller its other.
-A round has three exchanges, all of arrays:
+Here a row holds a block of one graph's pairs as packed numbers, and a task works
+on a block at a time.  The larger end of a pair is its node, the smaller its
+other.  A round has these steps:
 
 ``ask``
     Each block says what it knows of its nodes: their smallest neighbour and
-    their number of neighbours.  What is known of a node meets in one place.
+    their number of neighbours.
+``answer``
+    What is known of a node meets in one place and goes back to those that asked.
 ``emit``
-    The answers go back to the blocks that asked.  Each block then emits the
-    pairs that its own ones give rise to, every one once.
+    Each block emits the pairs that its own ones give rise to.
+``deal``
+    The emitted pairs are dealt out over the blocks of the next round.
 ``merge``
     Equal pairs of different blocks meet and become one.
 
@@ -40,16 +43,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_PAIRS = 1 << 20
 # Neighbours from which a node's pairs are dealt out over all blocks.
 WIDE = 1 << 16
-# Rows that a task packs at once.
+# Rows that a task packs at once; three numbers below twice as many fit into 63 bits.
 PACKED_ROWS = 1 << 20
 
 TOTALS = ["new_pairs", "active", "all_nodes", "sym_rows"]
 _TOTALS = ", ".join(f"{name} long" for name in TOTALS)
-_PAIRS = "graph_id long, part int, nodes array<long>, sizes array<int>, others array<long>, copies array<int>"
-EMITTED = f"{_PAIRS}, old array<long>, wide array<boolean>, {_TOTALS}"
-MERGED = f"{_PAIRS}, pairs long, moved long, moved_wide array<long>, {_TOTALS}"
-ASKED = "graph_id long, part int, asker int, nodes array<long>, lows array<long>, degrees array<long>"
-ANSWERED = "graph_id long, asker int, nodes array<long>, lows array<long>, degrees array<long>, first array<boolean>"
+# Nodes in order, how many others each has, the distinct others in order, and the place there of each pair's other.
+PAIRS = ["nodes", "sizes", "ends", "places", "copies"]
+_PAIRS = ", ".join(f"{name} binary" for name in PAIRS)
+EMITTED = f"graph_id long, parts int, pairs long, {_PAIRS}, wide binary, labels binary, {_TOTALS}"
+DEALT = f"graph_id long, part int, nodes binary, sizes binary, others binary, copies binary, wide binary, labels binary, {_TOTALS}"
+MERGED = f"graph_id long, part int, pairs long, {_PAIRS}, moved long, moved_wide array<long>, {_TOTALS}"
+ASKED = "graph_id long, part int, asker int, nodes binary, lows binary, degrees binary"
+ANSWERED = f"graph_id long, part int, asker int, lows binary, wide binary, {_TOTALS}"
+KINDS = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
 
 
 def parts(pairs: Column) -> Column:
@@ -71,205 +78,290 @@ def _heads(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def _once(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    values = np.sort(values)
+    return values[_heads(values)]
 
 
-def _lists(ends: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """One list per range between two of ``ends``."""
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+def _order(values: np.ndarray) -> np.ndarray:
+    """The places of the values in their order; values and places are sorted as one number each if they fit."""
+    if not len(values):
+        return np.zeros(0, np.int64)
+    bits, low = len(values).bit_length(), values.min()
+    if int(values.max()) - int(low) >= 1 << (63 - bits):
+        return np.argsort(values, kind="stable")
+    return np.sort((values - low) << bits | np.arange(len(values))) & ((1 << bits) - 1)
 
 
-def _none(rows: int, kind: pa.DataType) -> pa.Array:
-    return _lists(np.zeros(rows + 1, np.int32), np.zeros(0, np.int64), kind)
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place there of each value."""
+    order = _order(values)
+    values = values[order]
+    heads = _heads(values)
+    codes = np.empty(len(values), np.int64)
+    codes[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(values))))
+    return values[heads], codes
 
 
-def _blocks(graph: np.ndarray, part: np.ndarray, node: np.ndarray, other: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
-    """Columns of blocks from pairs in order of graph, part and node; where each node begins; and each block's nodes."""
-    rows, starts = _heads(graph, part), _heads(graph, part, node)
-    ends = np.append(rows, len(node))
-    node_ends = np.searchsorted(starts, ends)
-    return [pa.array(graph[rows], pa.int64()), pa.array(part[rows], pa.int32()),
-            _lists(node_ends, node[starts], pa.int64()),
-            _lists(node_ends, np.diff(np.append(starts, len(node))), pa.int32()),
-            _lists(ends, other, pa.int64())], starts, node_ends
+def _bytes(values: np.ndarray) -> bytes:
+    """Whole numbers as distances from the smallest one, each in as few bytes as the largest distance takes."""
+    if not len(values):
+        return b""
+    values = values.astype(np.int64, copy=False)
+    low = values.min()
+    distances = (values - low).view(np.uint64)
+    kind = np.min_scalar_type(distances.max())
+    return np.array([low, kind.itemsize]).tobytes() + distances.astype(kind).tobytes()
 
 
-def _named(columns: list, schema: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in schema.split(", ")])
+def _numbers(data: bytes) -> np.ndarray:
+    if not data:
+        return np.zeros(0, np.int64)
+    low, size = np.frombuffer(data, np.int64, 2)
+    return np.frombuffer(data, f"u{size}", offset=16).astype(np.int64) + low
+
+
+def _id_bytes(ids: np.ndarray) -> bytes:
+    """Ids in order as the steps between them."""
+    return ids[:1].tobytes() + _bytes(np.diff(ids))
+
+
+def _ids(data: bytes) -> np.ndarray:
+    return np.concatenate([np.frombuffer(data[:8], np.int64), _numbers(data[8:])]).cumsum()
+
+
+def _table(rows: list[dict], schema: str) -> pa.Table:
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.Table.from_pylist(rows, pa.schema([(name, KINDS[kind]) for name, kind in fields]))
+
+
+def _joined(table: pa.Table, name: str, read=_numbers) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(read, table.column(name).to_pylist())])
+
+
+def _summed(table: pa.Table) -> dict:
+    return {name: sum(table.column(name).to_pylist()) for name in TOTALS}
+
+
+def _pairs(block: dict) -> list[np.ndarray]:
+    return [(_ids if name in ("nodes", "ends") else _numbers)(block[name]) for name in PAIRS]
+
+
+def _pair_bytes(nodes: np.ndarray, sizes: np.ndarray, ends: np.ndarray, places: np.ndarray, copies: np.ndarray) -> dict:
+    return {"pairs": len(places), "nodes": _id_bytes(nodes), "sizes": _bytes(sizes), "ends": _id_bytes(ends),
+            "places": _bytes(places), "copies": _bytes(copies)}
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield from batch.slice(row, 1).to_pylist()
+
+
+NO_TOTALS = dict.fromkeys(TOTALS, 0)
+NONE = np.zeros(0, np.int64)
 
 
 def pack(edges: DataFrame) -> DataFrame:
-    """Blocks of the edges ``graph_id, src, dst, parts``, each unordered pair once with its number of copies."""
+    """The edges ``graph_id, src, dst`` as emitted pairs; each task puts together the copies that it sees."""
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
         for batch in batches:
-            waiting.append(batch)
-            rows += batch.num_rows
-            if rows >= PACKED_ROWS:
-                yield packed(waiting)
-                waiting, rows = [], 0
+            for start in range(0, batch.num_rows, PACKED_ROWS):
+                waiting.append(batch.slice(start, PACKED_ROWS))
+                rows += waiting[-1].num_rows
+                if rows >= PACKED_ROWS:
+                    yield from packed(waiting)
+                    waiting, rows = [], 0
         if rows:
-            yield packed(waiting)
-
-    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        graph, src, dst, count = (np.concatenate([b.column(k).to_numpy() for b in batches]) for k in range(4))
-        node, other = np.maximum(src, dst), np.minimum(src, dst)
-        part = ((_mix(node) + _mix(other)) % count.astype(np.uint64)).astype(np.int64)
-        order = np.lexsort((other, node, part, graph))
-        graph, part, node, other = graph[order], part[order], node[order], other[order]
-        found = _heads(graph, part, node, other)
-        copies = np.diff(np.append(found, len(node)))
-        graph, part, node, other = graph[found], part[found], node[found], other[found]
-        columns, _, _ = _blocks(graph, part, node, other)
-        size = len(columns[0])
-        zero = pa.array(np.zeros(size, np.int64))
-        return _named([*columns, _lists(columns[4].offsets.to_numpy(), copies, pa.int32()), _none(size, pa.int64()),
-                       _none(size, pa.bool_()), zero, zero, zero, zero], EMITTED)
-
-    return merge(edges.select(G, "src", "dst", "parts").mapInArrow(pack_batches, EMITTED))
+            yield from packed(waiting)
+
+    def packed(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        graph, src, dst = (np.concatenate([b.column(k).to_numpy() for b in batches]) for k in range(3))
+        (graphs, g), (nodes, a), (ends, b) = map(_coded, (graph, np.maximum(src, dst), np.minimum(src, dst)))
+        codes = np.sort((g * len(nodes) + a) * len(ends) + b)
+        found = _heads(codes)
+        copies = np.diff(np.append(found, len(codes)))
+        rest, b = np.divmod(codes[found], len(ends))
+        g, a = np.divmod(rest, len(nodes))
+        bounds, rows = np.append(_heads(g), len(g)), []
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            starts = _heads(a[start:end])
+            own, places = _coded(b[start:end])
+            rows.append({G: graphs[g[start]], "parts": 1, **NO_TOTALS, "labels": b"", "wide": _bytes(np.ones(len(starts))), **_pair_bytes(
+                nodes[a[start:end][starts]], np.diff(np.append(starts, end - start)), ends[own], places, copies[start:end])})
+        return _table(rows, EMITTED).to_batches()
+
+    return edges.select(G, "src", "dst").mapInArrow(pack_batches, EMITTED)
+
+
+def _questions(nodes: np.ndarray, ends: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All nodes that a block names, their order by the place where each is asked for, these places, and where each begins."""
+    known = _once(np.concatenate([nodes, ends]))
+    to = (_mix(known) % np.uint64(count)).astype(np.min_scalar_type(count))
+    order = np.argsort(to, kind="stable")
+    heads = _heads(to[order])
+    return known, order, to[order][heads], np.append(heads, len(to))
 
 
 def ask(blocks: DataFrame) -> DataFrame:
     """What each block knows of its nodes, by the place where it meets what others know."""
     def ask_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = pa.Table.from_batches([batch.slice(row, 1)])
-                if len(_flat(block, "nodes")):
-                    yield questions(block)
-
-    def questions(block: pa.Table) -> pa.RecordBatch:
-        graph, part, count = (block.column(name)[0].as_py() for name in (G, "part", "parts"))
-        nodes, sizes, others, copies = (_flat(block, name) for name in ("nodes", "sizes", "others", "copies"))
-        if not len(copies):
-            copies = np.ones(len(others), np.int64)
-        ends, place = np.unique(others, return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
+        for block in _each(batches):
+            if block["pairs"]:
+                yield from questions(block)
+
+    def questions(block: dict) -> list[pa.RecordBatch]:
+        nodes, sizes, ends, places, copies = _pairs(block)
+        known, order, to, bounds = _questions(nodes, ends, block["parts"])
+        starts, at, end_at = np.cumsum(sizes) - sizes, np.searchsorted(known, nodes), np.searchsorted(known, ends)
         # The others of a node are in order, and none is larger than the node.
-        asked, lows = np.concatenate([nodes, ends]), np.concatenate([others[starts], ends])
-        degrees = np.concatenate([np.add.reduceat(copies, starts), np.bincount(place, copies, len(ends)).astype(np.int64)])
-        to = (_mix(asked) % np.uint64(count)).astype(np.int32)
-        order = np.argsort(to, kind="stable")
-        rows = _heads(to[order])
-        list_ends = np.append(rows, len(to))
-        return _named([pa.array(np.full(len(rows), graph), pa.int64()), pa.array(to[order][rows], pa.int32()),
-                       pa.array(np.full(len(rows), part), pa.int32()),
-                       *(_lists(list_ends, c[order], pa.int64()) for c in (asked, lows, degrees))], ASKED)
+        lows, degrees = known.copy(), np.zeros(len(known), np.int64)
+        lows[at] = ends[places[starts]]
+        degrees[at] = np.add.reduceat(copies, starts) if len(copies) else sizes
+        degrees[end_at] += np.bincount(places, copies if len(copies) else None, len(ends)).astype(np.int64)
+        known, below, degrees = known[order], (known - lows)[order], degrees[order]
+        return _table([{G: block[G], "part": part, "asker": block["part"], "nodes": _id_bytes(known[start:end]),
+                        "lows": _bytes(below[start:end]), "degrees": _bytes(degrees[start:end])}
+                       for part, start, end in zip(to, bounds[:-1], bounds[1:])], ASKED).to_batches()
 
-    return blocks.select(G, "part", "parts", "nodes", "sizes", "others", "copies").mapInArrow(ask_batches, ASKED)
+    return blocks.select(G, "part", "parts", "pairs", *PAIRS).mapInArrow(ask_batches, ASKED)
 
 
 def answer(asked: DataFrame) -> DataFrame:
-    """Each question with the smallest one of a node and its neighbours, and the number of these.
+    """For each question how far the smallest one of a node and its neighbours lies below it, and whether these are many.
 
-    ``first`` marks one question per node.
+    One answer of each place also has its totals.
     """
     def answers(table: pa.Table) -> pa.Table:
-        nodes = _flat(table, "nodes")
-        order = np.argsort(nodes, kind="stable")
+        lists = [_ids(data) for data in table.column("nodes").to_pylist()]
+        nodes = np.concatenate(lists)
+        order = _order(nodes)
         heads = _heads(nodes[order])
         place = np.empty(len(nodes), np.int64)
         place[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(nodes))))
-        lows = np.minimum.reduceat(_flat(table, "lows")[order], heads)
-        degrees = np.add.reduceat(_flat(table, "degrees")[order], heads)
-        first = np.zeros(len(nodes), bool)
-        first[order[heads]] = True
-        ends = np.append(0, np.cumsum(table.column("nodes").combine_chunks().value_lengths().to_numpy()))
-        return pa.Table.from_batches([_named([
-            table.column(G).combine_chunks(), table.column("asker").combine_chunks(), _lists(ends, nodes, pa.int64()),
-            _lists(ends, lows[place], pa.int64()), _lists(ends, degrees[place], pa.int64()), _lists(ends, first, pa.bool_())], ANSWERED)])
+        lows = np.minimum.reduceat((nodes - _joined(table, "lows"))[order], heads)
+        degrees = np.add.reduceat(_joined(table, "degrees")[order], heads)
+        nodes = nodes[order[heads]]
+        active = lows < nodes
+        totals = dict(zip(TOTALS, map(int, ((degrees[active] - 1).sum(), active.sum(), len(nodes), degrees.sum()))))
+        below, wide, ends = (nodes - lows)[place], (degrees >= WIDE)[place], np.cumsum([len(ids) for ids in lists])
+        return _table([{G: graph, "part": part, "asker": asker, "lows": _bytes(below[end - len(ids):end]),
+                        "wide": _bytes(wide[end - len(ids):end]), **(NO_TOTALS if row else totals)}
+                       for row, (graph, part, asker, ids, end) in enumerate(zip(
+                           *(table.column(name).to_pylist() for name in (G, "part", "asker")), lists, ends))], ANSWERED)
 
     return asked.groupBy(G, "part").applyInArrow(answers, ANSWERED)
 
 
-def emit(blocks: DataFrame, answered: DataFrame) -> DataFrame:
-    """The pairs that each block gives rise to, by the block that they go to, with totals of the round before them.
+def emit(blocks: DataFrame, answered: DataFrame, labels: bool = False) -> DataFrame:
+    """The pairs that each block gives rise to, with totals of the round before them.
 
-    ``old`` is each node's label before the round: the smallest one of the
-    node and its neighbours, or the node itself in the first round.
+    With ``labels``, they also hold each node's label before the round: the
+    smallest one of the node and its neighbours, or the node itself in the first round.
     """
-    def pairs_of(block: pa.Table, answers: pa.Table) -> pa.Table:
-        graph, count = block.column(G)[0].as_py(), block.column("parts")[0].as_py()
-        nodes, sizes, others, copies = (_flat(block, name) for name in ("nodes", "sizes", "others", "copies"))
-        asked, low, degree, first = (_flat(answers, name) for name in ("nodes", "lows", "degrees", "first"))
-        active = first & (low < asked)
-        totals = [(degree[active] - 1).sum(), active.sum(), first.sum(), degree[first].sum()]
-        rest = _named([pa.array([graph], pa.int64()), pa.array([0], pa.int32()), _none(1, pa.int64()), _none(1, pa.int32()),
-                       _none(1, pa.int64()), _none(1, pa.int32()), _none(1, pa.int64()), _none(1, pa.bool_()),
-                       *(pa.array([int(t)], pa.int64()) for t in totals)], EMITTED)
-        if not len(nodes):
-            return pa.Table.from_batches([rest])
-        known, at = np.unique(asked, return_index=True)
-        own = np.searchsorted(known, asked[active])
-        low, wide = low[at], degree[at] >= WIDE
-        lows, low_code = np.unique(low, return_inverse=True)
-        ends, place = np.unique(others, return_inverse=True)
-        a, b = np.repeat(np.searchsorted(known, nodes), sizes), np.searchsorted(known, ends)[place]
-        apart = a != b
-        # A node links all neighbours but one copy of the smallest to that one, and itself.
-        down = apart & (known[b] != low[a])
+    def pairs_of(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        block = blocks.to_pylist()[0]
+        row = {G: block[G], "parts": block["parts"], **_summed(answers)}
+        if not block["pairs"]:
+            return _table([{**row, **_pair_bytes(NONE, NONE, NONE, NONE, NONE), "wide": b"", "labels": b""}], EMITTED)
+        nodes, sizes, ends, places, copies = _pairs(block)
+        known, order, _, _ = _questions(nodes, ends, block["parts"])
+        answers = answers.sort_by("part")
+        low, wide = known.copy(), np.zeros(len(known), bool)
+        low[order] -= _joined(answers, "lows")
+        wide[order] = _joined(answers, "wide")
+        lows, low_code = _coded(low)
+        bits = len(lows).bit_length()
+        at, end_at = np.searchsorted(known, nodes), np.searchsorted(known, ends)
+        a, b, other = np.repeat(at, sizes), end_at[places], ends[places]
+        node_low, low_of_a = np.repeat(low[at], sizes), np.repeat(low_code[at], sizes)
+        apart = other != np.repeat(nodes, sizes)
+        # A node links itself and all neighbours but one copy of the smallest to that one.
+        smallest = other == node_low
+        codes = [np.where(smallest, a, b)[apart] << bits | low_of_a[apart]]
         if len(copies):
-            down |= apart & (copies > 1)
-        up = apart & (low < known)[b]
-        base = len(lows)
-        codes = np.concatenate([b[down] * base + low_code[a[down]], a[up] * base + low_code[b[up]], own * base + low_code[own]])
-        codes.sort()
-        codes = codes[_heads(codes)]
-        node_code, other_code = np.divmod(codes, base)
-        node, other = known[node_code], lows[other_code]
-        to = ((_mix(node) + np.where(wide[node_code], _mix(other), np.uint64(0))) % np.uint64(count)).astype(np.int32)
-        order = np.argsort(to, kind="stable")
-        node_code = node_code[order]
-        columns, starts, node_ends = _blocks(np.full(len(to), graph), to[order], node[order], other[order])
-        old = (known if len(copies) else low)[node_code[starts]]
-        size = len(columns[0])
-        zero = pa.array(np.zeros(size, np.int64))
-        return pa.Table.from_batches([rest, _named([
-            *columns, _none(size, pa.int32()), _lists(node_ends, old, pa.int64()),
-            _lists(node_ends, wide[node_code[starts]], pa.bool_()), zero, zero, zero, zero], EMITTED)])
-
-    return (blocks.select(G, "part", "parts", "nodes", "sizes", "others", "copies").groupBy(G, "part")
+            again = apart & smallest & (copies > 1)
+            codes.append(b[again] << bits | low_of_a[again])
+        up = apart & (low < known)[end_at][places]
+        codes.append(a[up] << bits | low_code[end_at][places[up]])
+        codes = _once(np.concatenate(codes))
+        node_code = codes >> bits
+        starts = _heads(node_code)
+        own = node_code[starts]
+        before = _bytes((known if len(copies) else low)[own]) if labels else b""
+        return _table([{**row, "wide": _bytes(wide[own]), "labels": before, **_pair_bytes(
+            known[own], np.diff(np.append(starts, len(codes))), lows, codes & ((1 << bits) - 1), NONE)}], EMITTED)
+
+    return (blocks.select(G, "part", "parts", "pairs", *PAIRS).groupBy(G, "part")
             .cogroup(answered.groupBy(G, "asker")).applyInArrow(pairs_of, EMITTED))
 
 
-def merge(emitted: DataFrame) -> DataFrame:
+def deal(emitted: DataFrame) -> DataFrame:
+    """The emitted pairs by the block that they go to."""
+    def deal_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each(batches):
+            yield from _table(list(shares(block)), DEALT).to_batches()
+
+    def shares(block: dict) -> Iterator[dict]:
+        totals = {name: block[name] for name in TOTALS}
+        if not block["pairs"]:
+            yield {G: block[G], "part": 0, **dict.fromkeys(("nodes", "sizes", "others", "copies", "wide", "labels"), b""), **totals}
+            return
+        nodes, sizes, ends, places, copies = _pairs(block)
+        count, wide, labels = np.uint64(block["parts"]), _numbers(block["wide"]), _numbers(block["labels"])
+        home = _mix(nodes)
+        to, spread = np.repeat(home % count, sizes), np.repeat(wide > 0, sizes)
+        if spread.any():
+            to[spread] = (np.repeat(home, sizes)[spread] + _mix(ends)[places[spread]]) % count
+        to = to.astype(np.min_scalar_type(count))
+        order = np.argsort(to, kind="stable")
+        to, node, others = to[order], np.repeat(np.arange(len(nodes)), sizes)[order], ends[places[order]]
+        copies = copies[order] if len(copies) else copies
+        rows, starts = _heads(to), _heads(to, node)
+        bounds, own, sizes = np.append(rows, len(to)), node[starts], np.diff(np.append(starts, len(to)))
+        node_bounds = np.searchsorted(starts, bounds)
+        for row, part in enumerate(to[rows]):
+            pairs, of = slice(*bounds[row:row + 2]), slice(*node_bounds[row:row + 2])
+            yield {G: block[G], "part": part, "nodes": _id_bytes(nodes[own[of]]), "sizes": _bytes(sizes[of]),
+                   "others": _bytes(others[pairs]), "copies": _bytes(copies[pairs]), "wide": _bytes(wide[own[of]]),
+                   "labels": _bytes(labels[own[of]]) if len(labels) else b"", **(NO_TOTALS if row else totals)}
+
+    return emitted.mapInArrow(deal_batches, DEALT)
+
+
+def merge(dealt: DataFrame) -> DataFrame:
     """Each pair once.
 
-    ``moved`` counts the nodes whose label fell in this round; those that are
-    dealt out over several blocks are named in ``moved_wide``.
+    If the pairs hold labels, ``moved`` counts the nodes whose label fell in this
+    round; those that are dealt out over several blocks are named in ``moved_wide``.
     """
     def merged(table: pa.Table) -> pa.Table:
-        nodes, sizes, others, copies = (_flat(table, name) for name in ("nodes", "sizes", "others", "copies"))
-        old, wide = _flat(table, "old"), _flat(table, "wide")
         graph, part = table.column(G)[0].as_py(), table.column("part")[0].as_py()
-        moved, moved_wide = 0, np.zeros(0, np.int64)
-        if len(nodes):
-            nodes, at, code = np.unique(nodes, return_index=True, return_inverse=True)
-            ends, place = np.unique(others, return_inverse=True)
-            codes = np.repeat(code, sizes) * len(ends) + place
-            if len(copies):
-                order = np.argsort(codes)
-                codes = codes[order]
-                found = _heads(codes)
-                copies, codes = np.add.reduceat(copies[order], found), codes[found]
-            else:
-                codes.sort()
-                codes = codes[_heads(codes)]
-            node_code, other_code = np.divmod(codes, len(ends))
-            others, sizes = ends[other_code], np.bincount(node_code, minlength=len(nodes))
-            if len(old):
-                fell = others[np.cumsum(sizes) - sizes] < old[at]
-                moved, moved_wide = int((fell & ~wide[at]).sum()), nodes[fell & wide[at]]
-        totals = [sum(table.column(name).to_pylist()) for name in TOTALS]
-        return pa.Table.from_batches([_named([
-            pa.array([graph], pa.int64()), pa.array([part], pa.int32()),
-            *(_lists(np.array([0, len(c)]), c, kind) for c, kind in (
-                (nodes, pa.int64()), (sizes, pa.int32()), (others, pa.int64()), (copies, pa.int32()))),
-            pa.array([len(others)], pa.int64()), pa.array([moved], pa.int64()), _lists(np.array([0, len(moved_wide)]), moved_wide, pa.int64()),
-            *(pa.array([t], pa.int64()) for t in totals)], MERGED)])
-
-    return emitted.groupBy(G, "part").applyInArrow(merged, MERGED)
+        nodes, code = _coded(_joined(table, "nodes", _ids))
+        ends, place = _coded(_joined(table, "others"))
+        copies, labels = _joined(table, "copies"), _joined(table, "labels")
+        bits = len(ends).bit_length()
+        codes = np.repeat(code, _joined(table, "sizes")) << bits | place
+        if len(copies):
+            order = _order(codes)
+            codes = codes[order]
+            found = _heads(codes)
+            copies, codes = np.add.reduceat(copies[order], found), codes[found]
+        else:
+            codes = _once(codes)
+        sizes, places = np.bincount(codes >> bits, minlength=len(nodes)), codes & ((1 << bits) - 1)
+        moved, moved_wide = 0, NONE
+        if len(labels):
+            before, wide = np.empty(len(nodes), np.int64), np.empty(len(nodes), bool)
+            before[code], wide[code] = labels, _joined(table, "wide")
+            fell = ends[places[np.cumsum(sizes) - sizes]] < before
+            moved, moved_wide = int((fell & ~wide).sum()), nodes[fell & wide]
+        return _table([{G: graph, "part": part, **_pair_bytes(nodes, sizes, ends, places, copies),
+                        "moved": moved, "moved_wide": moved_wide, **_summed(table)}], MERGED)
+
+    return dealt.groupBy(G, "part").applyInArrow(merged, MERGED)
 
 
 def totals(blocks: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.session import find_paths, join_path, read_parquet_if_exists, scratch_dir
+from linkgraph.session import find_paths, freed_shuffles, join_path, read_parquet_if_exists, remove_written, scratch_dir
 
 
 class RoundStore:
@@ -30,6 +30,7 @@ class RoundStore:
         # by the caller is probed for them.
         self.resumable = state_dir is not None
         self.dir = state_dir or scratch_dir(spark, name)
+        self.written: dict[str, str] = {}
 
     def path(self, key: str) -> str:
         return join_path(self.dir, key)
@@ -61,9 +62,16 @@ class RoundStore:
     def save(self, df: DataFrame, key: str) -> DataFrame:
         """Write ``df`` as table ``key``, mark it finished and read it back."""
         attempt = join_path(self.path(key), uuid.uuid4().hex[:8])
-        df.write.parquet(attempt)
+        with freed_shuffles(self.spark):
+            df.write.parquet(attempt)
+        self.written[key] = attempt
         return self.spark.read.parquet(attempt)
 
+    def drop(self, key: str) -> None:
+        """Remove table ``key`` if this job wrote it and no later run can resume from it."""
+        if not self.resumable and key in self.written:
+            remove_written(self.spark, self.written.pop(key))
+
     def save_observed(self, df: DataFrame, key: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
         """Write ``df`` like :meth:`save` and return aggregates observed while writing.
 
