@@ -2,7 +2,10 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from brute import ccf_trace as brute_trace
 
 from linkgraph.operators import pair_blocks
@@ -44,3 +47,29 @@ def test_many_blocks_and_wide_nodes_follow_the_round_rule(spark, monkeypatch):
     got = ccf_trace(spark, df, changes=True).collect()
     assert sorted((r.graph_id, r["round"], r.new_pairs, r.pairs) for r in got) == sorted(brute_trace(edges))
     assert sorted((r.graph_id, r["round"], r.changed) for r in got) == label_changes(edges)
+
+
+def test_rounds_read_the_edges_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    edges = spark.range(1, 400).selectExpr("1L AS graph_id", "id AS src", "id * 7 % 400 AS dst")
+    ccf_trace(spark, edges.mapInArrow(counted, edges.schema)).collect()
+    assert rows.value == 399
+
+
+@pytest.mark.parametrize("profile", [False, True])
+def test_finished_rounds_leave_only_totals(spark, profile):
+    def size():
+        root = urlparse(spark.sparkContext.getCheckpointDir()).path
+        return sum(file.stat().st_size for file in Path(root).rglob("*.parquet"))
+
+    edges = spark.range(1, 50_000).selectExpr("1L AS graph_id", "id AS src", "(id * 7919) % 50021 AS dst")
+    before = size()
+    trace = ccf_trace(spark, edges, profile=profile)
+    assert size() - before < 100_000
+    assert trace.where("new_pairs = 0").count() == 1
