@@ -43,7 +43,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_PAIRS = 1 << 20
 # Neighbours from which a node's pairs are dealt out over all blocks.
 WIDE = 1 << 16
-# Rows that a task packs at once; three numbers below twice as many fit into 63 bits.
+# Rows that a task packs at once; three numbers up to twice as many fit into 63 bits.
 PACKED_ROWS = 1 << 20
 
 TOTALS = ["new_pairs", "active", "all_nodes", "sym_rows"]
@@ -96,6 +96,15 @@ def _order(values: np.ndarray) -> np.ndarray:
 
 def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and the place there of each value."""
+    if not len(values):
+        return values, values
+    low, span = values.min(), int(values.max()) - int(values.min()) + 1
+    if span <= 4 * len(values):
+        # Close values are looked up in a table, without sorting.
+        values = values - low
+        seen = np.zeros(span, bool)
+        seen[values] = True
+        return np.flatnonzero(seen) + low, np.cumsum(seen, dtype=np.int32)[values].astype(np.int64) - 1
     order = _order(values)
     values = values[order]
     heads = _heads(values)
@@ -180,11 +189,12 @@ def pack(edges: DataFrame) -> DataFrame:
     def packed(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         graph, src, dst = (np.concatenate([b.column(k).to_numpy() for b in batches]) for k in range(3))
         (graphs, g), (nodes, a), (ends, b) = map(_coded, (graph, np.maximum(src, dst), np.minimum(src, dst)))
-        codes = np.sort((g * len(nodes) + a) * len(ends) + b)
+        a_bits, b_bits = len(nodes).bit_length(), len(ends).bit_length()
+        codes = np.sort((g << a_bits | a) << b_bits | b)
         found = _heads(codes)
         copies = np.diff(np.append(found, len(codes)))
-        rest, b = np.divmod(codes[found], len(ends))
-        g, a = np.divmod(rest, len(nodes))
+        codes = codes[found]
+        g, a, b = codes >> (a_bits + b_bits), (codes >> b_bits) & ((1 << a_bits) - 1), codes & ((1 << b_bits) - 1)
         bounds, rows = np.append(_heads(g), len(g)), []
         for start, end in zip(bounds[:-1], bounds[1:]):
             starts = _heads(a[start:end])
@@ -236,14 +246,10 @@ def answer(asked: DataFrame) -> DataFrame:
     """
     def answers(table: pa.Table) -> pa.Table:
         lists = [_ids(data) for data in table.column("nodes").to_pylist()]
-        nodes = np.concatenate(lists)
-        order = _order(nodes)
-        heads = _heads(nodes[order])
-        place = np.empty(len(nodes), np.int64)
-        place[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(nodes))))
-        lows = np.minimum.reduceat((nodes - _joined(table, "lows"))[order], heads)
-        degrees = np.add.reduceat(_joined(table, "degrees")[order], heads)
-        nodes = nodes[order[heads]]
+        nodes, place = _coded(np.concatenate(lists))
+        lows, degrees = nodes.copy(), np.zeros(len(nodes), np.int64)
+        np.minimum.at(lows, place, nodes[place] - _joined(table, "lows"))
+        np.add.at(degrees, place, _joined(table, "degrees"))
         active = lows < nodes
         totals = dict(zip(TOTALS, map(int, ((degrees[active] - 1).sum(), active.sum(), len(nodes), degrees.sum()))))
         below, wide, ends = (nodes - lows)[place], (degrees >= WIDE)[place], np.cumsum([len(ids) for ids in lists])
@@ -274,22 +280,25 @@ def emit(blocks: DataFrame, answered: DataFrame, labels: bool = False) -> DataFr
         wide[order] = _joined(answers, "wide")
         lows, low_code = _coded(low)
         bits = len(lows).bit_length()
+        # Nodes count in the order in which they are dealt out, so that the pairs are in this order, too.
+        key = np.empty(len(known), np.int64)
+        key[order] = np.arange(len(known)) << bits
         at, end_at = np.searchsorted(known, nodes), np.searchsorted(known, ends)
-        a, b, other = np.repeat(at, sizes), end_at[places], ends[places]
-        node_low, low_of_a = np.repeat(low[at], sizes), np.repeat(low_code[at], sizes)
-        apart = other != np.repeat(nodes, sizes)
-        # A node links itself and all neighbours but one copy of the smallest to that one.
-        smallest = other == node_low
-        codes = [np.where(smallest, a, b)[apart] << bits | low_of_a[apart]]
-        if len(copies):
-            again = apart & smallest & (copies > 1)
-            codes.append(b[again] << bits | low_of_a[again])
-        up = apart & (low < known)[end_at][places]
-        codes.append(a[up] << bits | low_code[end_at][places[up]])
-        codes = _once(np.concatenate(codes))
+        last = np.cumsum(sizes) - 1
+        first = last + 1 - sizes
+        # A node links itself and all neighbours but one copy of the smallest to that one; the others of a node are in order.
+        down = key[end_at][places] | np.repeat(low_code[at], sizes)
+        smallest = (ends[places[first]] == low[at]) & (low[at] < nodes)
+        again = down[first[smallest & (copies[first] > 1)]] if len(copies) else NONE
+        down[first[smallest]] = (key | low_code)[at[smallest]]
+        # A smaller neighbour links the node to its own smallest one.
+        up = (low < known)[end_at][places]
+        loops = last[ends[places[last]] == nodes]
+        up[loops] = False
+        codes = _once(np.concatenate([np.delete(down, loops), again, np.repeat(key[at], sizes)[up] | low_code[end_at][places[up]]]))
         node_code = codes >> bits
         starts = _heads(node_code)
-        own = node_code[starts]
+        own = order[node_code[starts]]
         before = _bytes((known if len(copies) else low)[own]) if labels else b""
         return _table([{**row, "wide": _bytes(wide[own]), "labels": before, **_pair_bytes(
             known[own], np.diff(np.append(starts, len(codes))), lows, codes & ((1 << bits) - 1), NONE)}], EMITTED)
@@ -312,13 +321,12 @@ def deal(emitted: DataFrame) -> DataFrame:
         nodes, sizes, ends, places, copies = _pairs(block)
         count, wide, labels = np.uint64(block["parts"]), _numbers(block["wide"]), _numbers(block["labels"])
         home = _mix(nodes)
-        to, spread = np.repeat(home % count, sizes), np.repeat(wide > 0, sizes)
-        if spread.any():
-            to[spread] = (np.repeat(home, sizes)[spread] + _mix(ends)[places[spread]]) % count
-        to = to.astype(np.min_scalar_type(count))
-        order = np.argsort(to, kind="stable")
-        to, node, others = to[order], np.repeat(np.arange(len(nodes)), sizes)[order], ends[places[order]]
-        copies = copies[order] if len(copies) else copies
+        to, node, others = np.repeat(home % count, sizes), np.repeat(np.arange(len(nodes)), sizes), ends[places]
+        spread = np.repeat(wide > 0, sizes) if wide.any() else NONE
+        if len(spread):
+            to[spread] = (home[node[spread]] + _mix(ends)[places[spread]]) % count
+            order = np.argsort(to.astype(np.min_scalar_type(count)), kind="stable")
+            to, node, others, copies = to[order], node[order], others[order], copies[order] if len(copies) else copies
         rows, starts = _heads(to), _heads(to, node)
         bounds, own, sizes = np.append(rows, len(to)), node[starts], np.diff(np.append(starts, len(to)))
         node_bounds = np.searchsorted(starts, bounds)
