@@ -6,12 +6,14 @@ import re
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linkgraph import session
 from linkgraph.operators.generate import requested_graphs
 from linkgraph.operators.graph import adjacency, canonical_edges, degrees, group_pairs
 from linkgraph.operators.indexing import position_in_group
 from linkgraph.operators.intervals import interval_join
 from linkgraph.operators.skew import join_groups
 from linkgraph.operators.topk import top_k_per_group
+from linkgraph.plans import graphs
 
 
 def skewed_rows(spark):
@@ -94,3 +96,17 @@ def test_requested_graphs_are_made_by_many_tasks(spark):
     made = requested_graphs(requests, block=1 << 14)
     assert made.select(F.spark_partition_id()).distinct().count() > 4
     assert made.count() == 1_000_000
+
+
+def test_more_edges_are_grouped_by_more_tasks(spark, tmp_dir, monkeypatch):
+    spark.range(20000).selectExpr("1L AS graph_id", "id AS src", "id + 20000 AS dst").write.parquet(f"{tmp_dir}/edge_pairs.parquet")
+    monkeypatch.setattr(session, "TASK_ROWS", 500, raising=False)
+    # All nodes, with the task that grouped them in place of the rank.
+    monkeypatch.setattr(graphs, "top_k_per_group", lambda nodes, *_: nodes.withColumn("rank", F.spark_partition_id()))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        per_task = [r["count"] for r in graphs.top_degree_nodes(spark, tmp_dir).groupBy("rank").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(per_task) == 40000 and max(per_task) < 2000
