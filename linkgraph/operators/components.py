@@ -163,13 +163,14 @@ def _now() -> _dt.datetime:
     return _CLOCK[0] + _dt.timedelta(seconds=time.monotonic() - _CLOCK[1])
 
 
-def _profile_round(store: RoundStore, key: str, current: DataFrame) -> tuple[DataFrame, dict[str, _dt.datetime]]:
+def _profile_round(store: RoundStore, key: str, current: DataFrame, last: str) -> tuple[DataFrame, dict[str, _dt.datetime]]:
     """Run one round step by step, each written on its own.
 
     Returns the round's pairs and the time at which each step finished.  The
     steps are: map pairs to their ends; group these by node; emit pairs; deal
     them out for deduplication; group equal ones; and reduce them to the
-    round's totals.  What no later step reads is removed at once.
+    round's totals.  What no later step reads is removed at once, also the
+    table ``last`` that ``current`` is read from.
     """
     clocks = {}
 
@@ -177,14 +178,14 @@ def _profile_round(store: RoundStore, key: str, current: DataFrame) -> tuple[Dat
         out = store.load_or_save(f"{key}-{name}", lambda: df)
         clocks[f"{name}_end"] = _now()
         for step in done:
-            store.drop(f"{key}-{step}")
+            store.drop(step)
         return out
 
     asked = timed("map", ask(current))
-    answered = timed("group", answer(asked), "map")
-    emitted = timed("reduce", emit(current, answered), "group")
-    dealt = timed("dedup_map", deal(emitted), "reduce")
-    merged = timed("dedup_group", merge(dealt), "dedup_map")
+    answered = timed("group", answer(asked), f"{key}-map")
+    emitted = timed("reduce", emit(current, answered), f"{key}-group", last)
+    dealt = timed("dedup_map", deal(emitted), f"{key}-reduce")
+    merged = timed("dedup_group", merge(dealt), f"{key}-dedup_map")
     timed("dedup_reduce", totals(merged))
     return merged, clocks
 
@@ -226,7 +227,7 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
         key, started, clocks = f"round-{rnd:05d}" + ("-labels" if changes else ""), _now(), {}
         current = blocks.join(F.broadcast(going.select(G, parts(F.col("pairs")))), G)
         if profile:
-            blocks, clocks = _profile_round(store, key, current)
+            blocks, clocks = _profile_round(store, key, current, last)
             done = f"{key}-dedup_group"
         else:
             blocks = store.load_or_save(key, lambda: merge(deal(emit(current, answer(ask(current)), changes))))

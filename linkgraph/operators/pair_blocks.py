@@ -113,22 +113,40 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[heads], codes
 
 
+def _pieces(width: int) -> list[int]:
+    """Sizes of the machine numbers that together have so many bytes."""
+    return [size for size in (8, 4, 2, 1) if width & size]
+
+
 def _bytes(values: np.ndarray) -> bytes:
-    """Whole numbers as distances from the smallest one, each in as few bytes as the largest distance takes."""
+    """Whole numbers as distances from the smallest one, each in as few bytes as the largest distance takes.
+
+    The low bytes of all numbers come first, then the higher ones.
+    """
     if not len(values):
         return b""
     values = values.astype(np.int64, copy=False)
     low = values.min()
     distances = (values - low).view(np.uint64)
-    kind = np.min_scalar_type(distances.max())
-    return np.array([low, kind.itemsize]).tobytes() + distances.astype(kind).tobytes()
+    width = max(1, (int(distances.max()).bit_length() + 7) // 8)
+    parts = [np.array([low, width]).tobytes()]
+    for size in _pieces(width):
+        parts.append(distances.astype(f"u{size}").tobytes())
+        distances = distances >> np.uint64(8 * size % 64)
+    return b"".join(parts)
 
 
 def _numbers(data: bytes) -> np.ndarray:
     if not data:
         return np.zeros(0, np.int64)
-    low, size = np.frombuffer(data, np.int64, 2)
-    return np.frombuffer(data, f"u{size}", offset=16).astype(np.int64) + low
+    low, width = map(int, np.frombuffer(data, np.int64, 2))
+    count, start, shift = (len(data) - 16) // width, 16, 0
+    values = np.full(count, low)
+    for size in _pieces(width):
+        part = np.frombuffer(data, f"u{size}", count, start).astype(np.int64)
+        values += part << shift if shift else part
+        start, shift = start + size * count, shift + 8 * size
+    return values
 
 
 def _id_bytes(ids: np.ndarray) -> bytes:

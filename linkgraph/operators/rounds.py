@@ -63,7 +63,7 @@ class RoundStore:
         """Write ``df`` as table ``key``, mark it finished and read it back."""
         attempt = join_path(self.path(key), uuid.uuid4().hex[:8])
         with freed_shuffles(self.spark):
-            df.write.parquet(attempt)
+            df.write.parquet(attempt, compression="zstd")
         self.written[key] = attempt
         return self.spark.read.parquet(attempt)
 

@@ -5,11 +5,13 @@ from collections import defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from brute import ccf_trace as brute_trace
 
 from linkgraph.operators import pair_blocks
 from linkgraph.operators.components import ccf_trace
+from linkgraph.operators.rounds import RoundStore
 
 
 def label_changes(edges) -> list[tuple]:
@@ -73,3 +75,25 @@ def test_finished_rounds_leave_only_totals(spark, profile):
     trace = ccf_trace(spark, edges, profile=profile)
     assert size() - before < 100_000
     assert trace.where("new_pairs = 0").count() == 1
+
+
+def test_profiled_steps_keep_only_the_table_that_the_next_one_reads(spark, monkeypatch):
+    kept, save = {}, RoundStore.save
+
+    def noted(store, df, key):
+        kept[key] = {name for name in store.written if not name.endswith(("totals", "dedup_reduce"))}
+        return save(store, df, key)
+
+    monkeypatch.setattr(RoundStore, "save", noted)
+    edges = spark.createDataFrame([(1, n, n + 1) for n in range(20)], "graph_id long, src long, dst long")
+    ccf_trace(spark, edges, profile=True)
+    for number in (1, 2, 3):
+        key = f"round-{number:05d}"
+        assert kept[f"{key}-dedup_map"] == {f"{key}-reduce"} and kept[f"{key}-dedup_group"] == {f"{key}-dedup_map"}
+
+
+@pytest.mark.parametrize("top,width", [(0, 1), (255, 1), (2 ** 16, 3), (2 ** 24 - 1, 3), (2 ** 32, 5), (2 ** 47, 6), (2 ** 55, 7)])
+def test_numbers_take_no_more_bytes_than_the_largest_needs(top, width):
+    values = np.array([-5, top - 5, top // 3 - 5] * 4)
+    packed = pair_blocks._bytes(values)
+    assert len(packed) == 16 + width * len(values) and (pair_blocks._numbers(packed) == values).all()
