@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.graph import G, symmetrize
 from linkgraph.operators.pair_blocks import answer, ask, deal, emit, merge, pack, parts, totals
-from linkgraph.operators.rounds import RoundStore
+from linkgraph.operators.rounds import SHARE, RoundStore, Runs, share_of, whole
 from linkgraph.operators.skew import join_groups
 
 DEFAULT_MAX_ROUNDS = 100
@@ -163,30 +163,43 @@ def _now() -> _dt.datetime:
     return _CLOCK[0] + _dt.timedelta(seconds=time.monotonic() - _CLOCK[1])
 
 
-def _profile_round(store: RoundStore, key: str, current: DataFrame, last: str) -> tuple[DataFrame, dict[str, _dt.datetime]]:
+# Pairs that a profiled step works on at once, about, and the most runs that it is split into.
+SHARE_PAIRS = 1 << 23
+MOST_SHARES = 8
+
+
+def _by_block(rows: DataFrame, block: str, shares: int) -> DataFrame:
+    """``rows`` with the share of the block that they go to."""
+    return rows.withColumn(SHARE, F.pmod(F.xxhash64(G, block), F.lit(shares)).cast("int"))
+
+
+def _profile_round(store: RoundStore, key: str, blocks: Runs, going: DataFrame, shares: int) -> tuple[Runs, dict[str, _dt.datetime]]:
     """Run one round step by step, each written on its own.
 
     Returns the round's pairs and the time at which each step finished.  The
     steps are: map pairs to their ends; group these by node; emit pairs; deal
     them out for deduplication; group equal ones; and reduce them to the
-    round's totals.  What no later step reads is removed at once, also the
-    table ``last`` that ``current`` is read from.
+    round's totals.  A step takes one share of the blocks after the other, and
+    what no later step reads is removed at once, also the ``blocks`` of the
+    round before.
     """
     clocks = {}
 
-    def timed(name: str, df: DataFrame, *done: str) -> DataFrame:
-        out = store.load_or_save(f"{key}-{name}", lambda: df)
+    def current(share: int) -> DataFrame:
+        return share_of(blocks, share).join(F.broadcast(going), G)
+
+    def timed(name: str, step: Callable[[int], DataFrame], *spent: Runs) -> Runs:
+        out = store.save_runs(f"{key}-{name}", step, shares, *spent)
         clocks[f"{name}_end"] = _now()
-        for step in done:
-            store.drop(step)
         return out
 
-    asked = timed("map", ask(current))
-    answered = timed("group", answer(asked), f"{key}-map")
-    emitted = timed("reduce", emit(current, answered), f"{key}-group", last)
-    dealt = timed("dedup_map", deal(emitted), f"{key}-reduce")
-    merged = timed("dedup_group", merge(dealt), f"{key}-dedup_map")
-    timed("dedup_reduce", totals(merged))
+    asked = timed("map", lambda n: _by_block(ask(current(n)), "part", shares))
+    answered = timed("group", lambda n: _by_block(answer(share_of(asked, n)), "asker", shares), asked)
+    emitted = timed("reduce", lambda n: emit(current(n), share_of(answered, n)).withColumn(SHARE, F.lit(n)), answered, blocks)
+    dealt = timed("dedup_map", lambda n: _by_block(deal(share_of(emitted, n)), "part", shares), emitted)
+    merged = timed("dedup_group", lambda n: _by_block(merge(share_of(dealt, n)), "part", shares), dealt)
+    store.load_or_save(f"{key}-dedup_reduce", lambda: totals(whole(merged)))
+    clocks["dedup_reduce_end"] = _now()
     return merged, clocks
 
 
@@ -217,26 +230,33 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
     edges = edges.select(G, "src", "dst")
     store.claim(edges)
     packed = store.load_or_save("edges", lambda: pack(edges))
-    last = "pairs"
-    blocks = store.load_or_save(last, lambda: merge(deal(packed.drop("parts").join(
-        F.broadcast(packed.groupBy(G).agg(parts(F.sum("pairs")))), G))))
-    store.drop("edges")
-    going, metrics = totals(blocks), {"n": F.sum("new_pairs")}
+    dealt = deal(packed.drop("parts").join(F.broadcast(packed.groupBy(G).agg(parts(F.sum("pairs")))), G))
+    if profile:
+        shares = min(MOST_SHARES, (packed.agg(F.sum("pairs")).first()[0] or 0) // SHARE_PAIRS + 1)
+        by_block = {"dealt": store.load_or_save("dealt", lambda: _by_block(dealt, "part", shares))}
+        store.drop("edges")
+        blocks = store.save_runs("pairs", lambda n: _by_block(merge(share_of(by_block, n)), "part", shares), shares, by_block)
+        # Saved, as the pairs go share by share while the first round still asks for these.
+        going = store.load_or_save("pairs-totals", lambda: totals(whole(blocks)))
+    else:
+        blocks = {"pairs": store.load_or_save("pairs", lambda: merge(dealt))}
+        store.drop("edges")
+        going = totals(whole(blocks))
+    metrics = {"n": F.sum("new_pairs")}
     traces = []
     for rnd in range(1, max_rounds + 1):
         key, started, clocks = f"round-{rnd:05d}" + ("-labels" if changes else ""), _now(), {}
-        current = blocks.join(F.broadcast(going.select(G, parts(F.col("pairs")))), G)
+        going = going.select(G, parts(F.col("pairs")))
         if profile:
-            blocks, clocks = _profile_round(store, key, current, last)
-            done = f"{key}-dedup_group"
+            blocks, clocks = _profile_round(store, key, blocks, going, shares)
         else:
-            blocks = store.load_or_save(key, lambda: merge(deal(emit(current, answer(ask(current)), changes))))
-            done = key
+            current, last = whole(blocks).join(F.broadcast(going), G), blocks
+            blocks = {key: store.load_or_save(key, lambda: merge(deal(emit(current, answer(ask(current)), changes))))}
+            for name in last:
+                store.drop(name)
         if timed:
             clocks |= {"started": started, "finished": _now()}
-        store.drop(last)
-        last = done
-        sizes, seen = store.load_observed(f"{key}-totals", metrics) or store.save_observed(totals(blocks), f"{key}-totals", metrics)
+        sizes, seen = store.load_observed(f"{key}-totals", metrics) or store.save_observed(totals(whole(blocks)), f"{key}-totals", metrics)
         traces.append(sizes.select(
             G, F.lit(rnd).cast("int").alias("round"), "new_pairs", "pairs", *(["changed"] if changes else []),
             *(["sym_rows", F.col("all_nodes").alias("nodes"), (F.col("new_pairs") + F.col("active")).alias("emitted")] if profile else []),
@@ -246,5 +266,6 @@ def ccf_trace(spark: SparkSession, edges: DataFrame, *, max_rounds: int = DEFAUL
         going = sizes.where("new_pairs > 0")
     else:
         raise NoFixpointError(f"no fixpoint within {max_rounds} rounds")
-    store.drop(last)
+    for name in blocks:
+        store.drop(name)
     return reduce(DataFrame.unionByName, traces)

@@ -14,12 +14,28 @@ make a job resumable across restarts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkgraph.session import find_paths, freed_shuffles, join_path, read_parquet_if_exists, remove_written, scratch_dir
 
+# Rows with one number here lie in a folder of their own, which can be read and removed without the others.
+SHARE = "share"
+# A large table that is written in several runs: what each of them wrote, by its key.
+Runs = dict[str, DataFrame]
+
+
+def whole(table: Runs) -> DataFrame:
+    return reduce(DataFrame.unionByName, table.values())
+
+
+def share_of(table: Runs, share: int) -> DataFrame:
+    return whole({key: rows.where(F.col(SHARE) == share) for key, rows in table.items()})
+
 
 class RoundStore:
     """Folder of per-round tables for one iterative job."""
@@ -35,12 +51,13 @@ class RoundStore:
     def path(self, key: str) -> str:
         return join_path(self.dir, key)
 
-    def load(self, key: str) -> DataFrame | None:
-        """The finished table ``key``, or None if it was never finished."""
+    def load(self, key: str, schema: StructType | None = None) -> DataFrame | None:
+        """The finished table ``key``, or None if it was never finished; only with a ``schema`` can it be one without rows."""
         if not self.resumable:
             return None
         done = find_paths(self.spark, join_path(self.path(key), "*", "_SUCCESS"))
-        return self.spark.read.parquet(done[0].rpartition("/")[0]) if done else None
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(done[0].rpartition("/")[0]) if done else None
 
     def claim(self, rows: DataFrame) -> None:
         """Tie a resumable folder to its input; refuse one that belongs to other rows.
@@ -63,14 +80,30 @@ class RoundStore:
         """Write ``df`` as table ``key``, mark it finished and read it back."""
         attempt = join_path(self.path(key), uuid.uuid4().hex[:8])
         with freed_shuffles(self.spark):
-            df.write.parquet(attempt, compression="zstd")
+            df.write.partitionBy([name for name in df.columns if name == SHARE]).parquet(attempt, compression="zstd")
         self.written[key] = attempt
-        return self.spark.read.parquet(attempt)
+        return self.spark.read.schema(df.schema).parquet(attempt)
+
+    def save_runs(self, key: str, build: Callable[[int], DataFrame], shares: int, *spent: Runs) -> Runs:
+        """Table ``key`` written in one run for each share of what it is built from.
 
-    def drop(self, key: str) -> None:
-        """Remove table ``key`` if this job wrote it and no later run can resume from it."""
+        So only the shuffle files of one run are on disk at a time, and each run
+        removes its share of the ``spent`` tables, which nothing else reads.
+        """
+        runs = {}
+        for share in range(shares):
+            name, rows = key if shares == 1 else join_path(key, str(share)), build(share)
+            done = self.load(name, rows.schema)
+            runs[name] = done if done is not None else self.save(rows, name)
+            for old in (name for table in spent for name in table):
+                self.drop(old, share if share < shares - 1 else None)
+        return runs
+
+    def drop(self, key: str, share: int | None = None) -> None:
+        """Remove table ``key``, or one share of it, if this job wrote it and no later run can resume from it."""
         if not self.resumable and key in self.written:
-            remove_written(self.spark, self.written.pop(key))
+            path = self.written.pop(key) if share is None else join_path(self.written[key], f"{SHARE}={share}")
+            remove_written(self.spark, path)
 
     def save_observed(self, df: DataFrame, key: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
         """Write ``df`` like :meth:`save` and return aggregates observed while writing.

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from brute import ccf_trace as brute_trace
 
-from linkgraph.operators import pair_blocks
+from linkgraph.operators import components, pair_blocks
 from linkgraph.operators.components import ccf_trace
 from linkgraph.operators.rounds import RoundStore
 
@@ -92,6 +92,36 @@ def test_profiled_steps_keep_only_the_table_that_the_next_one_reads(spark, monke
         assert kept[f"{key}-dedup_map"] == {f"{key}-reduce"} and kept[f"{key}-dedup_group"] == {f"{key}-dedup_map"}
 
 
+def test_profiled_steps_take_a_share_of_the_blocks_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(pair_blocks, "BLOCK_PAIRS", 12)
+    monkeypatch.setattr(components, "SHARE_PAIRS", 40)
+    rng = random.Random(6)
+    edges = [(g, rng.randint(0, 60), rng.randint(0, 60)) for g in (1, 2) for _ in range(70)] + [(3, 7, 7)]
+    left, save = {}, RoundStore.save
+
+    def noted(store, df, key):
+        left[key] = {path.name for name, folder in store.written.items() if name.startswith("pairs/")
+                     for path in Path(urlparse(folder).path).glob("share=*")}
+        return save(store, df, key)
+
+    monkeypatch.setattr(RoundStore, "save", noted)
+    df = spark.createDataFrame(edges, "graph_id long, src long, dst long").repartition(3)
+    got = ccf_trace(spark, df, profile=True).collect()
+    assert sorted((r.graph_id, r["round"], r.new_pairs, r.pairs) for r in got) == sorted(brute_trace(edges))
+    assert [left[f"round-00001-reduce/{run}"] for run in range(4)] == [{f"share={n}" for n in range(run, 4)} for run in range(4)]
+    assert not left["round-00001-dedup_map/0"]
+
+
+def test_stopped_profile_of_several_shares_resumes(spark, monkeypatch, tmp_dir):
+    monkeypatch.setattr(components, "SHARE_PAIRS", 4)
+    edges = [(1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 5, 6)]
+    df = spark.createDataFrame(edges, "graph_id long, src long, dst long")
+    with pytest.raises(components.NoFixpointError):
+        ccf_trace(spark, df, profile=True, state_dir=tmp_dir + "/state", max_rounds=1)
+    got = ccf_trace(spark, df, profile=True, state_dir=tmp_dir + "/state").collect()
+    assert sorted((r.graph_id, r["round"], r.new_pairs, r.pairs) for r in got) == sorted(brute_trace(edges))
+
+
 @pytest.mark.parametrize("top,width", [(0, 1), (255, 1), (2 ** 16, 3), (2 ** 24 - 1, 3), (2 ** 32, 5), (2 ** 47, 6), (2 ** 55, 7)])
 def test_numbers_take_no_more_bytes_than_the_largest_needs(top, width):
     values = np.array([-5, top - 5, top // 3 - 5] * 4)
